@@ -50,9 +50,11 @@ def shared_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        # no checkpoint folder named: use one below the warehouse, which the
+        # cluster's tables already live in and every executor can reach
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -51,7 +51,7 @@ def day_to_timestamp(day: Column) -> Column:
 def parse_mdy_date(text) -> tuple[Column, Column]:
     """Vendor ``month/day/year`` text (padding optional) to a UTC-midnight timestamp."""
     t = _col(text)
-    day = F.when(t.rlike(MDY_PATTERN), F.try_to_date(t, F.lit("M/d/yyyy")))
+    day = F.when(t.rlike(MDY_PATTERN), F.try_to_date(t, "M/d/yyyy"))
     return _outcome(t, day_to_timestamp(day))
 
 
@@ -104,7 +104,7 @@ def parse_volume_plain(text) -> tuple[Column, Column]:
 def parse_feed_time(text) -> Column:
     """Feed ``Date`` text, ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss[.ffffff]``, read as UTC."""
     t = _col(text)
-    day = F.when(t.rlike(ISO_DAY_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    day = F.when(t.rlike(ISO_DAY_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
     stamp = F.when(
         t.rlike(ISO_TIME_PATTERN),
         F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X")),
