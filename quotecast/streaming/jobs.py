@@ -53,10 +53,24 @@ def feed_stream(spark: SparkSession, source: str, fmt: str = "files", options: d
     return reader.parquet(source)
 
 
+# How long after its arrival a copy of a record is still recognised as one.
+DEDUP_DELAY = "7 days"
+
+
+def unique_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Drop copies of a record (same topic, partition and offset) across micro-batches.
+
+    Copies carry the record's own arrival time, so a watermark on it bounds
+    the dedup state: a record's id is forgotten ``delay`` after the newest
+    arrival seen.
+    """
+    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(CD.RECORD_ID)
+
+
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                trigger: dict | None = None):
     """Start ``handler`` on every micro-batch; with the default trigger, run until the input is drained."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = unique_stream(stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
     if trigger is None:
@@ -146,7 +160,12 @@ def land_quote_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- carried series
 
-ARRIVAL_ORDER = [F.col("arrived").asc(), F.col("partition").asc(), F.col("offset").asc()]
+
+
+def arrival_order():
+    """Each symbol's series order on the topic: arrival time, then partition, then offset."""
+    return [F.col("arrived").asc(), F.col("partition").asc(), F.col("offset").asc()]
+
 CARRIED = ["topic", "partition", "offset", "arrived", "symbol", "ts", "price", "volume"]
 
 
@@ -156,7 +175,7 @@ def carry_series(good: DataFrame, prev: DataFrame | None) -> tuple[DataFrame, Da
     Returns (numbered new records with ``_new`` true, carried tail with ``_new``
     false), both with ``_pos`` continuing each symbol's series.
     """
-    fresh = number_rows(good.select(*CARRIED), ["symbol"], ARRIVAL_ORDER,
+    fresh = number_rows(good.select(*CARRIED), ["symbol"], arrival_order(),
                         time_bucket("arrived", INTRADAY_BUCKET_SECONDS))
     if prev is None:
         return fresh.withColumn("_new", F.lit(True)), None
