@@ -1,9 +1,9 @@
 """The quote message codec: JSON encoding for publishing, decoding for landing and scoring.
 
-Decoding uses Spark's JSON reader twice on the same text: once as a string
-map, which is non-null exactly when the value is a JSON object (NaN tokens
-accepted) and lists its keys, and once against the typed quote schema, which
-keeps the fields that fit even when another field has the wrong kind.
+Decoding reads each record once against the typed quote schema, which keeps
+the fields that fit even when another field has the wrong kind (NaN tokens
+accepted).  Records the parser flags are read again as a string map, which is
+non-null exactly when the value is a JSON object.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .parsers import nan_to_null, parse_feed_time, parse_volume_plain
+from .parsers import nan_to_null, normalised_volume, parse_feed_time, parse_volume_plain, volume_value
 
 # Fields a quote message may carry; both the producer's and the older names.
 MESSAGE_SCHEMA = T.StructType(
@@ -56,53 +56,84 @@ def utc_text(spark: SparkSession, ts: Column, fmt: str = "yyyy-MM-dd HH:mm:ss")
     return F.date_format(shown, fmt)
 
 
+_WITH_CORRUPT = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
+
+
+def with_once(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, whatever later steps reference them.
+
+    The columns come out of a generator over a one-element array; the
+    optimizer does not copy a generator's expressions into the projections
+    above it, so a costly expression (a JSON parse) is never repeated per use.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def decoded(records: DataFrame) -> DataFrame:
-    """Add ``_text``, ``_obj`` (string map, null unless a JSON object) and ``_msg`` (typed fields)."""
+    """Add ``_text``, ``_msg`` (typed fields) and ``_is_obj`` (the value is a JSON object).
+
+    Each record is parsed once against the typed schema.  A record the parser
+    flags (not an object, or a field of the wrong kind) is parsed again as a
+    string map, only to tell those two cases apart.  The parse is produced by
+    a generator over a one-element array, so the optimizer cannot fold it
+    back into every later field access and parse the same text per field.
+    """
     text = F.col("value").cast("string")
-    return records.withColumns(
-        {
-            "_text": text,
-            "_obj": F.from_json(text, T.MapType(T.StringType(), T.StringType())),
-            "_msg": F.from_json(text, MESSAGE_SCHEMA),
-            "_num": F.from_json(text, _AS_NUMBERS),
-        }
-    )
+    d = with_once(records, {
+        "_text": text,
+        "_msg": F.from_json(text, _WITH_CORRUPT, {"columnNameOfCorruptRecord": "_corrupt"}),
+    })
+    clean = F.col("_msg").isNotNull() & F.col("_msg._corrupt").isNull()
+    as_map = F.from_json(F.col("_text"), T.MapType(T.StringType(), T.StringType()))
+    is_obj = F.when(clean, F.lit(True)).when(F.col("_text").isNull(), F.lit(False)).otherwise(as_map.isNotNull())
+    return with_once(d, {"_is_obj": is_obj})
 
 
-def _text_field(name: str) -> Column:
-    """A string field, null when the JSON value was a number rather than text."""
-    is_obj = F.col("_obj").isNotNull()
-    return F.when(is_obj & F.col(f"_num.{name}").isNull(), F.col(f"_msg.{name}"))
+def object_keys(text: Column) -> Column:
+    """The keys of a JSON object text (NaN tokens accepted), null when it is not an object."""
+    return F.map_keys(F.from_json(text, T.MapType(T.StringType(), T.StringType())))
+
+
+def text_field(name: str) -> Column:
+    """A string field, null when the JSON value was a number rather than text.
+
+    Only text that looks like a number is checked, by reading the field again
+    as a number, so the extra parse runs for few records.
+    """
+    raw = F.col(f"_msg.{name}")
+    looks_numeric = raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+    as_number = F.when(looks_numeric, F.from_json(F.col("_text"), _AS_NUMBERS)[name])
+    return F.when(F.col("_is_obj") & as_number.isNull(), raw)
 
 
 def _number_field(name: str) -> Column:
-    return F.when(F.col("_obj").isNotNull(), nan_to_null(F.col(f"_msg.{name}")))
+    return F.when(F.col("_is_obj"), nan_to_null(F.col(f"_msg.{name}")))
 
 
 def scorer_fields() -> dict[str, Column]:
     """The scorer's fixed schema: absent or misspelled keys and wrong kinds give null."""
     return {
-        "Date": F.when(F.col("_obj").isNotNull(), parse_feed_time(_text_field("Date"))),
+        "Date": F.when(F.col("_is_obj"), parse_feed_time(text_field("Date"))),
         "Price": _number_field("Price"),
         "Open": _number_field("Open"),
         "High": _number_field("High"),
         "Low": _number_field("Low"),
-        "Vol": _text_field("Vol"),
+        "Vol": text_field("Vol"),
         "Change": _number_field("Change"),
     }
 
 
 def landing_fields() -> dict[str, Column]:
     """Typed quote fields from either spelling of the message."""
-    vol, _ = parse_volume_plain(_text_field("Vol"))
+    vol, _ = parse_volume_plain(text_field("Vol"))
     return {
-        "symbol": F.coalesce(_text_field("Symbol"), F.col("key").cast("string")),
-        "ts": F.when(F.col("_obj").isNotNull(), parse_feed_time(_text_field("Date"))),
+        "symbol": F.coalesce(text_field("Symbol"), F.col("key").cast("string")),
+        "ts": F.when(F.col("_is_obj"), parse_feed_time(text_field("Date"))),
         "price": _number_field("Price"),
         "open": _number_field("Open"),
         "high": _number_field("High"),
         "low": _number_field("Low"),
-        "volume": F.when(F.col("_obj").isNotNull(), F.coalesce(_number_field("Volume"), vol)),
+        "volume": F.when(F.col("_is_obj"), F.coalesce(_number_field("Volume"), vol)),
         "change_pct": F.coalesce(_number_field("Change_Pct"), _number_field("Change")),
     }
 
@@ -112,7 +143,7 @@ def dead_letter_reason() -> Column:
     f = landing_fields()
     return (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_obj").isNull(), F.lit("not_json"))
+        .when(~F.col("_is_obj"), F.lit("not_json"))
         .when(f["ts"].isNull(), F.lit("no_time"))
         .when(f["symbol"].isNull(), F.lit("no_symbol"))
     )
@@ -125,12 +156,38 @@ LANDED_COLUMNS = [
 
 
 def land(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split decoded records into (landed quotes, dead letters with raw bytes and reason)."""
-    d = decoded(records).withColumn("reason", dead_letter_reason())
-    landed = d.where(F.col("reason").isNull()).select(
-        *RECORD_ID, F.col("timestamp").alias("arrived"),
-        *[c.alias(n) for n, c in landing_fields().items()],
+    """Split decoded records into (landed quotes, dead letters with raw bytes and reason).
+
+    The text fields are taken out of the parse in one step and turned into
+    values in the next, so each is computed once per record and the generated
+    code stays small.
+    """
+    d = decoded(records)
+    d = with_once(d, {"_sym": text_field("Symbol"), "_date": text_field("Date"), "_vol": text_field("Vol")})
+    d = d.select(
+        *RECORD_ID, "timestamp", "key", "value", "_is_obj", "_sym", "_date", "_vol",
+        *[_number_field(n).alias(f"_{n}") for n in ("Price", "Open", "High", "Low", "Volume", "Change_Pct", "Change")],
+    )
+    d = with_once(d, {"_volu": normalised_volume(F.col("_vol"))})
+    vol = volume_value(F.col("_vol"), F.col("_volu"), plain=True)
+    d = d.select(
+        *RECORD_ID, "timestamp", "key", "value", "_is_obj",
+        F.coalesce(F.col("_sym"), F.col("key").cast("string")).alias("symbol"),
+        F.when(F.col("_is_obj"), parse_feed_time(F.col("_date"))).alias("ts"),
+        F.col("_Price").alias("price"), F.col("_Open").alias("open"),
+        F.col("_High").alias("high"), F.col("_Low").alias("low"),
+        F.when(F.col("_is_obj"), F.coalesce(F.col("_Volume"), vol)).alias("volume"),
+        F.coalesce(F.col("_Change_Pct"), F.col("_Change")).alias("change_pct"),
+    )
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(~F.col("_is_obj"), F.lit("not_json"))
+        .when(F.col("ts").isNull(), F.lit("no_time"))
+        .when(F.col("symbol").isNull(), F.lit("no_symbol"))
     )
+    d = d.withColumn("reason", reason)
+    landed = d.where(F.col("reason").isNull()).select(*RECORD_ID, F.col("timestamp").alias("arrived"),
+                                                      *LANDED_COLUMNS[4:])
     dead = d.where(F.col("reason").isNotNull()).select(
         *RECORD_ID, F.col("timestamp").alias("arrived"), "key", "value", "reason"
     )

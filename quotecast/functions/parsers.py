@@ -67,37 +67,38 @@ def parse_change_percent(text) -> tuple[Column, Column]:
     return _outcome(t, number_or_null(F.regexp_replace(t, "%", "")))
 
 
-def _normalised_volume(t: Column) -> Column:
-    return F.upper(F.regexp_replace(t, _WS_EDGES, ""))
+def normalised_volume(text) -> Column:
+    """Volume text with surrounding white space removed and letters upper-cased."""
+    return F.upper(F.regexp_replace(_col(text), _WS_EDGES, ""))
 
 
-def parse_volume_suffixed(text) -> tuple[Column, Column]:
-    """Volume under the cleaning rule: ``M`` and ``K`` scale, anything else is 0, null is 0."""
-    t = _col(text)
-    u = _normalised_volume(t)
+def volume_value(text, normalised, plain: bool) -> Column:
+    """Volume from its text and normalised text: ``M`` scales by 1e6, ``K`` by 1e3, null is 0.
+
+    Unsuffixed text is 0 under the cleaning rule and read as a number under
+    the plain (scoring) rule.  Pass the normalised text as a column computed
+    once, so the parts below do not each repeat its work.
+    """
+    t, u = _col(text), _col(normalised)
     mega = number_or_null(F.regexp_replace(u, "M", "")) * F.lit(1_000_000.0)
     kilo = number_or_null(F.regexp_replace(u, "K", "")) * F.lit(1_000.0)
-    value = (
+    return (
         F.when(t.isNull(), F.lit(0.0))
         .when(u.contains("M"), mega)
         .when(u.contains("K"), kilo)
-        .otherwise(F.lit(0.0))
+        .otherwise(number_or_null(u) if plain else F.lit(0.0))
     )
+
+
+def parse_volume_suffixed(text) -> tuple[Column, Column]:
+    """Volume under the cleaning rule: ``M`` and ``K`` scale, anything else is 0, null is 0."""
+    value = volume_value(text, normalised_volume(text), plain=False)
     return value, value.isNotNull()
 
 
 def parse_volume_plain(text) -> tuple[Column, Column]:
     """Volume under the scoring rule: ``M`` and ``K`` scale, plain numbers parse, null is 0."""
-    t = _col(text)
-    u = _normalised_volume(t)
-    mega = number_or_null(F.regexp_replace(u, "M", "")) * F.lit(1_000_000.0)
-    kilo = number_or_null(F.regexp_replace(u, "K", "")) * F.lit(1_000.0)
-    value = (
-        F.when(t.isNull(), F.lit(0.0))
-        .when(u.contains("M"), mega)
-        .when(u.contains("K"), kilo)
-        .otherwise(number_or_null(u))
-    )
+    value = volume_value(text, normalised_volume(text), plain=True)
     return value, value.isNotNull()
 
 

@@ -12,34 +12,55 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import codec as CD
+from ..functions.parsers import parse_feed_time
 from ..functions.parsers import parse_volume_plain as plain_rule
 from ..operators import features as FT
 from ..operators.series import INTRADAY_BUCKET_SECONDS, number_rows, time_bucket
 from ..sources.tables import prepared_quotes, table
 
 
+def raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic's records as stored, spread over at least the default parallelism.
+
+    Decoding is the CPU-heavy step; a topic landed in a few large files is
+    round-robin spread first so every core decodes.  Copies of a record are
+    removed later, on the narrow decoded rows, rather than by shuffling the
+    raw payloads.
+    """
+    df = table(spark, folder, "quote_feed")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's records, one per (topic, partition, offset)."""
-    return CD.unique_records(table(spark, folder, "quote_feed"))
+    return CD.unique_records(raw_records(spark, folder))
 
 
 def landed(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded quotes with a symbol and a time (as the landing stream writes them)."""
-    good, _ = CD.land(records(spark, folder))
-    return good
+    good, _ = CD.land(raw_records(spark, folder))
+    return CD.unique_records(good)
 
 
 def decode_quote_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every record decoded by the scorer's fixed schema; absent or misspelled keys give null."""
-    d = CD.decoded(records(spark, folder))
-    return d.select(*CD.RECORD_ID, *[c.alias(n) for n, c in CD.scorer_fields().items()])
+    d = CD.decoded(raw_records(spark, folder))
+    staged = CD.with_once(d, {"_date": CD.text_field("Date"), "_vol": CD.text_field("Vol")})
+    fields = CD.scorer_fields()
+    fields["Date"] = F.when(F.col("_is_obj"), parse_feed_time(F.col("_date")))
+    fields["Vol"] = F.col("_vol")
+    out = staged.select(*CD.RECORD_ID, *[c.alias(n) for n, c in fields.items()])
+    return CD.unique_records(out)
 
 
 def parse_volume_plain(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct ``Vol`` text of the feed's JSON objects under the scorer's volume rule."""
-    d = CD.decoded(table(spark, folder, "quote_feed"))
+    d = CD.decoded(raw_records(spark, folder))
     vol = CD.scorer_fields()["Vol"]
-    texts = d.where(F.col("_obj").isNotNull()).select(vol.alias("vol_text")).where(F.col("vol_text").isNotNull())
+    texts = d.where(F.col("_is_obj")).select(vol.alias("vol_text")).where(F.col("vol_text").isNotNull())
     nul = spark.range(1).select(F.lit(None).cast("string").alias("vol_text"))
     v, ok = plain_rule(F.col("vol_text"))
     return texts.unionByName(nul).distinct().select("vol_text", v.alias("volume"), ok.alias("ok"))
@@ -47,7 +68,8 @@ def parse_volume_plain(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Records that cannot be landed, counted per topic, partition and reason."""
-    _, dead = CD.land(records(spark, folder))
+    _, dead = CD.land(raw_records(spark, folder))
+    dead = CD.unique_records(dead.select("topic", "partition", "offset", "reason"))
     return dead.groupBy("topic", "partition", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset")
     )
@@ -55,8 +77,8 @@ def feed_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_schema_variants(spark: SparkSession, folder: str) -> DataFrame:
     """How many records use the producer's field names, the older names, both or neither."""
-    d = CD.decoded(records(spark, folder))
-    keys = F.map_keys(F.col("_obj"))
+    d = raw_records(spark, folder)
+    keys = CD.object_keys(F.col("value").cast("string"))
 
     def has(k):
         return F.array_contains(keys, F.lit(k))
@@ -64,15 +86,17 @@ def feed_schema_variants(spark: SparkSession, folder: str) -> DataFrame:
     new = has("Volume") | has("Change_Pct")
     old = has("Vol") | has("Change")
     variant = (
-        F.when(F.col("_obj").isNull(), F.lit("not_json"))
+        F.when(keys.isNull(), F.lit("not_json"))
         .when(new & ~old, F.lit("producer"))
         .when(old & ~new, F.lit("consumer"))
         .when(old & new, F.lit("both"))
         .otherwise(F.lit("neither"))
     )
-    return d.groupBy(variant.alias("variant")).agg(
+    narrow = d.select(*CD.RECORD_ID, variant.alias("variant"),
+                      F.coalesce(has("Symbol"), F.lit(False)).alias("_sym"))
+    return CD.unique_records(narrow).groupBy("variant").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.coalesce(has("Symbol"), F.lit(False))).alias("symbol_keys"),
+        F.count_if(F.col("_sym")).alias("symbol_keys"),
     )
 
 

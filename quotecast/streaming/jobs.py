@@ -134,7 +134,7 @@ def land_batch(out: str) -> Callable[[DataFrame, int], None]:
     """Land one micro-batch: unique records decoded into quotes, the rest into the quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = CD.unique_records(batch).persist()
+        recs = batch.persist()
         try:
             if recs.isEmpty():
                 return
@@ -211,7 +211,7 @@ def series_batch(out: str, state: Versions, emit: Callable[[DataFrame, int], Non
     """A batch handler computing carried serving features and passing them to ``emit``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = CD.unique_records(batch).persist()
+        recs = batch.persist()
         try:
             if recs.isEmpty():
                 return
@@ -336,7 +336,7 @@ def latest_quote_stream(spark: SparkSession, stream: DataFrame, out: str) -> Dat
     latest = Versions(spark, f"{out}/latest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = CD.unique_records(batch).persist()
+        recs = batch.persist()
         try:
             if recs.isEmpty():
                 return
@@ -373,7 +373,7 @@ def stream_batch_features(spark: SparkSession, folder: str) -> DataFrame:
     out = C.run_dir(spark, "batch-features")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, _ = CD.land(CD.unique_records(batch))
+        good, _ = CD.land(batch)
         feats = batch_window_features(good, batch_id)
         _write_batch(feats.select(*FEATURE_OUT, "volume"), f"{out}/features", batch_id)
 
@@ -387,7 +387,7 @@ def score_stream_batch_latest(spark: SparkSession, folder: str, model_id=None) -
     out = C.run_dir(spark, "batch-latest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = CD.unique_records(batch).persist()
+        recs = batch.persist()
         try:
             if recs.isEmpty():
                 return
