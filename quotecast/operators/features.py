@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -28,7 +28,7 @@ from .series import (
     LEN,
     clean_doubles,
     number_rows,
-    rows_frame,
+    SeriesWindow,
     series_order,
     time_bucket,
     window_columns,
@@ -38,42 +38,51 @@ from .series import (
 QUOTE_TIEBREAK = ["Price", "Open", "High", "Low", "Volume", "Change_Pct"]
 
 
-def strict_mean(c: str, w: WindowSpec, n: int) -> Column:
+def _q(c: str) -> str:
+    return f"`{c}`"
+
+
+def strict_mean(c: str, w: SeriesWindow, n: int) -> Column:
     """Mean of the last ``n`` values, null unless all ``n`` rows exist with non-null values."""
-    f = rows_frame(w, n)
-    return F.when(F.count(F.col(c)).over(f) == F.lit(n), F.avg(F.col(c)).over(f))
+    f = w.rows(n)
+    return F.expr(f"CASE WHEN count({_q(c)}) OVER {f} = {n} THEN avg({_q(c)}) OVER {f} END")
 
 
-def partial_mean(c: str, w: WindowSpec, n: int) -> Column:
+def partial_mean(c: str, w: SeriesWindow, n: int) -> Column:
     """Mean of the non-null values among the row and up to ``n - 1`` rows before it."""
-    return F.avg(F.col(c)).over(rows_frame(w, n))
+    return F.expr(f"avg({_q(c)}) OVER {w.rows(n)}")
 
 
-def momentum(price: str, w: WindowSpec, kind: str, lag: int = C.MOMENTUM_LAG) -> Column:
+def momentum(price: str, w: SeriesWindow, kind: str, lag: int = C.MOMENTUM_LAG) -> Column:
     """Price against the price ``lag`` rows back: a difference, or a ratio times 100.
 
     A ratio over a zero earlier price is null, never infinite.
     """
-    earlier = F.lag(F.col(price), lag).over(w)
+    earlier = f"lag({_q(price)}, {lag}) OVER {w.ordered()}"
     if kind == "difference":
-        return F.col(price) - earlier
+        return F.expr(f"{_q(price)} - {earlier}")
     if kind == "ratio":
-        return F.try_divide(F.col(price), earlier) * F.lit(100.0)
+        return F.expr(f"try_divide({_q(price)}, {earlier}) * 100.0")
     raise ValueError(f"unknown momentum kind {kind!r}")
 
 
-def direction_label(price: str, w: WindowSpec, unknown: str = "0") -> Column:
+def next_value(c: str, w: SeriesWindow) -> Column:
+    """The value of ``c`` on the next row of the series."""
+    return F.expr(f"lead({_q(c)}, 1) OVER {w.ordered()}")
+
+
+def direction_label(price: str, w: SeriesWindow, unknown: str = "0") -> Column:
     """1 when the next row's price is strictly higher, else 0.
 
     ``unknown='null'`` makes the label null when there is no next row or
     either price is missing, instead of 0.
     """
-    nxt = F.lead(F.col(price), 1).over(w)
-    up = F.when(nxt > F.col(price), F.lit(1)).otherwise(F.lit(0))
+    nxt = f"lead({_q(price)}, 1) OVER {w.ordered()}"
+    p = _q(price)
     if unknown == "0":
-        return up
+        return F.expr(f"CASE WHEN {nxt} > {p} THEN 1 ELSE 0 END")
     if unknown == "null":
-        return F.when(nxt.isNotNull() & F.col(price).isNotNull(), up).cast("int")
+        return F.expr(f"CASE WHEN {nxt} IS NULL OR {p} IS NULL THEN NULL WHEN {nxt} > {p} THEN 1 ELSE 0 END")
     raise ValueError("unknown must be '0' or 'null'")
 
 
@@ -90,7 +99,7 @@ def quote_series(df: DataFrame, keys: Sequence[str] = ("Symbol",)) -> DataFrame:
 
 
 def feature_columns(
-    w: WindowSpec,
+    w: SeriesWindow,
     averages: str,
     momentum_kind: str | Sequence[str] | None,
     label: str | None = None,
@@ -117,7 +126,7 @@ def feature_columns(
     if label is not None:
         cols["Target"] = direction_label(price, w, label)
     if next_price:
-        cols["_next_price"] = F.lead(F.col(price), 1).over(w)
+        cols["_next_price"] = next_value(price, w)
     return cols
 
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsers import nan_to_null
@@ -80,23 +80,44 @@ def number_rows(
     )
 
 
+class SeriesWindow:
+    """An ordered row window over series, written as SQL window text.
+
+    Window columns are built as single SQL expressions (one call into the
+    JVM each) rather than chains of Column calls.
+    """
+
+    def __init__(self, partition: Sequence[str], order: str = POS):
+        parts = ", ".join(f"`{c}`" for c in partition)
+        self.spec = (f"PARTITION BY {parts} " if parts else "") + f"ORDER BY `{order}`"
+
+    def ordered(self) -> str:
+        return f"({self.spec})"
+
+    def rows(self, n: int) -> str:
+        """The current row and the ``n - 1`` rows before it."""
+        return f"({self.spec} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
 def _with_chunks(df: DataFrame, lookback: int, lookahead: int, chunk_rows: int) -> DataFrame:
     if chunk_rows <= max(lookback, lookahead):
         raise ValueError("chunk_rows must exceed the look-back and look-ahead")
-    i = F.col(POS) - 1
-    chunk = F.floor(i / F.lit(chunk_rows))
-    r = i - chunk * F.lit(chunk_rows)
-    home = F.struct(chunk.alias(CHUNK), F.lit(True).alias(HOME))
-    as_prev = F.when(r >= F.lit(chunk_rows - lookback), F.struct((chunk + 1).alias(CHUNK), F.lit(False).alias(HOME)))
-    as_next = F.when((r < F.lit(lookahead)) & (chunk > 0), F.struct((chunk - 1).alias(CHUNK), F.lit(False).alias(HOME)))
-    targets = F.filter(F.array(home, as_prev, as_next), lambda x: x.isNotNull())
-    return df.select("*", F.inline(targets))
+    c, i = chunk_rows, f"(`{POS}` - 1)"
+    chunk = f"floor({i} / {c})"
+    r = f"({i} - {chunk} * {c})"
+    targets = (
+        f"filter(array(named_struct('{CHUNK}', {chunk}, '{HOME}', true), "
+        f"IF({r} >= {c - lookback}, named_struct('{CHUNK}', {chunk} + 1, '{HOME}', false), NULL), "
+        f"IF({r} < {lookahead} AND {chunk} > 0, named_struct('{CHUNK}', {chunk} - 1, '{HOME}', false), NULL)), "
+        "x -> x IS NOT NULL)"
+    )
+    return df.select("*", F.inline(F.expr(targets)))
 
 
 def window_columns(
     df: DataFrame,
     keys: Sequence[str],
-    make: Callable[[WindowSpec], dict[str, Column]],
+    make: Callable[[SeriesWindow], dict[str, Column]],
     lookback: int,
     lookahead: int,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
@@ -109,16 +130,10 @@ def window_columns(
     """
     keys = list(keys)
     pieces = _with_chunks(df, lookback, lookahead, chunk_rows)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(POS)
-    cols = make(w)
+    cols = make(SeriesWindow(keys + [CHUNK]))
     return pieces.withColumns(cols).where(F.col(HOME)).drop(CHUNK, HOME)
 
 
-def rows_frame(w: WindowSpec, n: int) -> WindowSpec:
-    """The current row and the ``n - 1`` rows before it."""
-    return w.rowsBetween(-(n - 1), 0)
-
-
 def series_order(cols: Sequence[str]) -> list[Column]:
     """Ascending order on ``cols``, nulls first."""
     return [F.col(c).asc_nulls_first() for c in cols]

@@ -7,7 +7,6 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotecast.operators import features as FT
@@ -116,8 +115,7 @@ def test_chunked_windows_equal_global_window(spark, chunk_rows):
         return FT.feature_columns(w, "strict", "difference", label="0")
 
     got = S.window_columns(numbered, ["Symbol"], make, lookback=19, lookahead=1, chunk_rows=chunk_rows)
-    w = Window.partitionBy("Symbol").orderBy(S.POS)
-    want = numbered.withColumns(make(w))
+    want = numbered.withColumns(make(S.SeriesWindow(["Symbol"])))
     cols = ["Symbol", S.POS, "SMA_5", "SMA_20", "Momentum_5", "Volume_SMA_20", "Target"]
     a = got.select(*cols).orderBy("Symbol", S.POS).toPandas()
     b = want.select(*cols).orderBy("Symbol", S.POS).toPandas()
