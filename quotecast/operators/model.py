@@ -271,14 +271,15 @@ def fit_logistic_by_key(
     label: str = "Target",
     max_iter: int = 60,
     tol: float = 1e-13,
-    broadcast_keys: int = 2_000_000,
+    broadcast_bytes: int = 32 * 1024 * 1024,
 ) -> DataFrame:
     """Fit one penalised logistic model per key; keys whose rows hold one class are left out.
 
     Returns one row per fitted key with ``weights`` (manifest order) and
     ``intercept``.  The per-key state is one small row per key; it is joined
-    to the training rows by broadcast while the key count allows it, and it
-    is checkpointed every step so lineage stays short.
+    to the training rows by broadcast while its estimated size (key count
+    times row width) stays under ``broadcast_bytes``, else by a shuffle join.
+    It is checkpointed every step so lineage stays short.
     """
     from .. import config as CFG
 
@@ -305,6 +306,8 @@ def fit_logistic_by_key(
             return state.select(*keys, F.col("w").alias("weights"), F.lit(0.0).alias("intercept")).limit(0)
         x = [F.col(f"x{j}") for j in range(k)]
         state_schema = state.schema
+        # key text plus two weight arrays, an objective and a flag, with row overhead
+        row_bytes = 64 * len(keys) + 2 * 8 * d + 64
 
         def step(batches):
             for pdf in batches:
@@ -322,7 +325,7 @@ def fit_logistic_by_key(
                 yield pd.DataFrame(out, columns=state_schema.fieldNames())
 
         for _ in range(max_iter):
-            side = F.broadcast(state) if n_keys <= broadcast_keys else state
+            side = F.broadcast(state) if n_keys * row_bytes <= broadcast_bytes else state
             joined = data.join(side.where(~F.col("done")), keys)
             m = F.col("w")[k]
             for j in range(k):
