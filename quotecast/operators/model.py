@@ -43,6 +43,9 @@ MODEL_COLUMNS = [f.name for f in MODEL_SCHEMA.fields]
 # Features the jobs compute; any other manifest name scores as 0.
 KNOWN_FEATURES = list(C.FEATURES)
 
+# Newton steps between reliable checkpoints of the per-key fitting state.
+CHECKPOINT_EVERY = 4
+
 # The registry is small by design; resolving more rows than this on the
 # driver at once is refused, and multi-model jobs work in groups of it.
 MODELS_PER_PASS = 256
@@ -324,7 +327,8 @@ def fit_logistic_by_key(
                                 "prev_obj": obj, "done": bool(done)})
                 yield pd.DataFrame(out, columns=state_schema.fieldNames())
 
-        for _ in range(max_iter):
+        held = []
+        for it in range(1, max_iter + 1):
             side = F.broadcast(state) if n_keys * row_bytes <= broadcast_bytes else state
             joined = data.join(side.where(~F.col("done")), keys)
             m = F.col("w")[k]
@@ -332,8 +336,16 @@ def fit_logistic_by_key(
                 m = m + F.col("w")[j] * x[j]
             sums = joined.groupBy(*keys).agg(*_step_sums(x, F.col("y"), m))
             merged = state.join(sums, keys, "left")
-            state = merged.mapInPandas(step, state_schema).checkpoint()
-            if state.where(~F.col("done")).limit(1).count() == 0:
+            state = merged.mapInPandas(step, state_schema).persist()
+            held.append(state)
+            active = state.where(~F.col("done")).count()
+            if active == 0 or it % CHECKPOINT_EVERY == 0 or it == max_iter:
+                # cut lineage on shared storage, written from the cached step
+                state = state.checkpoint()
+                for h in held:
+                    h.unpersist()
+                held = []
+            if active == 0:
                 break
         return state.select(
             *keys,

@@ -15,7 +15,7 @@ def objective(X, y, w, b):
     return float(np.sum(np.logaddexp(0.0, m) - y * m) + 0.5 * w @ w)
 
 
-def reference_fit(X, y, iters=100):
+def numpy_newton_fit(X, y, iters=100):
     """Plain Newton on the same objective, in NumPy, for comparison."""
     n, k = X.shape
     A = np.hstack([X, np.ones((n, 1))])
@@ -55,7 +55,7 @@ FEATURES = ["SMA_5", "SMA_20", "Momentum_5", "Volume_SMA_20"]
 def test_fit_reaches_the_minimum(spark):
     X, y = synthetic(1)
     w, b, _ = MD.fit_logistic(frame(spark, X, y), FEATURES)
-    rw, rb = reference_fit(X, y)
+    rw, rb = numpy_newton_fit(X, y)
     best = objective(X, y, rw, rb)
     assert abs(objective(X, y, w, b) - best) <= 1e-6 * abs(best)
 
@@ -79,7 +79,7 @@ def test_fit_by_key_matches_separate_fits(spark):
     got = {r["Symbol"]: (np.array(r["weights"]), r["intercept"]) for r in fitted}
     assert set(got) == {"K0", "K1", "K2"}
     for s, (Xs, ys) in enumerate(parts):
-        rw, rb = reference_fit(Xs, ys)
+        rw, rb = numpy_newton_fit(Xs, ys)
         w, b = got[f"K{s}"]
         best = objective(Xs, ys, rw, rb)
         assert abs(objective(Xs, ys, w, b) - best) <= 1e-6 * abs(best)
