@@ -267,6 +267,36 @@ def fit_logistic(
         data.unpersist()
 
 
+def fit_logistic_mllib(
+    df: DataFrame,
+    features: list[str],
+    label: str = "Target",
+    max_iter: int = 500,
+    tol: float = 1e-12,
+) -> tuple[np.ndarray, float]:
+    """The same penalised fit with MLlib's ``LogisticRegression``.
+
+    MLlib minimises ``mean(loss) + regParam/2 * |w|^2``; with ``regParam = 1/n``
+    and no standardisation that is the summed objective divided by ``n``, so
+    both reach the same weights.  MLlib pins the weight of a constant feature
+    to 0, which the Newton fit does not, so the two differ only then.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    data = VectorAssembler(inputCols=features, outputCol="_x").transform(
+        df.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double").alias("_y"))
+    )
+    counts = data.agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("n1")).first()
+    n, n1 = counts["n"], counts["n1"] or 0
+    if n == 0 or n1 == 0 or n1 == n:
+        raise OneClassError(f"training rows hold one class ({n1} of {n} are 1)")
+    lr = LogisticRegression(featuresCol="_x", labelCol="_y", regParam=1.0 / n, elasticNetParam=0.0,
+                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
+    fitted = lr.fit(data)
+    return np.asarray(fitted.coefficients.toArray()), float(fitted.intercept)
+
+
 def fit_logistic_by_key(
     df: DataFrame,
     keys: list[str],

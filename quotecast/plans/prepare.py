@@ -202,13 +202,25 @@ class Prepared:
     quarantined: int
 
 
-def prepare(raw: DataFrame, out_dir: str, cut=C.CUT_DATE) -> Prepared:
+def write_quotes(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a quote table in date order, replacing an earlier copy.
+
+    ``fmt='csv'`` writes a header and ISO dates (``yyyy-MM-dd`` for daily data).
+    """
+    out = df.orderBy("Date").write.mode("overwrite")
+    if fmt == "csv":
+        out.option("header", True).option("timestampFormat", "yyyy-MM-dd").csv(path)
+    else:
+        out.format(fmt).save(path)
+
+
+def prepare(raw: DataFrame, out_dir: str, cut=C.CUT_DATE, fmt: str = "parquet") -> Prepared:
     """Clean export lines, quarantine bad ones and write the history and live tables.
 
     Lines with an unparseable value go to the quarantine with their text and
     reason; lines without a date go nowhere.  Both sides are counted before
     anything is written, and the job fails if either is empty.  Each side is
-    written in date order, replacing an earlier copy.
+    written in date order, replacing an earlier copy, as Parquet or as CSV.
     """
     flagged = CL.with_reason(raw)
     ts = F.col("_Date")
@@ -232,13 +244,7 @@ def prepare(raw: DataFrame, out_dir: str, cut=C.CUT_DATE) -> Prepared:
         )
         paths = {s: f"{out_dir}/{s}" for s in ("history", "live", "quarantine")}
         for side in ("history", "live"):
-            (
-                typed.where(F.col("side") == side)
-                .drop("side")
-                .orderBy("Date")
-                .write.mode("overwrite")
-                .parquet(paths[side])
-            )
+            write_quotes(typed.where(F.col("side") == side).drop("side"), paths[side], fmt)
         (
             lines.where(F.col("reason").isNotNull())
             .select("Symbol", *C.RAW_REQUIRED, "reason")

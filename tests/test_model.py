@@ -60,6 +60,14 @@ def test_fit_reaches_the_minimum(spark):
     assert abs(objective(X, y, w, b) - best) <= 1e-6 * abs(best)
 
 
+def test_mllib_fit_reaches_the_same_minimum(spark):
+    X, y = synthetic(3)
+    w, b = MD.fit_logistic_mllib(frame(spark, X, y), FEATURES)
+    rw, rb = numpy_newton_fit(X, y)
+    best = objective(X, y, rw, rb)
+    assert abs(objective(X, y, w, b) - best) <= 1e-6 * abs(best)
+
+
 def test_one_class_fails(spark):
     X, _ = synthetic(2, 50)
     with pytest.raises(MD.OneClassError):

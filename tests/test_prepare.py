@@ -49,6 +49,16 @@ def test_prepare_writes_sides(spark):
     assert live[1]["Price"] == 6233.42 and live[1]["Change_Pct"] == -0.15
 
 
+def test_prepare_writes_csv_that_reads_back(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    res = PP.prepare(raw(spark), out, fmt="csv")
+    back = TB.read_prepared_quotes(spark, res.live_path, fmt="csv").orderBy("Date").collect()
+    assert [r["Date"].date() for r in back] == [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    assert back[1]["Volume"] == 10500000.0
+    with open([os.path.join(res.live_path, f) for f in os.listdir(res.live_path) if f.endswith(".csv")][0]) as f:
+        assert f.readline().strip() == "Symbol,Date,Price,Open,High,Low,Volume,Change_Pct"
+
+
 def test_prepare_fails_without_writing_when_a_side_is_empty(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "prepared")
     only_live = [line for line in LINES if line[1] and line[1].endswith("2024")]
