@@ -124,6 +124,38 @@ def feed_late_arrivals(spark: SparkSession, folder: str, limit_seconds: float =
     )
 
 
+def daily_bars(landed_quotes: DataFrame) -> DataFrame:
+    """Landed intraday records rolled up to one bar per symbol and UTC day.
+
+    open is the open of the day's first record that has one, close the price
+    of its last record that has one (order: time, partition, offset); high and
+    low are the extremes, volume the sum, records the count.  All of it is a
+    partial aggregate, so a hot symbol is combined map-side.
+    """
+    order = F.struct("ts", "partition", "offset")
+
+    def first_of(c):
+        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order))
+
+    def last_of(c):
+        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order))
+
+    day = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / F.lit(86400)) * F.lit(86400))
+    return landed_quotes.groupBy("symbol", day.alias("day")).agg(
+        first_of("open").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        last_of("price").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("records"),
+    )
+
+
+def feed_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily open/high/low/close/volume bars per symbol, built from the live feed's intraday records."""
+    return daily_bars(landed(spark, folder))
+
+
 def single_series_features(spark: SparkSession, folder: str, symbol: str = "^BRDX") -> DataFrame:
     """Training features and labels over one symbol's landed records as a single global series.
 

@@ -137,3 +137,20 @@ def test_schema_variants_add_up(spark, medium, feed):
             k = "both" if new and old else "producer" if new else "consumer" if old else "neither"
         expected[k] = expected.get(k, 0) + 1
     assert v["records"].to_dict() == expected
+
+
+def test_daily_bars_match_pandas(spark, medium):
+    landed = FD.landed(spark, medium).toPandas()
+    got = FD.feed_daily_bars(spark, medium).toPandas()
+    landed["day"] = pd.to_datetime(landed["ts"]).dt.floor("D")
+    landed = landed.sort_values(["ts", "partition", "offset"])
+    rows = {}
+    for (sym, day), g in landed.groupby(["symbol", "day"]):
+        o, c = g["open"].dropna(), g["price"].dropna()
+        rows[(sym, day)] = (o.iloc[0] if len(o) else None, g["high"].max(), g["low"].min(),
+                            c.iloc[-1] if len(c) else None, g["volume"].sum(min_count=1), len(g))
+    assert len(got) == len(rows)
+    for r in got.itertuples(index=False):
+        want = rows[(r.symbol, pd.Timestamp(r.day).tz_localize(None).floor("D"))]
+        for a, b in zip((r.open, r.high, r.low, r.close, r.volume, r.records), want):
+            assert (pd.isna(a) and pd.isna(b)) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
