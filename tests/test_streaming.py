@@ -116,3 +116,45 @@ def test_latest_quote_upsert(spark):
     stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
     got = SJ.latest_quote_stream(spark, stream, os.path.join(folder, "out")).toPandas().set_index("symbol")
     assert got.loc["AAA", "offset"] == 59 and got.loc["BBB", "offset"] == 59
+
+
+MODEL = {"model_id": 1, "name": "made-up test model", "momentum_kind": "ratio",
+         "features": ["SMA_5", "SMA_20", "Momentum_5", "Volume_SMA_20"],
+         "weights": [0.02, -0.02, 0.01, 0.0], "intercept": -1.0}
+
+
+def score(spark, rows, pieces, keep_latest=False, out=None, folder=None):
+    folder = folder or tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_files(spark, rows, os.path.join(folder, "in"), pieces)
+    out = out or os.path.join(folder, "out")
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    SJ.scoring_stream(spark, stream, MODEL, out, keep_latest=keep_latest)
+    return out
+
+
+def test_stream_scores_ignore_batch_boundaries(spark):
+    rows = make_feed()
+    one = spark.read.parquet(os.path.join(score(spark, rows, 1), "predictions")).toPandas()
+    many = spark.read.parquet(os.path.join(score(spark, rows, 5), "predictions")).toPandas()
+    key = ["partition", "offset"]
+    a = one.drop(columns=["batch_id"]).sort_values(key).reset_index(drop=True)
+    b = many.drop(columns=["batch_id"]).sort_values(key).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-12)
+    assert len(a) == 120 and a["prediction"].notna().sum() > 100
+
+
+def test_latest_prediction_upsert_and_restart(spark):
+    rows = make_feed()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = score(spark, rows, 3, keep_latest=True, folder=folder)
+    preds = spark.read.parquet(os.path.join(out, "predictions")).toPandas()
+    latest = SJ.Versions(spark, os.path.join(out, "latest")).latest().toPandas().set_index("symbol")
+    for sym, g in preds.groupby("symbol"):
+        top = g.sort_values(["Date", "partition", "offset"]).iloc[-1]
+        assert latest.loc[sym, "offset"] == top["offset"]
+        assert latest.loc[sym, "prediction"] == top["prediction"]
+    # running again on the same checkpoint finds nothing new and writes nothing twice
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    SJ.scoring_stream(spark, stream, MODEL, out, keep_latest=True)
+    again = spark.read.parquet(os.path.join(out, "predictions")).toPandas()
+    assert len(again) == len(preds) and not again[["partition", "offset"]].duplicated().any()
