@@ -119,13 +119,40 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _read_batches(spark: SparkSession, path: str, schema_like: DataFrame | None = None) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        if schema_like is None:
-            raise
-        return schema_like.limit(0)
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A job's output folder as a table, or an empty table of ``schema`` when no batch wrote one."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+LANDED_SCHEMA = (
+    "topic string, partition int, offset bigint, arrived timestamp, symbol string, ts timestamp, "
+    "price double, open double, high double, low double, volume double, change_pct double"
+)
+FEATURES_SCHEMA = (
+    "topic string, partition int, offset bigint, symbol string, ts timestamp, price double, "
+    "SMA_5 double, SMA_20 double, Momentum_5 double, Volume_SMA_20 double"
+)
+PREDICTIONS_SCHEMA = (
+    "topic string, partition int, offset bigint, symbol string, Date string, Price double, "
+    "prediction int, probability_0 double, probability_1 double"
+)
+LATEST_PREDICTION_SCHEMA = (
+    "symbol string, ts timestamp, partition int, offset bigint, Price double, prediction int, "
+    "probability_0 double, probability_1 double"
+)
+LATEST_QUOTE_SCHEMA = (
+    "symbol string, ts timestamp, partition int, offset bigint, price double, open double, high double, "
+    "low double, volume double, change_pct double"
+)
+
+
+def _latest_or_empty(spark: SparkSession, versions: Versions, schema: str) -> DataFrame:
+    found = versions.latest()
+    return found if found is not None else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- landing
@@ -149,7 +176,7 @@ def land_batch(out: str) -> Callable[[DataFrame, int], None]:
 
 def land_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
     run_stream(stream, land_batch(out), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/landed").drop("batch_id")
+    return read_output(spark, f"{out}/landed", LANDED_SCHEMA + ", batch_id int").drop("batch_id")
 
 
 def land_quote_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +271,7 @@ def carried_features_stream(spark: SparkSession, stream: DataFrame, out: str) ->
         _write_batch(feats.select(*FEATURE_OUT), f"{out}/features", batch_id)
 
     run_stream(stream, series_batch(out, state, emit, "ratio"), f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/features").drop("batch_id")
+    return read_output(spark, f"{out}/features", FEATURES_SCHEMA + ", batch_id int").drop("batch_id")
 
 
 def stream_features_carried(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,7 +342,7 @@ def score_quote_stream(spark: SparkSession, folder: str, model_id=None) -> DataF
     model = _model_for(spark, folder, model_id)
     out = C.run_dir(spark, "score-stream")
     scoring_stream(spark, feed_stream(spark, folder, file_glob="quote_feed.parquet"), model, out)
-    return spark.read.parquet(f"{out}/predictions").select(*PREDICTION_OUT)
+    return read_output(spark, f"{out}/predictions", PREDICTIONS_SCHEMA).select(*PREDICTION_OUT)
 
 
 def stream_latest_prediction_per_symbol(spark: SparkSession, folder: str, model_id=None) -> DataFrame:
@@ -323,7 +350,7 @@ def stream_latest_prediction_per_symbol(spark: SparkSession, folder: str, model_
     model = _model_for(spark, folder, model_id)
     out = C.run_dir(spark, "latest-prediction")
     scoring_stream(spark, feed_stream(spark, folder, file_glob="quote_feed.parquet"), model, out, keep_latest=True)
-    return Versions(spark, f"{out}/latest").latest()
+    return _latest_or_empty(spark, Versions(spark, f"{out}/latest"), LATEST_PREDICTION_SCHEMA)
 
 
 # ---------------------------------------------------------------- upserts of landed quotes
@@ -349,7 +376,7 @@ def latest_quote_stream(spark: SparkSession, stream: DataFrame, out: str) -> Dat
             recs.unpersist()
 
     run_stream(stream, handle, f"{out}/_checkpoint")
-    return latest.latest()
+    return _latest_or_empty(spark, latest, LATEST_QUOTE_SCHEMA)
 
 
 def feed_latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,7 +405,7 @@ def stream_batch_features(spark: SparkSession, folder: str) -> DataFrame:
         _write_batch(feats.select(*FEATURE_OUT, "volume"), f"{out}/features", batch_id)
 
     run_stream(feed_stream(spark, folder, file_glob="quote_feed.parquet"), handle, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/features")
+    return read_output(spark, f"{out}/features", FEATURES_SCHEMA + ", volume double, batch_id bigint")
 
 
 def score_stream_batch_latest(spark: SparkSession, folder: str, model_id=None) -> DataFrame:
@@ -400,4 +427,6 @@ def score_stream_batch_latest(spark: SparkSession, folder: str, model_id=None) -
             recs.unpersist()
 
     run_stream(feed_stream(spark, folder, file_glob="quote_feed.parquet"), handle, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/predictions")
+    return read_output(spark, f"{out}/predictions",
+                       "symbol string, topic string, partition int, offset bigint, ts timestamp, Date string, "
+                       "Price double, prediction int, probability_0 double, probability_1 double, batch_id int")

@@ -158,3 +158,18 @@ def test_latest_prediction_upsert_and_restart(spark):
     SJ.scoring_stream(spark, stream, MODEL, out, keep_latest=True)
     again = spark.read.parquet(os.path.join(out, "predictions")).toPandas()
     assert len(again) == len(preds) and not again[["partition", "offset"]].duplicated().any()
+
+
+def test_empty_topic_gives_empty_tables(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(folder, "in")
+    os.makedirs(src)
+    spark.createDataFrame([], CD.FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "empty"))
+    for f in os.listdir(os.path.join(folder, "empty")):
+        if f.endswith(".parquet"):
+            os.replace(os.path.join(folder, "empty", f), os.path.join(src, "feed-00.parquet"))
+    landed = SJ.land_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet"), os.path.join(folder, "o1"))
+    assert landed.count() == 0 and "symbol" in landed.columns
+    latest = SJ.latest_quote_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet"),
+                                    os.path.join(folder, "o2"))
+    assert latest.count() == 0 and "ts" in latest.columns
