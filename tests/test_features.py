@@ -129,3 +129,9 @@ def test_positions_follow_series_order(spark):
         assert sorted(g[S.POS].tolist()) == list(range(1, len(g) + 1))
         ordered = g.sort_values(S.POS)
         assert ordered["Date"].is_monotonic_increasing
+
+
+def test_one_row_serving_features(spark):
+    rows = [("IDX", day(0), 5201.94, None, None, None, None, None)]
+    out = FT.serving_table(quotes(spark, rows)).first()
+    assert (out["SMA_5"], out["SMA_20"], out["Momentum_5"], out["Volume_SMA_20"]) == (5201.94, 5201.94, 100.0, 0.0)

@@ -154,3 +154,22 @@ def test_daily_bars_match_pandas(spark, medium):
         want = rows[(r.symbol, pd.Timestamp(r.day).tz_localize(None).floor("D"))]
         for a, b in zip((r.open, r.high, r.low, r.close, r.volume, r.records), want):
             assert (pd.isna(a) and pd.isna(b)) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
+
+
+def test_single_series_matches_pandas(spark, medium):
+    landed = FD.landed(spark, medium).toPandas()
+    s = landed[landed["symbol"] == "^BRDX"].sort_values(["ts", "topic", "partition", "offset"]).reset_index(drop=True)
+    want = pd.DataFrame({"partition": s["partition"], "offset": s["offset"]})
+    p, v = s["price"], s["volume"]
+    want["SMA_5"] = p.rolling(5, min_periods=5).mean()
+    want["SMA_20"] = p.rolling(20, min_periods=20).mean()
+    want["Volume_SMA_20"] = v.rolling(20, min_periods=20).mean()
+    want["Momentum_5"] = p - p.shift(5)
+    want["Target"] = (p.shift(-1) > p).astype(int)
+    got = FD.single_series_features(spark, medium).toPandas()
+    m = want.merge(got, on=["partition", "offset"], suffixes=("", "_got"))
+    assert len(m) == len(want) == len(got) and len(got) > 100
+    for c in ["SMA_5", "SMA_20", "Volume_SMA_20", "Momentum_5", "Target"]:
+        a, b = m[c].astype(float), m[f"{c}_got"].astype(float)
+        assert ((a - b).abs().fillna(0) <= 1e-9 * a.abs().clip(lower=1).fillna(1)).all(), c
+        assert (a.isna() == b.isna()).all(), c

@@ -123,3 +123,25 @@ def test_share_size_is_exact(spark):
     df = spark.range(1, 40).select(F.col("id").alias("n"))
     got = [r["s"] for r in df.select(MD.share_size(F.col("n")).alias("s")).orderBy("n").collect()]
     assert got == [-(-n // 5) for n in range(1, 40)]
+
+
+def test_expression_scoring_matches_mllib_transform(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    X, y = synthetic(5, 200)
+    data = VectorAssembler(inputCols=FEATURES, outputCol="v").transform(frame(spark, X, y))
+    fitted = LogisticRegression(featuresCol="v", labelCol="Target", regParam=0.01).fit(data)
+    model = {"features": FEATURES, "weights": list(fitted.coefficients.toArray()),
+             "intercept": fitted.intercept, "momentum_kind": "difference"}
+    ours = {f"our_{k}": v for k, v in MD.score_columns(MD.margin(model)).items()}
+    rows = fitted.transform(data.withColumns(ours)).select(
+        "our_prediction", "our_probability_1",
+        F.col("prediction").cast("int").alias("mllib_prediction"),
+        vector_to_array("probability")[1].alias("mllib_p1"),
+    ).collect()
+    assert len(rows) == 200
+    for r in rows:
+        assert r["our_prediction"] == r["mllib_prediction"]
+        assert abs(r["our_probability_1"] - r["mllib_p1"]) < 1e-12
