@@ -81,9 +81,11 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 class Versions:
     """A small table kept as one complete copy per micro-batch (``v=<batch id>``)."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
         self.path = path
+        self.keep = keep
+        self._written: list[int] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -112,7 +114,14 @@ class Versions:
         return self.spark.read.parquet(f"{self.path}/v={done[-1]}") if done else None
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write version ``batch_id``; drop older versions this object wrote, keeping the newest few."""
         df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        fs, _, jvm = self._fs()
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={old}"), True)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -187,12 +196,11 @@ def land_quote_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- carried series
 
-
-
 def arrival_order():
     """Each symbol's series order on the topic: arrival time, then partition, then offset."""
     return [F.col("arrived").asc(), F.col("partition").asc(), F.col("offset").asc()]
 
+
 CARRIED = ["topic", "partition", "offset", "arrived", "symbol", "ts", "price", "volume"]
 
 
@@ -225,15 +233,17 @@ def next_tail(fresh: DataFrame, prev: DataFrame | None) -> DataFrame:
 
 
 def _features(combined: DataFrame, make) -> DataFrame:
+    """Window columns over carried tail plus new records, kept for the new records only."""
     out = window_columns(combined, ["symbol"], make, lookback=TAIL, lookahead=0)
     return out.where(F.col("_new"))
 
 
 def carried_columns(w, momentum_kind: str = "ratio"):
+    """Partial means and momentum over a symbol's records (no fills)."""
     return FT.feature_columns(w, "partial", momentum_kind, price="price", volume="volume")
 
 
-def series_batch(out: str, state: Versions, emit: Callable[[DataFrame, int], None],
+def series_batch(state: Versions, emit: Callable[[DataFrame, int], None],
                  momentum_kind: str = "ratio") -> Callable[[DataFrame, int], None]:
     """A batch handler computing carried serving features and passing them to ``emit``."""
 
@@ -270,7 +280,7 @@ def carried_features_stream(spark: SparkSession, stream: DataFrame, out: str) ->
     def emit(feats: DataFrame, batch_id: int) -> None:
         _write_batch(feats.select(*FEATURE_OUT), f"{out}/features", batch_id)
 
-    run_stream(stream, series_batch(out, state, emit, "ratio"), f"{out}/_checkpoint")
+    run_stream(stream, series_batch(state, emit, "ratio"), f"{out}/_checkpoint")
     return read_output(spark, f"{out}/features", FEATURES_SCHEMA + ", batch_id int").drop("batch_id")
 
 
@@ -326,7 +336,7 @@ def scoring_stream(spark: SparkSession, stream: DataFrame, model: dict, out: str
             latest.write(latest_per_key(pool, ["symbol"], ["ts", "partition", "offset"]), batch_id)
         preds.unpersist()
 
-    run_stream(stream, series_batch(out, state, emit, model["momentum_kind"]), f"{out}/_checkpoint")
+    run_stream(stream, series_batch(state, emit, model["momentum_kind"]), f"{out}/_checkpoint")
 
 
 def _model_for(spark: SparkSession, folder: str, model_id=None) -> dict:
