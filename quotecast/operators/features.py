@@ -17,6 +17,7 @@ bounded chunks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -167,16 +168,50 @@ def serving_fill(
 
 
 TRAINING_COLUMNS = C.QUOTE_COLUMNS + C.FEATURES + ["Target"]
+SERVING_COLUMNS = ["Symbol", "Date", "Price", "Volume"] + C.FEATURES
+
+
+@dataclass(frozen=True)
+class FeatureSpec:
+    """One definition of the model features.
+
+    ``averages``: 'strict' (null until a full window) or 'partial' (whatever
+    rows exist).  ``momentum``: 'difference' or 'ratio'.  ``missing``: 'drop'
+    (rows with any null go) or 'fill' (the scorer's fills).  ``label``: add
+    the next-day direction label.
+    """
+
+    averages: str
+    momentum: str
+    missing: str
+    label: bool
+
+
+# Training: strict means, difference momentum, incomplete rows dropped.
+TRAIN = FeatureSpec("strict", "difference", "drop", True)
+# Fallback training: as training, with ratio momentum.
+FALLBACK = FeatureSpec("strict", "ratio", "drop", True)
+# Serving: partial means, ratio momentum, gaps filled, no label.
+SERVE = FeatureSpec("partial", "ratio", "fill", False)
+
+
+def build(quotes: DataFrame, spec: FeatureSpec, keep_position: bool = False) -> DataFrame:
+    """Feature table of prepared quotes under ``spec``, per symbol in series order."""
+    feats = with_features(quote_series(quotes), ["Symbol"], spec.averages, spec.momentum,
+                          label="0" if spec.label else None)
+    extra = [POS] if keep_position else []
+    if spec.missing == "fill":
+        return serving_fill(feats, spec.momentum).select(*SERVING_COLUMNS, *extra)
+    cols = TRAINING_COLUMNS if spec.label else C.QUOTE_COLUMNS + C.FEATURES
+    return feats.na.drop("any", subset=cols).select(*cols, *extra)
 
 
 def training_table(
     history: DataFrame, momentum_kind: str = "difference", keep_position: bool = False
 ) -> DataFrame:
     """Strict features, the chosen momentum and labels; then rows with any null dropped."""
-    feats = with_features(quote_series(history), ["Symbol"], "strict", momentum_kind, label="0")
-    out = feats.na.drop("any", subset=TRAINING_COLUMNS)
-    extra = [POS] if keep_position else []
-    return out.select(*TRAINING_COLUMNS, *extra)
+    spec = TRAIN if momentum_kind == "difference" else FALLBACK
+    return build(history, spec, keep_position)
 
 
 def training_table_both(history: DataFrame) -> DataFrame:
@@ -192,9 +227,6 @@ def training_table_both(history: DataFrame) -> DataFrame:
     return out.select(*TRAINING_COLUMNS, "Momentum_5_ratio", POS, LEN)
 
 
-SERVING_COLUMNS = ["Symbol", "Date", "Price", "Volume"] + C.FEATURES
-
-
 def serving_table(live: DataFrame, momentum_kind: str = "ratio", next_price: bool = False) -> DataFrame:
     """Serving features for every live quote: partial means, momentum, fills; no row dropped."""
     feats = with_features(quote_series(live), ["Symbol"], "partial", momentum_kind, next_price=next_price)

@@ -135,3 +135,15 @@ def test_one_row_serving_features(spark):
     rows = [("IDX", day(0), 5201.94, None, None, None, None, None)]
     out = FT.serving_table(quotes(spark, rows)).first()
     assert (out["SMA_5"], out["SMA_20"], out["Momentum_5"], out["Volume_SMA_20"]) == (5201.94, 5201.94, 100.0, 0.0)
+
+
+def test_presets_build_the_three_tables(spark, medium):
+    from quotecast.plans import features as PF
+
+    h, live = PF.history(spark, medium), PF.live(spark, medium)
+    pairs = [(FT.build(h, FT.TRAIN), PF.training_features(spark, medium)),
+             (FT.build(h, FT.FALLBACK), PF.fallback_features(spark, medium)),
+             (FT.build(live, FT.SERVE), PF.serving_features(spark, medium))]
+    for got, want in pairs:
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
