@@ -202,12 +202,17 @@ class Prepared:
     quarantined: int
 
 
-def write_quotes(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_quotes(df: DataFrame, path: str, fmt: str = "parquet", by: str | None = None) -> None:
     """Write a quote table in date order, replacing an earlier copy.
 
-    ``fmt='csv'`` writes a header and ISO dates (``yyyy-MM-dd`` for daily data).
+    With ``by``, one sorted pass writes one sub-table per value of that
+    column (``<path>/<by>=<value>``), each in date order.  ``fmt='csv'``
+    writes a header and ISO dates (``yyyy-MM-dd`` for daily data).
     """
-    out = df.orderBy("Date").write.mode("overwrite")
+    order = [by, "Date"] if by else ["Date"]
+    out = df.orderBy(*order).write.mode("overwrite")
+    if by:
+        out = out.partitionBy(by)
     if fmt == "csv":
         out.option("header", True).option("timestampFormat", "yyyy-MM-dd").csv(path)
     else:
@@ -242,9 +247,10 @@ def prepare(raw: DataFrame, out_dir: str, cut=C.CUT_DATE, fmt: str = "parquet")
             *[F.col(f"_{c}").alias(c) for c in C.QUOTE_COLUMNS[1:]],
             "side",
         )
-        paths = {s: f"{out_dir}/{s}" for s in ("history", "live", "quarantine")}
-        for side in ("history", "live"):
-            write_quotes(typed.where(F.col("side") == side).drop("side"), paths[side], fmt)
+        paths = {s: f"{out_dir}/quotes/side={s}" for s in ("history", "live")}
+        paths["quarantine"] = f"{out_dir}/quarantine"
+        # both sides in one sorted pass; each lands in its own folder, in date order
+        write_quotes(typed.where(F.col("side").isNotNull()), f"{out_dir}/quotes", fmt, by="side")
         (
             lines.where(F.col("reason").isNotNull())
             .select("Symbol", *C.RAW_REQUIRED, "reason")
