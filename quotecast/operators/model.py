@@ -117,15 +117,23 @@ def require(models: DataFrame, model_id: int | None = None) -> dict:
     return m
 
 
-def all_models(models: DataFrame, skip_corrupt: bool = True) -> list[dict]:
-    """Every registry row as a dict (corrupt ones left out), refusing an oversized registry."""
-    rows = models.limit(MODELS_PER_PASS + 1).collect()
-    if len(rows) > MODELS_PER_PASS:
-        raise ValueError(f"registry holds more than {MODELS_PER_PASS} models; score them in groups")
-    out = [_as_dict(r) for r in rows]
-    if skip_corrupt:
-        out = [m for m in out if len(m["weights"]) == len(m["features"])]
-    return out
+def model_groups(models: DataFrame, skip_corrupt: bool = True, size: int = MODELS_PER_PASS):
+    """Every registry row as a dict (corrupt ones left out), in groups of at most ``size``.
+
+    Rows reach the driver one partition at a time, so a large registry is
+    never held whole; each group is meant for one pass over the scored rows.
+    """
+    group = []
+    for row in models.orderBy("model_id").toLocalIterator():
+        m = _as_dict(row)
+        if skip_corrupt and len(m["weights"]) != len(m["features"]):
+            continue
+        group.append(m)
+        if len(group) == size:
+            yield group
+            group = []
+    if group:
+        yield group
 
 
 # ---------------------------------------------------------------- scoring

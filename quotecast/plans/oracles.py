@@ -256,8 +256,8 @@ _TEST_BOTH = (
 )
 
 
-def _scored(rows: str) -> str:
-    """Rows scored by the active model: momentum in its kind, unknown features as 0."""
+def _scored(rows: str, models: str = "(SELECT * FROM models WHERE active)") -> str:
+    """Rows scored by the chosen models: momentum in each model's kind, unknown features as 0."""
     feature = (
         "CASE u.f WHEN 'SMA_5' THEN r.SMA_5 WHEN 'SMA_20' THEN r.SMA_20 "
         "WHEN 'Momentum_5' THEN (CASE WHEN m.momentum_kind = 'ratio' THEN r.Momentum_5_ratio ELSE r.Momentum_5 END) "
@@ -266,7 +266,7 @@ def _scored(rows: str) -> str:
     return (
         "SELECT r.*, m.model_id, m.momentum_kind, m.intercept + (SELECT sum(u.w * " + feature + ") FROM "
         "(SELECT unnest(m.features) AS f, unnest(m.weights) AS w) u) AS margin "
-        f"FROM ({rows}) r, (SELECT * FROM models WHERE active) m "
+        f"FROM ({rows}) r, {models} m "
         "WHERE m.momentum_kind <> 'ratio' OR r.Momentum_5_ratio IS NOT NULL"
     )
 
@@ -295,6 +295,15 @@ PREDICT_DIRECTION_SQL = (
 )
 
 
+CONFUSION_MATRIX_SQL = (
+    "SELECT model_id, count(*) FILTER (WHERE Target = 0 AND margin <= 0) AS tn, "
+    "count(*) FILTER (WHERE Target = 0 AND margin > 0) AS fp, "
+    "count(*) FILTER (WHERE Target = 1 AND margin <= 0) AS fn, "
+    "count(*) FILTER (WHERE Target = 1 AND margin > 0) AS tp "
+    f"FROM ({_scored(_TEST_BOTH, '(SELECT * FROM models WHERE len(weights) = len(features))')}) s GROUP BY model_id"
+)
+
+
 ORACLE_SQL: dict[str, str] = {
     "training_features": TRAINING_FEATURES_SQL,
     "fallback_features": FALLBACK_FEATURES_SQL,
@@ -327,4 +336,5 @@ ORACLE_SQL: dict[str, str] = {
     "holdout_accuracy": HOLDOUT_ACCURACY_SQL,
     "accuracy_per_symbol": ACCURACY_PER_SYMBOL_SQL,
     "predict_direction": PREDICT_DIRECTION_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
 }

@@ -6,10 +6,11 @@ expression; every job then scores in a single pass over its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
+from ..functions.codec import utc_text
 from ..operators import features as FT
 from ..operators import holdout as HO
 from ..operators import metrics as ME
@@ -17,13 +18,6 @@ from ..operators import model as MD
 from ..sources.tables import prepared_quotes, table
 
 
-def utc_text(spark: SparkSession, ts: Column) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text in UTC, whatever the session zone."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    shown = ts if zone in ("UTC", "Z", "+00:00", "Etc/UTC") else F.to_utc_timestamp(ts, zone)
-    return F.date_format(shown, "yyyy-MM-dd HH:mm:ss")
-
-
 def _models(spark, folder):
     return table(spark, folder, "models")
 
@@ -85,17 +79,28 @@ def accuracy_per_symbol(spark: SparkSession, folder: str, model_id=None) -> Data
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Confusion counts of every sound saved model on the same test rows, in one pass."""
-    models = MD.all_models(_models(spark, folder))
+    """Confusion counts of every sound saved model on the same test rows.
+
+    Models are scored in groups, one pass over the test rows per group, with
+    every model of a group evaluated in that single pass.
+    """
     rows = test_rows(_history(spark, folder))
+    out = None
+    for models in MD.model_groups(_models(spark, folder)):
+        part = _confusion_pass(rows, models)
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], "model_id bigint, tn bigint, fp bigint, fn bigint, tp bigint")
+    return out
+
+
+def _confusion_pass(rows: DataFrame, models: list[dict]) -> DataFrame:
     aggs = []
     for i, m in enumerate(models):
         mom = F.col("Momentum_5_ratio") if m["momentum_kind"] == "ratio" else F.col("Momentum_5")
         mg = MD.margin(m, {"Momentum_5": mom})
         pred = F.when(mom.isNotNull(), (mg > 0).cast("int"))
         aggs += ME.confusion_sums(F.col("Target"), pred, prefix=f"m{i}_")
-    if not models:
-        return spark.createDataFrame([], "model_id bigint, tn bigint, fp bigint, fn bigint, tp bigint")
     one = rows.agg(*aggs)
     stacked = F.array(
         *[

@@ -145,3 +145,13 @@ def test_expression_scoring_matches_mllib_transform(spark):
     for r in rows:
         assert r["our_prediction"] == r["mllib_prediction"]
         assert abs(r["our_probability_1"] - r["mllib_p1"]) < 1e-12
+
+
+def test_model_groups_cover_every_sound_model(spark):
+    rows = [(i, f"m{i}", "difference", ["SMA_5", "SMA_20"], [1.0, 2.0] if i % 7 else [1.0], 0.0, None, False)
+            for i in range(1, 23)]
+    models = spark.createDataFrame(rows, MD.MODEL_SCHEMA)
+    groups = list(MD.model_groups(models, size=5))
+    ids = [m["model_id"] for g in groups for m in g]
+    assert all(len(g) <= 5 for g in groups)
+    assert ids == [i for i in range(1, 23) if i % 7]
