@@ -304,6 +304,59 @@ CONFUSION_MATRIX_SQL = (
 )
 
 
+# Live serving features shaped for the active model: momentum in its kind, the serving fills.
+_LIVE_FOR_MODEL = (
+    "SELECT f.Symbol, f.Date, f.Price, f.Volume, coalesce(f.SMA_5, f.Price) AS SMA_5, "
+    "coalesce(f.SMA_20, f.Price) AS SMA_20, "
+    "CASE WHEN m.momentum_kind = 'ratio' THEN coalesce(f.Momentum_5, 100.0) ELSE coalesce(f.m_diff, 0.0) END "
+    "AS Momentum_5, coalesce(f.Volume_SMA_20, f.Volume, 0.0) AS Volume_SMA_20, f.next_price, "
+    "m.features AS m_features, m.weights AS m_weights, m.intercept AS m_intercept "
+    "FROM (" + _features("live_quotes", "partial", _RATIO, f", {_DIFF} AS m_diff, lead(Price) OVER w AS next_price")
+    + ") f, (SELECT * FROM models WHERE active) m"
+)
+
+
+def _feature_of(name: str) -> str:
+    return (
+        f"CASE {name} WHEN 'SMA_5' THEN l.SMA_5 WHEN 'SMA_20' THEN l.SMA_20 WHEN 'Momentum_5' THEN l.Momentum_5 "
+        "WHEN 'Volume_SMA_20' THEN l.Volume_SMA_20 ELSE 0.0 END"
+    )
+
+
+_LIVE_SCORED = (
+    "SELECT l.*, CASE WHEN l.Price IS NULL THEN NULL ELSE l.m_intercept + (SELECT sum(u.w * "
+    + _feature_of("u.f")
+    + ") FROM (SELECT unnest(l.m_features) AS f, unnest(l.m_weights) AS w) u) END AS margin, "
+    "CASE WHEN l.next_price IS NULL OR l.Price IS NULL THEN NULL WHEN l.next_price > l.Price THEN 1 ELSE 0 END "
+    f"AS outcome FROM ({_LIVE_FOR_MODEL}) l"
+)
+_LIVE_PRED = "CASE WHEN margin IS NULL THEN NULL WHEN margin > 0 THEN 1 ELSE 0 END"
+
+ALIGN_MODEL_FEATURES_SQL = (
+    "SELECT Symbol, Date, list_transform(m_features, lambda n: " + _feature_of("n").replace("l.", "")
+    + "::DOUBLE) AS x FROM (" + _LIVE_FOR_MODEL + ") l"
+)
+SCORE_LIVE_QUOTES_SQL = (
+    f"SELECT Symbol, strftime(Date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS Date, Price, {_LIVE_PRED} AS prediction, "
+    "1 - 1 / (1 + exp(-margin)) AS probability_0, 1 / (1 + exp(-margin)) AS probability_1 "
+    f"FROM ({_LIVE_SCORED}) s"
+)
+LIVE_PREDICTION_ACCURACY_SQL = (
+    f"SELECT Symbol, count(*) AS scored_rows, count(*) FILTER (WHERE {_LIVE_PRED} = outcome) AS correct, "
+    f"(count(*) FILTER (WHERE {_LIVE_PRED} = outcome))::DOUBLE / count(*) AS accuracy "
+    f"FROM ({_LIVE_SCORED}) s WHERE margin IS NOT NULL AND outcome IS NOT NULL GROUP BY Symbol"
+)
+DAILY_DIRECTION_BREADTH_SQL = (
+    f"SELECT Date, count(*) AS scored, avg({_LIVE_PRED}::DOUBLE) AS predicted_up, avg(outcome::DOUBLE) AS actual_up, "
+    f"avg(CASE WHEN outcome IS NOT NULL THEN ({_LIVE_PRED} = outcome)::INT::DOUBLE END) AS hit_rate "
+    f"FROM ({_LIVE_SCORED}) s WHERE margin IS NOT NULL GROUP BY Date"
+)
+ASSEMBLE_FEATURE_VECTORS_SQL = (
+    "SELECT Symbol, Date, [SMA_5, SMA_20, Momentum_5, Volume_SMA_20] AS features, Target AS label "
+    f"FROM ({TRAINING_FEATURES_SQL}) t"
+)
+
+
 ORACLE_SQL: dict[str, str] = {
     "training_features": TRAINING_FEATURES_SQL,
     "fallback_features": FALLBACK_FEATURES_SQL,
@@ -337,4 +390,9 @@ ORACLE_SQL: dict[str, str] = {
     "accuracy_per_symbol": ACCURACY_PER_SYMBOL_SQL,
     "predict_direction": PREDICT_DIRECTION_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "align_model_features": ALIGN_MODEL_FEATURES_SQL,
+    "score_live_quotes": SCORE_LIVE_QUOTES_SQL,
+    "live_prediction_accuracy": LIVE_PREDICTION_ACCURACY_SQL,
+    "daily_direction_breadth": DAILY_DIRECTION_BREADTH_SQL,
+    "assemble_feature_vectors": ASSEMBLE_FEATURE_VECTORS_SQL,
 }
