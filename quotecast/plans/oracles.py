@@ -357,6 +357,47 @@ ASSEMBLE_FEATURE_VECTORS_SQL = (
 )
 
 
+CLASSIFICATION_REPORT_SQL = (
+    "WITH s AS (SELECT Target, " + _PRED + " AS pred FROM (" + _scored(_TEST_BOTH) + ") x), "
+    "c AS (SELECT count(*) FILTER (WHERE Target = 0 AND pred = 0) AS tn, "
+    "count(*) FILTER (WHERE Target = 0 AND pred = 1) AS fp, count(*) FILTER (WHERE Target = 1 AND pred = 0) AS fn, "
+    "count(*) FILTER (WHERE Target = 1 AND pred = 1) AS tp FROM s), "
+    "k AS (SELECT '0' AS row, tn AS hit, fn AS wrong, fp AS missed FROM c "
+    "UNION ALL SELECT '1', tp, fp, fn FROM c), "
+    "m AS (SELECT row, CASE WHEN hit + wrong > 0 THEN hit / (hit + wrong) ELSE 0.0 END AS p, "
+    "CASE WHEN hit + missed > 0 THEN hit / (hit + missed) ELSE 0.0 END AS r, hit + missed AS support "
+    "FROM k WHERE hit + wrong + missed > 0), "
+    "f AS (SELECT *, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END AS f1 FROM m), "
+    "t AS (SELECT tn + fp + fn + tp AS total, tn + tp AS correct FROM c) "
+    "SELECT row, p AS precision, r AS recall, f1, support FROM f "
+    "UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN total > 0 THEN correct / total ELSE 0.0 END, total FROM t "
+    "UNION ALL SELECT 'macro avg', coalesce(avg(p), 0.0), coalesce(avg(r), 0.0), coalesce(avg(f1), 0.0), "
+    "(SELECT total FROM t) FROM f "
+    "UNION ALL SELECT 'weighted avg', coalesce(sum(p * support) / (SELECT total FROM t), 0.0), "
+    "coalesce(sum(r * support) / (SELECT total FROM t), 0.0), coalesce(sum(f1 * support) / (SELECT total FROM t), 0.0), "
+    "(SELECT total FROM t) FROM f"
+)
+
+_BOTH_DEFINITIONS = (
+    "SELECT Symbol, Price, Volume, "
+    f"{_strict('Price', 5)} AS t5, {_strict('Price', 20)} AS t20, {_DIFF} AS tm, {_strict('Volume', 20)} AS tv, "
+    f"coalesce({_partial('Price', 5)}, Price) AS s5, coalesce({_partial('Price', 20)}, Price) AS s20, "
+    f"coalesce({_RATIO}, 100.0) AS sm, coalesce({_partial('Volume', 20)}, Volume, 0.0) AS sv "
+    f"FROM ({_series('quote_history')}) s WINDOW w AS ({_SERIES_ORDER})"
+)
+TRAIN_SERVE_SKEW_REPORT_SQL = (
+    "SELECT Symbol, feature, count(*) AS rows, "
+    "count(*) FILTER (WHERE s IS NULL OR abs(s - t) > 1e-9 * greatest(1.0, abs(t))) AS differing, "
+    "coalesce(max(abs(s - t)) FILTER (WHERE s IS NULL OR abs(s - t) > 1e-9 * greatest(1.0, abs(t))), 0.0) "
+    "AS max_abs_diff FROM ("
+    "SELECT Symbol, 'SMA_5' AS feature, t5 AS t, s5 AS s FROM b UNION ALL "
+    "SELECT Symbol, 'SMA_20', t20, s20 FROM b UNION ALL "
+    "SELECT Symbol, 'Momentum_5', tm, sm FROM b UNION ALL "
+    "SELECT Symbol, 'Volume_SMA_20', tv, sv FROM b) u WHERE t IS NOT NULL GROUP BY Symbol, feature"
+)
+TRAIN_SERVE_SKEW_REPORT_SQL = f"WITH b AS ({_BOTH_DEFINITIONS}) " + TRAIN_SERVE_SKEW_REPORT_SQL
+
+
 ORACLE_SQL: dict[str, str] = {
     "training_features": TRAINING_FEATURES_SQL,
     "fallback_features": FALLBACK_FEATURES_SQL,
@@ -395,4 +436,6 @@ ORACLE_SQL: dict[str, str] = {
     "live_prediction_accuracy": LIVE_PREDICTION_ACCURACY_SQL,
     "daily_direction_breadth": DAILY_DIRECTION_BREADTH_SQL,
     "assemble_feature_vectors": ASSEMBLE_FEATURE_VECTORS_SQL,
+    "classification_report": CLASSIFICATION_REPORT_SQL,
+    "train_serve_skew_report": TRAIN_SERVE_SKEW_REPORT_SQL,
 }
