@@ -155,12 +155,13 @@ LANDED_COLUMNS = [
 ]
 
 
-def land(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split decoded records into (landed quotes, dead letters with raw bytes and reason).
+def decode_all(records: DataFrame) -> DataFrame:
+    """Every record decoded: id, arrival, the landing fields and ``reason`` (null when it lands).
 
-    The text fields are taken out of the parse in one step and turned into
-    values in the next, so each is computed once per record and the generated
-    code stays small.
+    Raw ``key`` and ``value`` are kept only for records that do not land,
+    which the quarantine needs, so later shuffles carry narrow rows.  The
+    text fields are taken out of the parse in one step and turned into
+    values in the next, so each is computed once per record.
     """
     d = decoded(records)
     d = with_once(d, {"_sym": text_field("Symbol"), "_date": text_field("Date"), "_vol": text_field("Vol")})
@@ -186,14 +187,27 @@ def land(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("symbol").isNull(), F.lit("no_symbol"))
     )
     d = d.withColumn("reason", reason)
-    landed = d.where(F.col("reason").isNull()).select(*RECORD_ID, F.col("timestamp").alias("arrived"),
-                                                      *LANDED_COLUMNS[4:])
-    dead = d.where(F.col("reason").isNotNull()).select(
-        *RECORD_ID, F.col("timestamp").alias("arrived"), "key", "value", "reason"
+    dead = F.col("reason").isNotNull()
+    return d.select(
+        *RECORD_ID, F.col("timestamp").alias("arrived"), *LANDED_COLUMNS[4:],
+        F.when(dead, F.col("key")).alias("key"), F.when(dead, F.col("value")).alias("value"), "reason",
+    )
+
+
+def split_landed(decoded_records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(landed quotes, dead letters with raw bytes and reason) from :func:`decode_all` rows."""
+    landed = decoded_records.where(F.col("reason").isNull()).select(*LANDED_COLUMNS)
+    dead = decoded_records.where(F.col("reason").isNotNull()).select(
+        *RECORD_ID, "arrived", "key", "value", "reason"
     )
     return landed, dead
 
 
+def land(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split records into (landed quotes, dead letters with raw bytes and reason)."""
+    return split_landed(decode_all(records))
+
+
 def unique_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); exact copies of a record collapse."""
     return records.dropDuplicates(RECORD_ID)

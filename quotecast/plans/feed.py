@@ -101,8 +101,24 @@ def feed_schema_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_replays(spark: SparkSession, folder: str) -> DataFrame:
-    """Payloads sent more than once at different offsets, with their first and last arrival."""
-    r = records(spark, folder).where(F.col("value").isNotNull())
+    """Payloads sent more than once at different offsets, with their first and last arrival.
+
+    Candidates are found on narrow rows first: each record's id, a 64-bit
+    hash and the length of its payload.  Only payloads whose (hash, length)
+    occurs at two or more records are then grouped by their exact bytes, so
+    the full payloads of the (usually few) replays are all that is shuffled,
+    and a hash collision cannot make a false replay.
+    """
+    raw = raw_records(spark, folder).where(F.col("value").isNotNull())
+    sig = raw.select(*CD.RECORD_ID, F.xxhash64("value").alias("_h"), F.length("value").alias("_len"))
+    repeated = (
+        CD.unique_records(sig).groupBy("_h", "_len").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2).select("_h", "_len")
+    )
+    candidates = raw.withColumns({"_h": F.xxhash64("value"), "_len": F.length("value")}).join(
+        repeated, ["_h", "_len"], "left_semi"
+    )
+    r = CD.unique_records(candidates.select(*CD.RECORD_ID, "value", "timestamp"))
     g = r.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("timestamp").alias("first_arrived"),

@@ -58,18 +58,23 @@ DEDUP_DELAY = "7 days"
 
 
 def unique_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop copies of a record (same topic, partition and offset) across micro-batches.
+    """Decode the topic's records and drop copies (same topic, partition and offset) across micro-batches.
 
-    Copies carry the record's own arrival time, so a watermark on it bounds
-    the dedup state: a record's id is forgotten ``delay`` after the newest
-    arrival seen.
+    Records are decoded before the dedup, so its shuffle carries narrow typed
+    rows; raw bytes travel only with records that will not land.  Copies
+    carry the record's own arrival time, so a watermark on it bounds the
+    dedup state: an id is forgotten ``delay`` after the newest arrival seen.
     """
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(CD.RECORD_ID)
+    decoded = CD.decode_all(stream)
+    return decoded.withWatermark("arrived", delay).dropDuplicatesWithinWatermark(CD.RECORD_ID)
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                trigger: dict | None = None):
-    """Start ``handler`` on every micro-batch; with the default trigger, run until the input is drained."""
+    """Start ``handler`` on every micro-batch of decoded, unique records (see :func:`unique_stream`).
+
+    With the default trigger the query runs until the input is drained.
+    """
     writer = unique_stream(stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
@@ -174,7 +179,7 @@ def land_batch(out: str) -> Callable[[DataFrame, int], None]:
         try:
             if recs.isEmpty():
                 return
-            good, dead = CD.land(recs)
+            good, dead = CD.split_landed(recs)
             _write_batch(good, f"{out}/landed", batch_id)
             _write_batch(dead, f"{out}/quarantine", batch_id)
         finally:
@@ -252,7 +257,7 @@ def series_batch(state: Versions, emit: Callable[[DataFrame, int], None],
         try:
             if recs.isEmpty():
                 return
-            good, _ = CD.land(recs)
+            good, _ = CD.split_landed(recs)
             prev = state.before(batch_id)
             fresh, old = carry_series(good, prev)
             fresh = fresh.drop(LEN).persist()
@@ -377,7 +382,7 @@ def latest_quote_stream(spark: SparkSession, stream: DataFrame, out: str) -> Dat
         try:
             if recs.isEmpty():
                 return
-            good, _ = CD.land(recs)
+            good, _ = CD.split_landed(recs)
             rows = good.select(*LATEST_OUT)
             before = latest.before(batch_id)
             pool = rows if before is None else before.unionByName(rows)
@@ -410,7 +415,7 @@ def stream_batch_features(spark: SparkSession, folder: str) -> DataFrame:
     out = C.run_dir(spark, "batch-features")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good, _ = CD.land(batch)
+        good, _ = CD.split_landed(batch)
         feats = batch_window_features(good, batch_id)
         _write_batch(feats.select(*FEATURE_OUT, "volume"), f"{out}/features", batch_id)
 
@@ -428,7 +433,7 @@ def score_stream_batch_latest(spark: SparkSession, folder: str, model_id=None) -
         try:
             if recs.isEmpty():
                 return
-            good, _ = CD.land(recs)
+            good, _ = CD.split_landed(recs)
             feats = batch_window_features(good, batch_id)
             preds = scored(spark, feats, model)
             newest = latest_per_key(preds, ["symbol"], ["ts", "partition", "offset"])
