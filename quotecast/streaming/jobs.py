@@ -34,23 +34,40 @@ TAIL = C.LONG_WINDOW - 1
 # ---------------------------------------------------------------- sources and sinks
 
 def feed_stream(spark: SparkSession, source: str, fmt: str = "files", options: dict | None = None,
-                file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+                file_glob: str = "*.parquet", max_files_per_trigger: int = 1,
+                spread: int | None = None) -> DataFrame:
     """The quote topic as a stream, from the earliest offsets.
 
-    ``fmt='kafka'`` subscribes to topic ``source``; ``fmt='files'`` reads
-    record files (Parquet, topic layout) from folder ``source``.
+    ``fmt='kafka'`` subscribes to topic ``source`` (its ``minPartitions``
+    option splits topic partitions over more tasks); ``fmt='files'`` reads
+    record files (Parquet, topic layout) from folder ``source``.  ``spread``
+    round-robins each micro-batch over that many tasks before decoding, for
+    a topic landed in a few large files.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("subscribe", source)
         reader = reader.option("startingOffsets", "earliest").options(**(options or {}))
-        return reader.load()
-    reader = (
-        spark.readStream.schema(CD.FEED_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .options(**(options or {}))
-    )
-    return reader.parquet(source)
+        stream = reader.load()
+    else:
+        reader = (
+            spark.readStream.schema(CD.FEED_SCHEMA)
+            .option("pathGlobFilter", file_glob)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .options(**(options or {}))
+        )
+        stream = reader.parquet(source)
+    return stream.repartition(spread) if spread else stream
+
+
+def folder_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``quote_feed`` table of a data folder read as a stream.
+
+    When the table holds fewer splits than the session has cores, records
+    are spread over the cores before decoding.
+    """
+    splits = spark.read.parquet(f"{folder.rstrip('/')}/quote_feed.parquet").rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    return feed_stream(spark, folder, file_glob="quote_feed.parquet", spread=cores if splits < cores else None)
 
 
 # How long after its arrival a copy of a record is still recognised as one.
@@ -196,7 +213,7 @@ def land_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
 def land_quote_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Land the quote topic as a stream: typed quotes appended per batch, undecodable records quarantined."""
     out = C.run_dir(spark, "land-feed")
-    return land_stream(spark, feed_stream(spark, folder, file_glob="quote_feed.parquet"), out)
+    return land_stream(spark, folder_stream(spark, folder), out)
 
 
 # ---------------------------------------------------------------- carried series
@@ -292,7 +309,7 @@ def carried_features_stream(spark: SparkSession, stream: DataFrame, out: str) ->
 def stream_features_carried(spark: SparkSession, folder: str) -> DataFrame:
     """Carried serving features over the quote topic read as a stream."""
     out = C.run_dir(spark, "carried-features")
-    return carried_features_stream(spark, feed_stream(spark, folder, file_glob="quote_feed.parquet"), out)
+    return carried_features_stream(spark, folder_stream(spark, folder), out)
 
 
 # ---------------------------------------------------------------- scoring
@@ -356,7 +373,7 @@ def score_quote_stream(spark: SparkSession, folder: str, model_id=None) -> DataF
     """Score every live message with carried history; predictions land per batch, idempotently."""
     model = _model_for(spark, folder, model_id)
     out = C.run_dir(spark, "score-stream")
-    scoring_stream(spark, feed_stream(spark, folder, file_glob="quote_feed.parquet"), model, out)
+    scoring_stream(spark, folder_stream(spark, folder), model, out)
     return read_output(spark, f"{out}/predictions", PREDICTIONS_SCHEMA).select(*PREDICTION_OUT)
 
 
@@ -364,7 +381,7 @@ def stream_latest_prediction_per_symbol(spark: SparkSession, folder: str, model_
     """The upserted table of each symbol's newest prediction after the stream has run."""
     model = _model_for(spark, folder, model_id)
     out = C.run_dir(spark, "latest-prediction")
-    scoring_stream(spark, feed_stream(spark, folder, file_glob="quote_feed.parquet"), model, out, keep_latest=True)
+    scoring_stream(spark, folder_stream(spark, folder), model, out, keep_latest=True)
     return _latest_or_empty(spark, Versions(spark, f"{out}/latest"), LATEST_PREDICTION_SCHEMA)
 
 
@@ -397,7 +414,7 @@ def latest_quote_stream(spark: SparkSession, stream: DataFrame, out: str) -> Dat
 def feed_latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's newest decoded quote, maintained by upserts as the stream runs."""
     out = C.run_dir(spark, "latest-quote")
-    return latest_quote_stream(spark, feed_stream(spark, folder, file_glob="quote_feed.parquet"), out)
+    return latest_quote_stream(spark, folder_stream(spark, folder), out)
 
 
 # ---------------------------------------------------------------- per-batch scorer
@@ -419,7 +436,7 @@ def stream_batch_features(spark: SparkSession, folder: str) -> DataFrame:
         feats = batch_window_features(good, batch_id)
         _write_batch(feats.select(*FEATURE_OUT, "volume"), f"{out}/features", batch_id)
 
-    run_stream(feed_stream(spark, folder, file_glob="quote_feed.parquet"), handle, f"{out}/_checkpoint")
+    run_stream(folder_stream(spark, folder), handle, f"{out}/_checkpoint")
     return read_output(spark, f"{out}/features", FEATURES_SCHEMA + ", volume double, batch_id bigint")
 
 
@@ -441,7 +458,7 @@ def score_stream_batch_latest(spark: SparkSession, folder: str, model_id=None) -
         finally:
             recs.unpersist()
 
-    run_stream(feed_stream(spark, folder, file_glob="quote_feed.parquet"), handle, f"{out}/_checkpoint")
+    run_stream(folder_stream(spark, folder), handle, f"{out}/_checkpoint")
     return read_output(spark, f"{out}/predictions",
                        "symbol string, topic string, partition int, offset bigint, ts timestamp, Date string, "
                        "Price double, prediction int, probability_0 double, probability_1 double, batch_id int")
