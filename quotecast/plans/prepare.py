@@ -8,6 +8,7 @@ and checks as tables of their own.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +20,8 @@ from ..operators import cleaning as CL
 from ..operators.series import latest_per_key
 from ..sources.tables import prepared_quotes, raw_exports, table
 
+log = logging.getLogger(__name__)
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return raw_exports(table(spark, folder, "raw_quotes"))
@@ -259,6 +262,7 @@ def prepare(raw: DataFrame, out_dir: str, cut=C.CUT_DATE, fmt: str = "parquet")
         )
     finally:
         lines.unpersist()
+    log.info("prepared %d history rows and %d live rows; %d lines quarantined", counts["h"], counts["l"], counts["q"])
     return Prepared(paths["history"], paths["live"], paths["quarantine"], counts["h"], counts["l"], counts["q"])
 
 
