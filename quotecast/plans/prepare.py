@@ -11,13 +11,13 @@ import datetime as _dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import parsers as P
 from ..operators import cleaning as CL
-from ..operators.series import latest_per_key
+from ..operators.series import POS, latest_per_key, number_rows, time_bucket
 from ..sources.tables import prepared_quotes, raw_exports, table
 
 log = logging.getLogger(__name__)
@@ -149,34 +149,22 @@ def split_counts(spark: SparkSession, folder: str, cut=C.CUT_DATE) -> DataFrame:
 def sort_quotes_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """The whole history in date order (missing dates last), with gap-free positions.
 
-    A global range sort spreads rows over many tasks; each task's rows are
-    numbered as they leave the sort, and a running total of the per-task
-    counts (one small row per task) turns that into global positions.
+    Positions come from the same two-pass numbering as the series windows,
+    with one bucket per day (undated rows, which sort last, split further by
+    symbol): rows are counted per bucket, a running total over that small
+    table gives each bucket's offset, and rows are ranked within a bucket.
+    Every step is deterministic, so a recomputed task gives the same numbers.
     """
     q = prepared_quotes(table(spark, folder, "quote_history"))
     order = [F.col("Date").asc_nulls_last(), F.col("Symbol").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in C.DOUBLE_COLUMNS
     ]
-    return global_positions(q, order).select("position", "Symbol", "Date", "Price")
-
-
-def global_positions(df: DataFrame, order) -> DataFrame:
-    """Add ``position`` (1, 2, ...) in a total ``order`` over the whole DataFrame."""
-    ranked = (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_id", F.monotonically_increasing_id())
-    )
-    per_part = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
-    )
-    # one row per task of the sort, so the offsets table is bounded by the partition count
-    out = ranked.join(F.broadcast(offsets), "_part")
-    return out.withColumn("position", F.col("_off") + F.col("_id") - F.col("_first") + 1).drop(
-        "_part", "_id", "_first", "_off"
+    bucket = F.struct(
+        time_bucket("Date", 86400).alias("day"),
+        F.when(F.col("Date").isNull(), F.col("Symbol")).alias("symbol"),
     )
+    numbered = number_rows(q, [], order, bucket)
+    return numbered.select(F.col(POS).alias("position"), "Symbol", "Date", "Price")
 
 
 def latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
