@@ -305,6 +305,36 @@ def fit_logistic_mllib(
     return np.asarray(fitted.coefficients.toArray()), float(fitted.intercept)
 
 
+def _local_fit(keys: list[str], k: int, max_iter: int, tol: float, schema: T.StructType):
+    """A pandas function fitting one key's rows with the same Newton steps as the distributed fit."""
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        X = pdf[[f"x{j}" for j in range(k)]].to_numpy(dtype=float)
+        y = pdf["y"].to_numpy(dtype=float)
+        A = np.hstack([X, np.ones((len(y), 1))])
+        w = np.zeros(k + 1)
+        prev_w, prev_obj = w, None
+        for _ in range(max_iter):
+            m = A @ w
+            p = 1.0 / (1.0 + np.exp(-m))
+            s = p * (1.0 - p)
+            sums = {"loss": float(np.sum(np.logaddexp(0.0, m) - y * m))}
+            g = A.T @ (p - y)
+            h = A.T @ (A * s[:, None])
+            for i in range(k + 1):
+                sums[f"g{i}"] = float(g[i])
+                for j in range(i, k + 1):
+                    sums[f"h{i}_{j}"] = float(h[i, j])
+            w, prev_w, prev_obj, done = _newton(w, prev_w, prev_obj, sums, k, tol)
+            if done:
+                break
+        row = {c: pdf[c].iloc[0] for c in keys}
+        row.update({"weights": [float(v) for v in w[:k]], "intercept": float(w[k])})
+        return pd.DataFrame([row], columns=schema.fieldNames())
+
+    return fit
+
+
 def fit_logistic_by_key(
     df: DataFrame,
     keys: list[str],
@@ -312,83 +342,121 @@ def fit_logistic_by_key(
     label: str = "Target",
     max_iter: int = 60,
     tol: float = 1e-13,
+    local_rows: int = 1_000_000,
     broadcast_bytes: int = 32 * 1024 * 1024,
 ) -> DataFrame:
     """Fit one penalised logistic model per key; keys whose rows hold one class are left out.
 
     Returns one row per fitted key with ``weights`` (manifest order) and
-    ``intercept``.  The per-key state is one small row per key; it is joined
-    to the training rows by broadcast while its estimated size (key count
-    times row width) stays under ``broadcast_bytes``, else by a shuffle join.
-    It is checkpointed every step so lineage stays short.
+    ``intercept``.  A key with at most ``local_rows`` training rows is fitted
+    in one pass: its rows meet in one task and run the Newton steps there.
+    Larger (hot) keys are fitted by distributed Newton steps whose sums are
+    Spark aggregates, so no task ever holds more than ``local_rows`` rows of
+    one key.  Both paths minimise the same objective with the same steps.
+    The result (one small row per key) is checkpointed to shared storage.
     """
     from .. import config as CFG
 
-    # ship this module's code with the step function, so Python workers need
-    # not have the package installed
+    # ship this module's code with the pandas functions, so Python workers
+    # need not have the package installed
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark = df.sparkSession
-    CFG.shared_dir(spark)
+    CFG.shared_dir(df.sparkSession)
     k = len(features)
-    d = k + 1
     data = df.select(*keys, *[F.col(f).cast("double").alias(f"x{j}") for j, f in enumerate(features)],
                      F.col(label).cast("double").alias("y")).persist()
     try:
-        classes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("n1"))
-        state = (
-            classes.where((F.col("n1") > 0) & (F.col("n1") < F.col("n")))
-            .select(*keys, F.array_repeat(F.lit(0.0), d).alias("w"),
-                    F.array_repeat(F.lit(0.0), d).alias("prev_w"),
-                    F.lit(None).cast("double").alias("prev_obj"), F.lit(False).alias("done"))
-            .checkpoint()
-        )
-        n_keys = state.count()
-        if n_keys == 0:
-            return state.select(*keys, F.col("w").alias("weights"), F.lit(0.0).alias("intercept")).limit(0)
-        x = [F.col(f"x{j}") for j in range(k)]
-        state_schema = state.schema
-        # key text plus two weight arrays, an objective and a flag, with row overhead
-        row_bytes = 64 * len(keys) + 2 * 8 * d + 64
-
-        def step(batches):
-            for pdf in batches:
-                out = []
-                for rec in pdf.to_dict("records"):
-                    w = np.asarray(rec["w"], dtype=float)
-                    if rec["done"]:
-                        out.append({**{c: rec[c] for c in keys}, "w": w.tolist(), "prev_w": rec["prev_w"],
-                                    "prev_obj": rec["prev_obj"], "done": True})
-                        continue
-                    prev_obj = None if rec["prev_obj"] is None or pd.isna(rec["prev_obj"]) else rec["prev_obj"]
-                    nw, pw, obj, done = _newton(w, np.asarray(rec["prev_w"], dtype=float), prev_obj, rec, k, tol)
-                    out.append({**{c: rec[c] for c in keys}, "w": nw.tolist(), "prev_w": pw.tolist(),
-                                "prev_obj": obj, "done": bool(done)})
-                yield pd.DataFrame(out, columns=state_schema.fieldNames())
-
-        held = []
-        for it in range(1, max_iter + 1):
-            side = F.broadcast(state) if n_keys * row_bytes <= broadcast_bytes else state
-            joined = data.join(side.where(~F.col("done")), keys)
-            m = F.col("w")[k]
-            for j in range(k):
-                m = m + F.col("w")[j] * x[j]
-            sums = joined.groupBy(*keys).agg(*_step_sums(x, F.col("y"), m))
-            merged = state.join(sums, keys, "left")
-            state = merged.mapInPandas(step, state_schema).persist()
-            held.append(state)
-            active = state.where(~F.col("done")).count()
-            if active == 0 or it % CHECKPOINT_EVERY == 0 or it == max_iter:
-                # cut lineage on shared storage, written from the cached step
-                state = state.checkpoint()
-                for h in held:
-                    h.unpersist()
-                held = []
-            if active == 0:
-                break
-        return state.select(
-            *keys,
-            F.slice(F.col("w"), 1, k).alias("weights"),
-            F.col("w")[k].alias("intercept"),
+        sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("n1"))
+        fit_keys = sizes.where((F.col("n1") > 0) & (F.col("n1") < F.col("n"))).persist()
+        n_hot = fit_keys.where(F.col("n") > local_rows).count()
+        schema = T.StructType([data.schema[c] for c in keys] + [
+            T.StructField("weights", T.ArrayType(T.DoubleType())), T.StructField("intercept", T.DoubleType())])
+        small = fit_keys.where(F.col("n") <= local_rows).select(*keys)
+        result = (
+            data.join(small, keys, "left_semi")
+            .groupBy(*keys)
+            .applyInPandas(_local_fit(keys, k, max_iter, tol, schema), schema)
         )
+        if n_hot:
+            hot = data.join(fit_keys.where(F.col("n") > local_rows).select(*keys), keys, "left_semi")
+            result = result.unionByName(_fit_by_key_distributed(hot, keys, k, max_iter, tol, broadcast_bytes))
+        result = result.checkpoint()
+        fit_keys.unpersist()
+        return result
     finally:
         data.unpersist()
+
+
+def _fit_by_key_distributed(
+    data: DataFrame,
+    keys: list[str],
+    k: int,
+    max_iter: int,
+    tol: float,
+    broadcast_bytes: int,
+) -> DataFrame:
+    """Distributed Newton fits for keys too large for one task (rows: keys, ``x0..``, ``y``).
+
+    The per-key state is one small row per key; it is joined to the training
+    rows by broadcast while its estimated size (key count times row width)
+    stays under ``broadcast_bytes``, else by a shuffle join.  Each step's
+    state is cached and every few steps checkpointed to shared storage.
+    """
+    d = k + 1
+    classes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("n1"))
+    state = (
+        classes.where((F.col("n1") > 0) & (F.col("n1") < F.col("n")))
+        .select(*keys, F.array_repeat(F.lit(0.0), d).alias("w"),
+                F.array_repeat(F.lit(0.0), d).alias("prev_w"),
+                F.lit(None).cast("double").alias("prev_obj"), F.lit(False).alias("done"))
+        .persist()
+    )
+    n_keys = state.count()
+    if n_keys == 0:
+        return state.select(*keys, F.col("w").alias("weights"), F.lit(0.0).alias("intercept")).where(F.lit(False))
+    x = [F.col(f"x{j}") for j in range(k)]
+    state_schema = state.schema
+    # key text plus two weight arrays, an objective and a flag, with row overhead
+    row_bytes = 64 * len(keys) + 2 * 8 * d + 64
+
+    def step(batches):
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                w = np.asarray(rec["w"], dtype=float)
+                if rec["done"]:
+                    out.append({**{c: rec[c] for c in keys}, "w": w.tolist(), "prev_w": rec["prev_w"],
+                                "prev_obj": rec["prev_obj"], "done": True})
+                    continue
+                prev_obj = None if rec["prev_obj"] is None or pd.isna(rec["prev_obj"]) else rec["prev_obj"]
+                nw, pw, obj, done = _newton(w, np.asarray(rec["prev_w"], dtype=float), prev_obj, rec, k, tol)
+                out.append({**{c: rec[c] for c in keys}, "w": nw.tolist(), "prev_w": pw.tolist(),
+                            "prev_obj": obj, "done": bool(done)})
+            yield pd.DataFrame(out, columns=state_schema.fieldNames())
+
+    held = [state]
+    for it in range(1, max_iter + 1):
+        side = F.broadcast(state) if n_keys * row_bytes <= broadcast_bytes else state
+        joined = data.join(side.where(~F.col("done")), keys)
+        m = F.col("w")[k]
+        for j in range(k):
+            m = m + F.col("w")[j] * x[j]
+        # each key's state rides along in the aggregate, so no join back is needed
+        carried = [F.first(c).alias(c) for c in ("w", "prev_w", "prev_obj", "done")]
+        sums = joined.groupBy(*keys).agg(*carried, *_step_sums(x, F.col("y"), m))
+        stepped = sums.mapInPandas(step, state_schema)
+        state = stepped.unionByName(state.where(F.col("done"))).persist()
+        held.append(state)
+        active = state.where(~F.col("done")).count()
+        if active == 0 or it % CHECKPOINT_EVERY == 0 or it == max_iter:
+            # cut lineage on shared storage, written from the cached step
+            state = state.checkpoint()
+            for h in held:
+                h.unpersist()
+            held = []
+        if active == 0:
+            break
+    return state.select(
+        *keys,
+        F.slice(F.col("w"), 1, k).alias("weights"),
+        F.col("w")[k].alias("intercept"),
+    )

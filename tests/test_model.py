@@ -74,7 +74,8 @@ def test_one_class_fails(spark):
         MD.fit_logistic(frame(spark, X, np.ones(50)), FEATURES)
 
 
-def test_fit_by_key_matches_separate_fits(spark):
+@pytest.mark.parametrize("local_rows", [1_000_000, 200, 0])
+def test_fit_by_key_matches_separate_fits(spark, local_rows):
     parts = [synthetic(s, 150 + 40 * s) for s in range(3)]
     X = np.vstack([p[0] for p in parts])
     y = np.concatenate([p[1] for p in parts])
@@ -83,7 +84,8 @@ def test_fit_by_key_matches_separate_fits(spark):
     X = np.vstack([X, parts[0][0][:10]])
     y = np.concatenate([y, np.zeros(10)])
     keys += ["ONE"] * 10
-    fitted = MD.fit_logistic_by_key(frame(spark, X, y, keys), ["Symbol"], FEATURES).collect()
+    # local_rows picks which keys are fitted in one task and which by distributed steps
+    fitted = MD.fit_logistic_by_key(frame(spark, X, y, keys), ["Symbol"], FEATURES, local_rows=local_rows).collect()
     got = {r["Symbol"]: (np.array(r["weights"]), r["intercept"]) for r in fitted}
     assert set(got) == {"K0", "K1", "K2"}
     for s, (Xs, ys) in enumerate(parts):
