@@ -177,10 +177,12 @@ def to_frame(spark: SparkSession, models: list[dict]) -> DataFrame:
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
 
-def save(models: DataFrame, path: str) -> None:
-    """Write registry rows (manifest, weights and momentum kind together), replacing an older copy."""
-    bad = models.where(F.size("weights") != F.size("features")).limit(1).count()
-    if bad:
+def save(models: DataFrame, path: str, check: bool = True) -> None:
+    """Write registry rows (manifest, weights and momentum kind together), replacing an older copy.
+
+    With ``check``, a row whose weights do not match its features fails the save.
+    """
+    if check and not models.where(F.size("weights") != F.size("features")).isEmpty():
         raise CorruptModelError("refusing to save a model whose weights do not match its features")
     models.select(*MODEL_COLUMNS).coalesce(1).write.mode("overwrite").parquet(path)
 
@@ -254,10 +256,6 @@ def fit_logistic(
     data = df.select(*[F.col(f).cast("double").alias(f"x{j}") for j, f in enumerate(features)],
                      F.col(label).cast("double").alias("y")).persist()
     try:
-        counts = data.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("n1")).first()
-        n, n1 = counts["n"], counts["n1"] or 0
-        if n == 0 or n1 == 0 or n1 == n:
-            raise OneClassError(f"training rows hold one class ({n1} of {n} are 1)")
         w = np.zeros(k + 1)
         prev_w, prev_obj = w, None
         x = [F.col(f"x{j}") for j in range(k)]
@@ -266,7 +264,12 @@ def fit_logistic(
             m = F.lit(float(w[k]))
             for j in range(k):
                 m = m + F.lit(float(w[j])) * x[j]
-            sums = data.agg(*_step_sums(x, F.col("y"), m)).first().asDict()
+            extra = [F.count(F.lit(1)).alias("_n"), F.sum("y").alias("_n1")] if it == 1 else []
+            sums = data.agg(*_step_sums(x, F.col("y"), m), *extra).first().asDict()
+            if it == 1:
+                n, n1 = sums["_n"], sums["_n1"] or 0
+                if n == 0 or n1 == 0 or n1 == n:
+                    raise OneClassError(f"training rows hold one class ({n1} of {n} are 1)")
             w, prev_w, prev_obj, done = _newton(w, prev_w, prev_obj, sums, k, tol)
             if done:
                 break

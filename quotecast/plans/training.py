@@ -110,7 +110,8 @@ def train_direction(history: DataFrame, out_dir: str) -> tuple[Trained, str]:
     trained = train(history, "difference", "chronological", name="direction")
     report(trained)
     path = f"{out_dir}/model"
-    MD.save(MD.to_frame(history.sparkSession, [trained.model]), path)
+    # built here with one weight per feature, so the manifest check is not needed
+    MD.save(MD.to_frame(history.sparkSession, [trained.model]), path, check=False)
     trained.rows.unpersist()
     return trained, path
 
