@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from .series import (
+    CHUNK,
     DAILY_BUCKET_SECONDS,
     POS,
     LEN,
@@ -140,6 +141,7 @@ def with_features(
     next_price: bool = False,
     price: str = "Price",
     volume: str = "Volume",
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Add feature columns to numbered series (see :func:`quote_series`)."""
     lookahead = 1 if (label is not None or next_price) else 0
@@ -149,6 +151,7 @@ def with_features(
         lambda w: feature_columns(w, averages, momentum_kind, label, next_price, price, volume),
         lookback=C.LONG_WINDOW - 1,
         lookahead=lookahead,
+        keep_chunk=keep_chunk,
     )
 
 
@@ -196,10 +199,14 @@ SERVE = FeatureSpec("partial", "ratio", "fill", False)
 
 
 def build(quotes: DataFrame, spec: FeatureSpec, keep_position: bool = False) -> DataFrame:
-    """Feature table of prepared quotes under ``spec``, per symbol in series order."""
+    """Feature table of prepared quotes under ``spec``, per symbol in series order.
+
+    ``keep_position`` keeps ``_pos`` (the row's place in its full series) and
+    ``_chunk`` (its window chunk) for holdouts that rank the kept rows.
+    """
     feats = with_features(quote_series(quotes), ["Symbol"], spec.averages, spec.momentum,
-                          label="0" if spec.label else None)
-    extra = [POS] if keep_position else []
+                          label="0" if spec.label else None, keep_chunk=keep_position)
+    extra = [POS, CHUNK] if keep_position else []
     if spec.missing == "fill":
         return serving_fill(feats, spec.momentum).select(*SERVING_COLUMNS, *extra)
     cols = TRAINING_COLUMNS if spec.label else C.QUOTE_COLUMNS + C.FEATURES
@@ -221,10 +228,10 @@ def training_table_both(history: DataFrame) -> DataFrame:
     declares; computing both in one window pass avoids a second shuffle.
     """
     feats = with_features(
-        quote_series(history), ["Symbol"], "strict", ["difference", "ratio"], label="0"
+        quote_series(history), ["Symbol"], "strict", ["difference", "ratio"], label="0", keep_chunk=True
     ).withColumnRenamed("Momentum_5_difference", "Momentum_5")
     out = feats.na.drop("any", subset=TRAINING_COLUMNS)
-    return out.select(*TRAINING_COLUMNS, "Momentum_5_ratio", POS, LEN)
+    return out.select(*TRAINING_COLUMNS, "Momentum_5_ratio", POS, CHUNK)
 
 
 def serving_table(live: DataFrame, momentum_kind: str = "ratio", next_price: bool = False) -> DataFrame:

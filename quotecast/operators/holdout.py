@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
 from .model import share_size
-from .series import DAILY_BUCKET_SECONDS, LEN, POS, number_rows, time_bucket
+from .series import CHUNK, DAILY_BUCKET_SECONDS, LEN, POS, number_rows, time_bucket
 
 
 def chronological(rows: DataFrame, keys=("Symbol",), share: float = C.TEST_SHARE) -> DataFrame:
     """Mark the last ``ceil(share * n)`` rows of each series 'test', the rest 'train'.
 
-    ``rows`` carries ``_pos`` (its place in the full series); positions among
-    the surviving rows are recounted per key without a whole-series task.
+    ``rows`` carries ``_pos`` (its place in the full series).  When it also
+    carries ``_chunk`` (the feature windows' chunk), the kept rows are ranked
+    per chunk on the partitioning those windows already made, with each
+    chunk's offset taken from a small count table; otherwise they are
+    renumbered per key.  Either way no whole series meets in one task.
     """
+    keys = list(keys)
+    if CHUNK in rows.columns:
+        counts = rows.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+        per_key = Window.partitionBy(*keys)
+        before = per_key.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(*keys, CHUNK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+                                F.sum("_n").over(per_key).alias("_n_all"))
+        ranked = rows.join(offsets, keys + [CHUNK]).withColumn(
+            "_rank", F.col("_off") + F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(POS))
+        )
+        test = F.col("_rank") > F.col("_n_all") - share_size(F.col("_n_all"), share)
+        return ranked.withColumn("role", F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop(
+            "_off", "_n_all", "_rank", CHUNK
+        )
     base = rows.withColumnRenamed(POS, "_series_pos").drop(LEN)
     numbered = number_rows(
-        base, list(keys), [F.col("_series_pos")], time_bucket("Date", DAILY_BUCKET_SECONDS)
+        base, keys, [F.col("_series_pos")], time_bucket("Date", DAILY_BUCKET_SECONDS)
     )
     test = F.col(POS) > F.col(LEN) - share_size(F.col(LEN), share)
     return numbered.withColumn("role", F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop(
@@ -33,6 +50,7 @@ def shuffled(rows: DataFrame, keys=("Symbol",), share: float = C.TEST_SHARE, see
     on neither labels nor values; the hash's top bits bucket the ranking so
     a long series is never ranked in one task.
     """
+    rows = rows.drop(CHUNK)
     base = rows.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col(POS)))
     base = base.withColumnRenamed(POS, "_series_pos").drop(LEN)
     numbered = number_rows(

@@ -121,17 +121,21 @@ def window_columns(
     lookback: int,
     lookahead: int,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Evaluate window columns over numbered series (``_pos``), chunk by chunk.
 
     ``make`` receives the ordered window (partitioned by key and chunk, ordered
     by position) and returns the new columns.  Frames may reach at most
-    ``lookback`` rows back and ``lookahead`` rows ahead.
+    ``lookback`` rows back and ``lookahead`` rows ahead.  With ``keep_chunk``
+    the ``_chunk`` column stays, so a later step can rank rows per chunk
+    on the partitioning the windows already made.
     """
     keys = list(keys)
     pieces = _with_chunks(df, lookback, lookahead, chunk_rows)
     cols = make(SeriesWindow(keys + [CHUNK]))
-    return pieces.withColumns(cols).where(F.col(HOME)).drop(CHUNK, HOME)
+    out = pieces.withColumns(cols).where(F.col(HOME)).drop(HOME)
+    return out if keep_chunk else out.drop(CHUNK)
 
 
 def series_order(cols: Sequence[str]) -> list[Column]:
