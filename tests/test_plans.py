@@ -44,3 +44,15 @@ def test_pruned_scan_for_narrow_job(spark, small):
     text = plan_text(PP.split_counts_of(PP.raw_exports(PP.table(spark, small, "raw_quotes"))))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
     assert schemas and all(s == "struct<Symbol:string,Date:string>" for s in schemas)
+
+
+def test_holdout_ranking_reuses_the_window_partitioning(spark, small):
+    from quotecast.operators import features as FT
+    from quotecast.operators import holdout as HO
+
+    rows = HO.chronological(FT.training_table(PF.history(spark, small), keep_position=True))
+    lines = plan_text(rows).splitlines()
+    rank = next(i for i, line in enumerate(lines) if "row_number()" in line and "_chunk" in line)
+    below = next(line for line in lines[rank + 1:] if re.search(r"\b(Window|Exchange)\b", line))
+    # the next operator under the ranking is the feature window itself, not a new shuffle
+    assert "Window" in below and "Exchange" not in below
