@@ -173,3 +173,15 @@ def test_single_series_matches_pandas(spark, medium):
         a, b = m[c].astype(float), m[f"{c}_got"].astype(float)
         assert ((a - b).abs().fillna(0) <= 1e-9 * a.abs().clip(lower=1).fillna(1)).all(), c
         assert (a.isna() == b.isna()).all(), c
+
+
+def test_late_arrivals_match_pandas(spark, medium):
+    landed = FD.landed(spark, medium).toPandas()
+    delay = (pd.to_datetime(landed["arrived"]) - pd.to_datetime(landed["ts"])).dt.total_seconds()
+    want = landed.assign(delay=delay).groupby("symbol").agg(
+        records=("delay", "size"), late=("delay", lambda d: int((d > 3600).sum())), max_delay_s=("delay", "max"))
+    got = FD.feed_late_arrivals(spark, medium).toPandas().set_index("symbol")
+    assert sorted(got.index) == sorted(want.index)
+    for sym, row in want.iterrows():
+        assert got.loc[sym, "records"] == row["records"] and got.loc[sym, "late"] == row["late"]
+        assert abs(got.loc[sym, "max_delay_s"] - row["max_delay_s"]) < 1e-6
