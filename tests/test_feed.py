@@ -185,3 +185,26 @@ def test_late_arrivals_match_pandas(spark, medium):
     for sym, row in want.iterrows():
         assert got.loc[sym, "records"] == row["records"] and got.loc[sym, "late"] == row["late"]
         assert abs(got.loc[sym, "max_delay_s"] - row["max_delay_s"]) < 1e-6
+
+
+def test_symbol_keys_and_plain_volume_texts(spark, medium, feed):
+    v = FD.feed_schema_variants(spark, medium).toPandas().set_index("variant")
+    keyed, texts = {}, set()
+    for r in feed.itertuples(index=False):
+        _, obj = decode(r.value)
+        if obj is None:
+            continue
+        new = "Volume" in obj or "Change_Pct" in obj
+        old = "Vol" in obj or "Change" in obj
+        k = "both" if new and old else "producer" if new else "consumer" if old else "neither"
+        keyed[k] = keyed.get(k, 0) + ("Symbol" in obj)
+        if isinstance(obj.get("Vol"), str):
+            texts.add(obj["Vol"])
+    for k, n in keyed.items():
+        assert v.loc[k, "symbol_keys"] == n, k
+    got = {r["vol_text"]: (r["volume"], r["ok"]) for r in FD.parse_volume_plain(spark, medium).collect()}
+    assert set(got) == texts | {None}
+    for t in texts:
+        want = plain_volume(t)
+        assert got[t] == (want, want is not None), t
+    assert got[None] == (0.0, True)
