@@ -427,23 +427,25 @@ def batch_window_features(good: DataFrame, batch_id: int) -> DataFrame:
     return feats.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def stream_batch_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-batch serving features: partial averages, ratio momentum and volume average within each batch."""
-    out = C.run_dir(spark, "batch-features")
+def batch_features_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+    """Serving features computed within each micro-batch only, with the batch id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, _ = CD.split_landed(batch)
         feats = batch_window_features(good, batch_id)
         _write_batch(feats.select(*FEATURE_OUT, "volume"), f"{out}/features", batch_id)
 
-    run_stream(folder_stream(spark, folder), handle, f"{out}/_checkpoint")
+    run_stream(stream, handle, f"{out}/_checkpoint")
     return read_output(spark, f"{out}/features", FEATURES_SCHEMA + ", volume double, batch_id bigint")
 
 
-def score_stream_batch_latest(spark: SparkSession, folder: str, model_id=None) -> DataFrame:
+def stream_batch_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch serving features: partial averages, ratio momentum and volume average within each batch."""
+    return batch_features_stream(spark, folder_stream(spark, folder), C.run_dir(spark, "batch-features"))
+
+
+def batch_latest_stream(spark: SparkSession, stream: DataFrame, model: dict, out: str) -> DataFrame:
     """Per micro-batch: features within the batch only, then each symbol's newest row scored."""
-    model = _model_for(spark, folder, model_id)
-    out = C.run_dir(spark, "batch-latest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         recs = batch.persist()
@@ -458,7 +460,13 @@ def score_stream_batch_latest(spark: SparkSession, folder: str, model_id=None) -
         finally:
             recs.unpersist()
 
-    run_stream(folder_stream(spark, folder), handle, f"{out}/_checkpoint")
+    run_stream(stream, handle, f"{out}/_checkpoint")
     return read_output(spark, f"{out}/predictions",
                        "symbol string, topic string, partition int, offset bigint, ts timestamp, Date string, "
                        "Price double, prediction int, probability_0 double, probability_1 double, batch_id int")
+
+
+def score_stream_batch_latest(spark: SparkSession, folder: str, model_id=None) -> DataFrame:
+    """Per micro-batch: features within the batch only, then each symbol's newest row scored."""
+    model = _model_for(spark, folder, model_id)
+    return batch_latest_stream(spark, folder_stream(spark, folder), model, C.run_dir(spark, "batch-latest"))

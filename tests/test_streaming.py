@@ -173,3 +173,33 @@ def test_empty_topic_gives_empty_tables(spark):
     latest = SJ.latest_quote_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet"),
                                     os.path.join(folder, "o2"))
     assert latest.count() == 0 and "ts" in latest.columns
+
+
+def test_per_batch_features_restart_in_every_batch(spark):
+    rows = make_feed()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_files(spark, rows, os.path.join(folder, "in"), 3)
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    got = SJ.batch_features_stream(spark, stream, os.path.join(folder, "out")).toPandas()
+    assert got["batch_id"].nunique() == 3
+    for (_, _), g in got.groupby(["batch_id", "symbol"]):
+        g = g.sort_values(["ts", "partition", "offset"])
+        first = g.iloc[0]
+        # the first record of a symbol in a batch has no earlier rows in that batch
+        assert pd.isna(first["Momentum_5"])
+        assert (pd.isna(first["price"]) and pd.isna(first["SMA_5"])) or first["SMA_5"] == first["price"]
+
+
+def test_batch_latest_scores_the_newest_record(spark):
+    rows = make_feed()
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_files(spark, rows, os.path.join(folder, "in"), 3)
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    got = SJ.batch_latest_stream(spark, stream, MODEL, os.path.join(folder, "out")).toPandas()
+    feats = SJ.batch_features_stream(
+        spark, SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet"),
+        os.path.join(folder, "out2")).toPandas()
+    assert len(got) == feats.groupby(["batch_id", "symbol"]).ngroups
+    for r in got.itertuples(index=False):
+        g = feats[(feats["batch_id"] == r.batch_id) & (feats["symbol"] == r.symbol)]
+        assert r.offset == g.sort_values(["ts", "partition", "offset"]).iloc[-1]["offset"]
