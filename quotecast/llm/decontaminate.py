@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm.arrow import add_columns, column, utf8
+from quotecast.llm.arrow import add_columns, column
 from quotecast.llm.tables import documents, written
 from quotecast.llm.words import Words, byte_values
 
@@ -66,7 +66,7 @@ def _blocks(benchmark: DataFrame, item: str, text: str, limit: int) -> Iterator[
 
 def _scan(part: pa.RecordBatch, windows: Windows, table: np.ndarray) -> list[pa.Array]:
     texts = part.column(part.schema.get_field_index("text"))
-    words, row_bytes = Words(texts, table), utf8(texts)[1]
+    words = Words(texts, table)
     hit = np.zeros(len(words) + 1, bool)
     found: dict[int, set[str]] = defaultdict(set)
     earlier = part.schema.get_field_index("_spans")
@@ -90,7 +90,7 @@ def _scan(part: pa.RecordBatch, windows: Windows, table: np.ndarray) -> list[pa.
         row = int(np.searchsorted(words.splits, first, side="right")) - 1
         rest = hit[first : words.splits[row + 1]]
         n = int(np.argmin(rest)) if not rest.all() else len(rest)
-        spans[row].append({"first": first - words.splits[row], "words": n, "begin": words.begin[first] - row_bytes[row], "end": words.end[first + n - 1] - row_bytes[row]})
+        spans[row].append({"first": first - words.splits[row], "words": n, "begin": words.begin[first] - words.rows[row], "end": words.end[first + n - 1] - words.rows[row]})
     kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("first", "words", "begin", "end")]))
     items = pa.array([sorted(found.get(row, ())) for row in range(part.num_rows)], pa.list_(pa.string()))
     return [pa.array(spans, kind), items, pa.array(words.counts, pa.int64())]

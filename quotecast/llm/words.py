@@ -49,10 +49,11 @@ def _places(n: int) -> np.ndarray:
 
 
 class Words:
-    """The words of some texts: ``hashes``, the bytes ``begin`` to ``end`` of each, and ``splits`` by row."""
+    """The words of some texts: ``hashes``, the bytes ``begin`` to ``end`` of each, and where rows begin by word (``splits``) and byte (``rows``)."""
 
     def __init__(self, texts: pa.Array, values: np.ndarray) -> None:
-        self.data, rows = utf8(texts)
+        self.data, self.rows = utf8(texts)
+        rows = self.rows
         inside = np.zeros(len(self.data) + 1, bool)
         inside[:-1] = values[self.data] != 0
         before = np.zeros(len(self.data) + 1, bool)
