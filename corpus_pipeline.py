@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has; drops documents of which nothing is left."""
     found = substring.remove_repeats(docs).where("n_removed < n_words")
-    return _with_text(found.withColumn("text", F.col("kept_text")), docs)
+    return _with_text(found.withColumnRenamed("kept_text", "text"), docs)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

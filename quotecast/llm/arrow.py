@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 CHUNK_BYTES = 1 << 20
 
@@ -53,7 +53,7 @@ def chunks(batch: pa.RecordBatch, text: str, limit: int = CHUNK_BYTES) -> Iterat
         begin = end
 
 
-def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], fields: str | StructType, text: str = "text") -> DataFrame:
+def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], fields: str | StructType, text: str = "text", limit: int = CHUNK_BYTES) -> DataFrame:
     """``df`` with the columns that ``compute`` makes for each slice of rows.
 
     Input columns that share a name with a new one are replaced by it.
@@ -61,14 +61,16 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array
     fields = StructType.fromDDL(fields) if isinstance(fields, str) else fields
     source = without(df, fields.names)
     schema = StructType(source.schema.fields + fields.fields)
-    names = schema.names
+    # PySpark reads a dot in a column's name as a field access here
+    names = [name.replace(".", "\N{MIDDLE DOT}") for name in schema.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, text):
+            for part in chunks(batch, text, limit):
                 yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names=names)
 
-    return source.mapInArrow(run, schema)
+    plain = StructType([StructField(name, f.dataType) for name, f in zip(names, schema.fields, strict=True)])
+    return source.toDF(*names[: len(source.columns)]).mapInArrow(run, plain).toDF(*schema.names)
 
 
 def lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:

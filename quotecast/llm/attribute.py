@@ -5,7 +5,7 @@ Token and section byte ranges are then joined.  A token that reaches over a
 boundary goes to the section given by ``rule``: ``first``, where it begins, or
 ``most``, which holds most of its bytes, the earlier one if two hold as many.
 
-A null or empty text has no tokens and one empty section.
+A null or empty text has no tokens and no sections.
 """
 
 from __future__ import annotations

@@ -59,7 +59,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
     kept = without(responses, ["record_id", "target_uri", "headers", "payload"]).columns
     digest = F.concat(F.lit("sha256:"), F.sha2(F.coalesce("payload", F.lit("")), 256))
     read = add_columns(responses.withColumn("payload_digest", digest), compute, "page_fields string, page_text string", text="payload")
-    fields = F.concat(F.col("page_fields"), F.coalesce(F.concat(F.regexp_replace(F.rtrim("headers"), "(?m)^", "source-header: "), F.lit("\r\n")), F.lit("")))
+    fields = F.concat(F.col("page_fields"), F.coalesce(F.concat(F.regexp_replace(F.regexp_replace("headers", r"\s+$", ""), "(?m)^", "source-header: "), F.lit("\r\n")), F.lit("")))
     blocks = F.array(
         F.struct(F.lit("metadata").alias("record_type"), F.lit("application/warc-fields").alias("content_type"), fields.alias("block")),
         F.struct(F.lit("conversion").alias("record_type"), F.lit("text/plain").alias("content_type"), F.col("page_text").alias("block")),

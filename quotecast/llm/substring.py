@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +38,11 @@ WINDOW = 20
 RUN = 6
 REACH = WINDOW - RUN + 1
 #: Occurrences from which the windows of a mark are dealt out one by one.
-COMMON = 1_000
+COMMON = 10_000
 #: Words of the phrases that one automaton is made for, about.
 SHARD_WORDS = 30_000
+#: Compressed text that a task unpacks at a time.
+PACKED_BYTES = 400_000
 TABLE = byte_values(SPACES)
 
 
@@ -61,20 +64,39 @@ def window_marks(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.where(words.runs(WINDOW)[1], _sliding(runs, REACH, np.minimum), np.uint64(0)), runs
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``packed`` for ``text``: texts are shuffled by row twice, and compressed take a third of the space."""
+
+    def compute(part: pa.RecordBatch) -> list[pa.Array]:
+        press = zstandard.ZstdCompressor().compress
+        texts = part.column(part.schema.get_field_index("text")).cast(pa.binary())
+        return [pa.array([None if t is None else press(t) for t in texts.to_pylist()], pa.binary())]
+
+    return add_columns(docs, compute, "packed binary").drop("text")
+
+
+def _unpack(part: pa.RecordBatch) -> pa.Array:
+    release = zstandard.ZstdDecompressor().decompress
+    packed = part.column(part.schema.get_field_index("packed")).to_pylist()
+    return pa.array([None if t is None else release(t) for t in packed], pa.binary())
+
+
 def _marks(part: pa.RecordBatch) -> list[pa.Array]:
     words = Words(part.column(part.schema.get_field_index("text")), TABLE)
     marks, runs = window_marks(words)
     edge = np.zeros(REACH - 1, np.uint64)
     # a run is chosen if it is the mark of any window around it
     chosen = np.flatnonzero(_sliding(np.concatenate([edge, marks, edge]), REACH, np.maximum) == runs) if len(marks) else np.zeros(0, int)
-    return [lists(runs[chosen].view(np.int64), np.diff(np.searchsorted(chosen, words.splits)), pa.int64())]
+    # a text that repeats a mark more often gives it twice, which is enough to see that it recurs
+    found = [np.unique(runs[row], return_counts=True) for row in np.split(chosen, np.searchsorted(chosen, words.splits[1:-1]))]
+    return [pa.array([np.repeat(marks, np.minimum(n, 2)).view(np.int64) for marks, n in found], pa.list_(pa.int64()))]
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``text``, ``row``, ``place``, ``recurring`` and ``common``: the phrases of recurring marks."""
+    """From ``packed``, ``row``, ``place``, ``recurring`` and ``common``: the phrases of recurring marks."""
     for batch in batches:
-        for part in chunks(batch, "text"):
-            words = Words(part.column(0), TABLE)
+        for part in chunks(batch, "packed", PACKED_BYTES):
+            words = Words(_unpack(part), TABLE)
             marks, _ = window_marks(words)
             recurring, common = (np.unique(part.column(i).flatten().to_numpy().view(np.uint64)) for i in (3, 4))
             wanted = np.isin(marks, recurring) & (marks != 0)
@@ -148,26 +170,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ``docs`` has ``row``, ``place`` (the documents' order) and ``text``.
     """
     marks = add_columns(docs, _marks, "marks array<bigint>").select("row", F.explode("marks").alias("mark"))
-    marks = written(marks, "marks")
     recurring = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
     found = marks.join(recurring, "mark").groupBy("row").agg(
         F.collect_set("mark").alias("recurring"), F.collect_set(F.when(F.col("n") > COMMON, F.col("mark"))).alias("common"),
     )
-    cut = docs.join(found, "row").select("text", "row", "place", "recurring", "common")
+    cut = pack(docs).join(found, "row").select("packed", "row", "place", "recurring", "common")
     phrases = written(cut.mapInArrow(_phrases, "row bigint, place bigint, start bigint, windows bigint, mark bigint, phrase binary"), "phrases")
     phrases = phrases.withColumn("hash", F.xxhash64("phrase"))
-    at = F.struct("place", "start", "row")
-    firsts = phrases.groupBy("mark", "hash").agg(F.min(at).alias("at"), F.first("phrase").alias("phrase"))
-    firsts = written(firsts, "first-phrases")
-    later = phrases.join(firsts.select("mark", "hash", "at"), ["mark", "hash"]).where(F.struct("place", "start") > F.struct("at.place", "at.start"))
-    dealt = firsts.select("mark", "at.place", "at.start", "at.row", "phrase").repartition("mark").sortWithinPartitions("mark")
+    by_text = phrases.groupBy("mark", "hash")
+    firsts = by_text.agg(F.min(F.struct("place", "start")).alias("first"))
+    later = phrases.join(firsts, ["mark", "hash"]).where(F.struct("place", "start") > F.col("first"))
+    texts = by_text.agg(F.min(F.struct("place", "start", "row")).alias("at"), F.first("phrase").alias("phrase"))
+    dealt = texts.select("mark", "at.place", "at.start", "at.row", "phrase").repartition("mark").sortWithinPartitions("mark")
     earlier = dealt.mapInArrow(_shards, "row bigint, start bigint, words bigint")
     spans = later.select("row", "start", (F.col("windows") + WINDOW - 1).alias("words")).union(earlier)
     return spans.groupBy("row").agg(F.collect_set(F.struct("start", "words")).alias("spans"))
 
 
 def _remove(part: pa.RecordBatch, single_spaces: bool) -> list[pa.Array]:
-    words = Words(part.column(part.schema.get_field_index("text")), TABLE)
+    words = Words(_unpack(part), TABLE)
     edge = np.zeros(len(words) + 1, np.int64)
     for first, spans in zip(words.splits.tolist(), part.column(part.schema.get_field_index("spans")).to_pylist(), strict=False):
         for span in spans or ():
@@ -195,12 +216,13 @@ def _remove(part: pa.RecordBatch, single_spaces: bool) -> list[pa.Array]:
 
 
 def remove_repeats(docs: DataFrame, single_spaces: bool = False) -> DataFrame:
-    """``docs`` with ``kept_text``, ``n_words`` and ``n_removed``; ``single_spaces`` puts one blank between kept words."""
+    """``docs`` with ``kept_text`` for ``text``, ``n_words`` and ``n_removed``; ``single_spaces`` puts one blank between kept words."""
     keyed = docs.withColumn("row", row_key())
     place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
     spans = repeated_spans(keyed.select("text", "row", place.alias("place")))
-    marked = keyed.join(spans, "row", "left")
-    return add_columns(marked, lambda part: _remove(part, single_spaces), "kept_text string, n_words bigint, n_removed bigint").drop("row", "spans")
+    marked = pack(keyed).join(spans, "row", "left")
+    found = add_columns(marked, lambda part: _remove(part, single_spaces), "kept_text string, n_words bigint, n_removed bigint", "packed", PACKED_BYTES)
+    return found.drop("row", "spans", "packed")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,9 +101,9 @@ class Words:
 
 def run_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     """A hash for each run of ``k`` consecutive word hashes."""
-    n = len(hashes) - k + 1
+    n = max(0, len(hashes) - k + 1)
     factors = randoms(k, seed=3 + k)
-    total = np.zeros(max(n, 0), np.uint64)
+    total = np.zeros(n, np.uint64)
     with np.errstate(over="ignore"):
         for i in range(k):
             total += hashes[i : i + n] * factors[i]
