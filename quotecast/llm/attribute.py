@@ -24,7 +24,7 @@ RULES = ("first", "most")
 def line_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Where sections begin if each line, with its line feed, is one."""
     after = np.flatnonzero(data == ord("\n")) + 1
-    return np.unique(np.concatenate([rows[:-1], after[after < len(data)]]))
+    return np.unique(np.concatenate([rows[:-1][np.diff(rows) > 0], after[after < len(data)]]))
 
 
 def section_of(begin: np.ndarray, end: np.ndarray, starts: np.ndarray, rule: str = "most") -> tuple[np.ndarray, np.ndarray]:

@@ -186,8 +186,8 @@ def group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
 
 def keep_one(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that of the smallest ``doc_id``."""
-    first = group(docs, shingle, percent).groupBy("label").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
-    kept = docs.withColumn("row", row_key()).join(first, "row", "left_semi").dropDuplicates(["row"])
+    first = group(docs, shingle, percent).groupBy("label").agg(F.min(F.struct("doc_id", "row")).alias("first")).select(F.col("first.row").alias("_row"))
+    kept = docs.withColumn("_row", row_key()).join(first, "_row", "left_semi").dropDuplicates(["_row"])
     return kept.select(*[column(c) for c in docs.columns])
 
 

@@ -190,7 +190,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def _remove(part: pa.RecordBatch, single_spaces: bool) -> list[pa.Array]:
     words = Words(_unpack(part), TABLE)
     edge = np.zeros(len(words) + 1, np.int64)
-    for first, spans in zip(words.splits.tolist(), part.column(part.schema.get_field_index("spans")).to_pylist(), strict=False):
+    for first, spans in zip(words.splits.tolist(), part.column(part.schema.get_field_index("_spans")).to_pylist(), strict=False):
         for span in spans or ():
             edge[first + span["start"]] += 1
             edge[first + span["start"] + span["words"]] -= 1
@@ -217,12 +217,12 @@ def _remove(part: pa.RecordBatch, single_spaces: bool) -> list[pa.Array]:
 
 def remove_repeats(docs: DataFrame, single_spaces: bool = False) -> DataFrame:
     """``docs`` with ``kept_text`` for ``text``, ``n_words`` and ``n_removed``; ``single_spaces`` puts one blank between kept words."""
-    keyed = docs.withColumn("row", row_key())
+    keyed = docs.withColumn("_row", row_key())
     place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
-    spans = repeated_spans(keyed.select("text", "row", place.alias("place")))
-    marked = pack(keyed).join(spans, "row", "left")
+    spans = repeated_spans(keyed.select("text", F.col("_row").alias("row"), place.alias("place"))).toDF("_row", "_spans")
+    marked = pack(keyed).join(spans, "_row", "left")
     found = add_columns(marked, lambda part: _remove(part, single_spaces), "kept_text string, n_words bigint, n_removed bigint", "packed", PACKED_BYTES)
-    return found.drop("row", "spans", "packed")
+    return found.drop("_row", "_spans", "packed")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
