@@ -1,7 +1,9 @@
 """Structured Streaming jobs over the quote topic.
 
 Every job reads the topic (Kafka, or a folder of record files with the same
-layout) and handles each micro-batch in ``foreachBatch``:
+layout) and handles each micro-batch in ``foreachBatch``.
+The ``*_stream`` functions pass ``trigger`` and ``copies`` on to :func:`run_stream`;
+with a trigger they return the running query.
 
 * outputs are written to ``<out>/<table>/batch_id=<n>`` with overwrite, so a
   batch replayed after a restart replaces its own rows instead of adding
@@ -34,7 +36,7 @@ TAIL = C.LONG_WINDOW - 1
 # ---------------------------------------------------------------- sources and sinks
 
 def feed_stream(spark: SparkSession, source: str, fmt: str = "files", options: dict | None = None,
-                file_glob: str = "*.parquet", max_files_per_trigger: int = 1,
+                file_glob: str = "*.parquet", max_files_per_trigger: int = 1000,
                 spread: int | None = None) -> DataFrame:
     """The quote topic as a stream, from the earliest offsets.
 
@@ -60,41 +62,66 @@ def feed_stream(spark: SparkSession, source: str, fmt: str = "files", options: d
 
 
 def folder_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``quote_feed`` table of a data folder read as a stream.
+    """The ``quote_feed`` table of a data folder, one file or a folder of part files, read as a stream.
 
     When the table holds fewer splits than the session has cores, records
     are spread over the cores before decoding.
     """
-    splits = spark.read.parquet(f"{folder.rstrip('/')}/quote_feed.parquet").rdd.getNumPartitions()
+    path = f"{folder.rstrip('/')}/quote_feed.parquet"
+    splits = spark.read.parquet(path).rdd.getNumPartitions()
     cores = spark.sparkContext.defaultParallelism
-    return feed_stream(spark, folder, file_glob="quote_feed.parquet", spread=cores if splits < cores else None)
+    # a stream takes a single file only by a pattern; this one matches exactly the path
+    return feed_stream(spark, f"{path[:-1]}[t]", spread=cores if splits < cores else None)
 
 
-# How long after its arrival a copy of a record is still recognised as one.
-DEDUP_DELAY = "7 days"
+# Offsets of one topic partition that share a folder of the table of known records.
+OFFSET_RANGE = 1_000_000
+KNOWN_SCHEMA = "topic string, offset bigint, batch_id bigint, partition int, range bigint"
 
 
-def unique_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Decode the topic's records and drop copies (same topic, partition and offset) across micro-batches.
+def new_records(batch: DataFrame, batch_id: int, known: str) -> DataFrame:
+    """The records of a micro-batch that no other one has handled, each once.
 
-    Records are decoded before the dedup, so its shuffle carries narrow typed
-    rows; raw bytes travel only with records that will not land.  Copies
-    carry the record's own arrival time, so a watermark on it bounds the
-    dedup state: an id is forgotten ``delay`` after the newest arrival seen.
+    ``known`` is a table of the handled records' ids.  Only the offset ranges that
+    this batch touches are read.  A batch that runs again replaces its own ids and
+    is not compared with them, so a restart neither loses nor repeats a record.
     """
-    decoded = CD.decode_all(stream)
-    return decoded.withWatermark("arrived", delay).dropDuplicatesWithinWatermark(CD.RECORD_ID)
+    spark = batch.sparkSession
+    unique = CD.unique_records(batch).withColumn("range", F.floor(F.col("offset") / OFFSET_RANGE))
+    touched = unique.groupBy("partition").agg(F.min("range").alias("low"), F.max("range").alias("high")).collect()
+    if touched and _exists(spark, known):  # one row for each topic partition
+        near = F.lit(False)
+        for row in touched:
+            near |= (F.col("partition") == row["partition"]) & F.col("range").between(row["low"], row["high"])
+        others = spark.read.schema(KNOWN_SCHEMA).parquet(known).where((F.col("batch_id") != batch_id) & near)
+        unique = unique.join(others.select(*CD.RECORD_ID), CD.RECORD_ID, "left_anti")
+    return unique
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               trigger: dict | None = None):
-    """Start ``handler`` on every micro-batch of decoded, unique records (see :func:`unique_stream`).
+               trigger: dict | None = None, copies: bool = True):
+    """Start ``handler`` on every micro-batch of decoded, unique records.
 
-    With the default trigger the query runs until the input is drained.
+    With the default trigger the query runs until the input is drained.  With
+    another, such as ``{"processingTime": "1 minute"}``, it is returned running.
+    Files may hold a record more than once; a Kafka source delivers each once,
+    and ``copies=False`` spares it the table of known records.
     """
-    writer = unique_stream(stream).writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
+    known = f"{checkpoint}-records"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not copies:
+            return handler(batch, batch_id)
+        fresh = new_records(batch, batch_id, known).persist()
+        try:
+            handler(fresh.drop("range"), batch_id)
+            ids = fresh.select("topic", "offset", "partition", "range")
+            ids.write.mode("overwrite").partitionBy("partition", "range").parquet(f"{known}/batch_id={batch_id}")
+        finally:
+            fresh.unpersist()
+
+    writer = CD.decode_all(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
     if trigger is None:
         query.awaitTermination()
     return query
@@ -150,13 +177,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A job's output folder as a table, or an empty table of ``schema`` when no batch wrote one."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+    return spark.read.parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 LANDED_SCHEMA = (
@@ -205,8 +233,10 @@ def land_batch(out: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def land_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
-    run_stream(stream, land_batch(out), f"{out}/_checkpoint")
+def land_stream(spark: SparkSession, stream: DataFrame, out: str, **run) -> DataFrame:
+    query = run_stream(stream, land_batch(out), f"{out}/_checkpoint", **run)
+    if query.isActive:
+        return query
     return read_output(spark, f"{out}/landed", LANDED_SCHEMA + ", batch_id int").drop("batch_id")
 
 
@@ -295,14 +325,16 @@ def series_batch(state: Versions, emit: Callable[[DataFrame, int], None],
 FEATURE_OUT = ["topic", "partition", "offset", "symbol", "ts", "price"] + C.FEATURES
 
 
-def carried_features_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+def carried_features_stream(spark: SparkSession, stream: DataFrame, out: str, **run) -> DataFrame:
     """Serving features for every landed record, each symbol's history carried across batches."""
     state = Versions(spark, f"{out}/_tail")
 
     def emit(feats: DataFrame, batch_id: int) -> None:
         _write_batch(feats.select(*FEATURE_OUT), f"{out}/features", batch_id)
 
-    run_stream(stream, series_batch(state, emit, "ratio"), f"{out}/_checkpoint")
+    query = run_stream(stream, series_batch(state, emit, "ratio"), f"{out}/_checkpoint", **run)
+    if query.isActive:
+        return query
     return read_output(spark, f"{out}/features", FEATURES_SCHEMA + ", batch_id int").drop("batch_id")
 
 
@@ -338,7 +370,7 @@ def scored(spark: SparkSession, feats: DataFrame, model: dict) -> DataFrame:
 
 
 def scoring_stream(spark: SparkSession, stream: DataFrame, model: dict, out: str,
-                   keep_latest: bool = False) -> None:
+                   keep_latest: bool = False, **run):
     """Score every landed record with ``model`` (resolved once, before the stream starts).
 
     With ``keep_latest`` the job also upserts, per symbol, the prediction of
@@ -358,7 +390,9 @@ def scoring_stream(spark: SparkSession, stream: DataFrame, model: dict, out: str
             latest.write(latest_per_key(pool, ["symbol"], ["ts", "partition", "offset"]), batch_id)
         preds.unpersist()
 
-    run_stream(stream, series_batch(state, emit, model["momentum_kind"]), f"{out}/_checkpoint")
+    query = run_stream(stream, series_batch(state, emit, model["momentum_kind"]), f"{out}/_checkpoint", **run)
+    if query.isActive:
+        return query
 
 
 def _model_for(spark: SparkSession, folder: str, model_id=None) -> dict:
@@ -390,7 +424,7 @@ def stream_latest_prediction_per_symbol(spark: SparkSession, folder: str, model_
 LATEST_OUT = ["symbol", "ts", "partition", "offset", "price", "open", "high", "low", "volume", "change_pct"]
 
 
-def latest_quote_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+def latest_quote_stream(spark: SparkSession, stream: DataFrame, out: str, **run) -> DataFrame:
     """Upsert, per symbol, the newest landed quote by event time (ties: partition, then offset)."""
     latest = Versions(spark, f"{out}/latest")
 
@@ -407,7 +441,9 @@ def latest_quote_stream(spark: SparkSession, stream: DataFrame, out: str) -> Dat
         finally:
             recs.unpersist()
 
-    run_stream(stream, handle, f"{out}/_checkpoint")
+    query = run_stream(stream, handle, f"{out}/_checkpoint", **run)
+    if query.isActive:
+        return query
     return _latest_or_empty(spark, latest, LATEST_QUOTE_SCHEMA)
 
 
@@ -427,7 +463,7 @@ def batch_window_features(good: DataFrame, batch_id: int) -> DataFrame:
     return feats.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def batch_features_stream(spark: SparkSession, stream: DataFrame, out: str) -> DataFrame:
+def batch_features_stream(spark: SparkSession, stream: DataFrame, out: str, **run) -> DataFrame:
     """Serving features computed within each micro-batch only, with the batch id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -435,7 +471,9 @@ def batch_features_stream(spark: SparkSession, stream: DataFrame, out: str) -> D
         feats = batch_window_features(good, batch_id)
         _write_batch(feats.select(*FEATURE_OUT, "volume"), f"{out}/features", batch_id)
 
-    run_stream(stream, handle, f"{out}/_checkpoint")
+    query = run_stream(stream, handle, f"{out}/_checkpoint", **run)
+    if query.isActive:
+        return query
     return read_output(spark, f"{out}/features", FEATURES_SCHEMA + ", volume double, batch_id bigint")
 
 
@@ -444,7 +482,7 @@ def stream_batch_features(spark: SparkSession, folder: str) -> DataFrame:
     return batch_features_stream(spark, folder_stream(spark, folder), C.run_dir(spark, "batch-features"))
 
 
-def batch_latest_stream(spark: SparkSession, stream: DataFrame, model: dict, out: str) -> DataFrame:
+def batch_latest_stream(spark: SparkSession, stream: DataFrame, model: dict, out: str, **run) -> DataFrame:
     """Per micro-batch: features within the batch only, then each symbol's newest row scored."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -460,7 +498,9 @@ def batch_latest_stream(spark: SparkSession, stream: DataFrame, model: dict, out
         finally:
             recs.unpersist()
 
-    run_stream(stream, handle, f"{out}/_checkpoint")
+    query = run_stream(stream, handle, f"{out}/_checkpoint", **run)
+    if query.isActive:
+        return query
     return read_output(spark, f"{out}/predictions",
                        "symbol string, topic string, partition int, offset bigint, ts timestamp, Date string, "
                        "Price double, prediction int, probability_0 double, probability_1 double, batch_id int")

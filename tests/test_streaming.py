@@ -9,6 +9,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quotecast.functions import codec as CD
 from quotecast.streaming import jobs as SJ
@@ -78,7 +79,7 @@ def test_carried_features_ignore_batch_boundaries(spark, pieces):
     rows = make_feed()
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_files(spark, rows, os.path.join(folder, "in"), pieces)
-    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet", max_files_per_trigger=1)
     got = SJ.carried_features_stream(spark, stream, os.path.join(folder, "out")).toPandas()
     want = expected(rows)
     merged = want.merge(got, on=["partition", "offset"], suffixes=("", "_got"))
@@ -94,14 +95,14 @@ def test_landing_restarts_without_repeats(spark):
     src = os.path.join(folder, "in")
     write_files(spark, rows[:60], src, 2)
     out = os.path.join(folder, "out")
-    SJ.land_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet"), out)
+    SJ.land_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet", max_files_per_trigger=1), out)
     # more records arrive after a stop; the restarted query picks up only those
     more = os.path.join(folder, "more")
     write_files(spark, rows[60:], more, 2)
     for f in sorted(os.listdir(more)):
         if f.endswith(".parquet"):
             os.replace(os.path.join(more, f), os.path.join(src, f.replace("feed-", "feed-late-")))
-    landed = SJ.land_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet"), out).toPandas()
+    landed = SJ.land_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet", max_files_per_trigger=1), out).toPandas()
     ids = landed[["partition", "offset"]]
     assert not ids.duplicated().any()
     assert len(landed) == 120  # every distinct decodable record once
@@ -113,7 +114,7 @@ def test_latest_quote_upsert(spark):
     rows = make_feed()
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_files(spark, rows, os.path.join(folder, "in"), 3)
-    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet", max_files_per_trigger=1)
     got = SJ.latest_quote_stream(spark, stream, os.path.join(folder, "out")).toPandas().set_index("symbol")
     assert got.loc["AAA", "offset"] == 59 and got.loc["BBB", "offset"] == 59
 
@@ -127,7 +128,7 @@ def score(spark, rows, pieces, keep_latest=False, out=None, folder=None):
     folder = folder or tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_files(spark, rows, os.path.join(folder, "in"), pieces)
     out = out or os.path.join(folder, "out")
-    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet", max_files_per_trigger=1)
     SJ.scoring_stream(spark, stream, MODEL, out, keep_latest=keep_latest)
     return out
 
@@ -154,7 +155,7 @@ def test_latest_prediction_upsert_and_restart(spark):
         assert latest.loc[sym, "offset"] == top["offset"]
         assert latest.loc[sym, "prediction"] == top["prediction"]
     # running again on the same checkpoint finds nothing new and writes nothing twice
-    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet", max_files_per_trigger=1)
     SJ.scoring_stream(spark, stream, MODEL, out, keep_latest=True)
     again = spark.read.parquet(os.path.join(out, "predictions")).toPandas()
     assert len(again) == len(preds) and not again[["partition", "offset"]].duplicated().any()
@@ -168,9 +169,9 @@ def test_empty_topic_gives_empty_tables(spark):
     for f in os.listdir(os.path.join(folder, "empty")):
         if f.endswith(".parquet"):
             os.replace(os.path.join(folder, "empty", f), os.path.join(src, "feed-00.parquet"))
-    landed = SJ.land_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet"), os.path.join(folder, "o1"))
+    landed = SJ.land_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet", max_files_per_trigger=1), os.path.join(folder, "o1"))
     assert landed.count() == 0 and "symbol" in landed.columns
-    latest = SJ.latest_quote_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet"),
+    latest = SJ.latest_quote_stream(spark, SJ.feed_stream(spark, src, file_glob="feed-*.parquet", max_files_per_trigger=1),
                                     os.path.join(folder, "o2"))
     assert latest.count() == 0 and "ts" in latest.columns
 
@@ -179,7 +180,7 @@ def test_per_batch_features_restart_in_every_batch(spark):
     rows = make_feed()
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_files(spark, rows, os.path.join(folder, "in"), 3)
-    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet", max_files_per_trigger=1)
     got = SJ.batch_features_stream(spark, stream, os.path.join(folder, "out")).toPandas()
     assert got["batch_id"].nunique() == 3
     for (_, _), g in got.groupby(["batch_id", "symbol"]):
@@ -194,12 +195,66 @@ def test_batch_latest_scores_the_newest_record(spark):
     rows = make_feed()
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_files(spark, rows, os.path.join(folder, "in"), 3)
-    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet", max_files_per_trigger=1)
     got = SJ.batch_latest_stream(spark, stream, MODEL, os.path.join(folder, "out")).toPandas()
     feats = SJ.batch_features_stream(
-        spark, SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet"),
+        spark, SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet", max_files_per_trigger=1),
         os.path.join(folder, "out2")).toPandas()
     assert len(got) == feats.groupby(["batch_id", "symbol"]).ngroups
     for r in got.itertuples(index=False):
         g = feats[(feats["batch_id"] == r.batch_id) & (feats["symbol"] == r.symbol)]
         assert r.offset == g.sort_values(["ts", "partition", "offset"]).iloc[-1]["offset"]
+
+
+def feed_pieces(spark, small, order):
+    """The feed table in 8 files, oldest or newest offsets first, as a stream takes them one by one."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = spark.read.parquet(f"{small}/quote_feed.parquet")
+    for at in range(8):
+        piece = feed.where(F.floor(F.col("offset") / 60) % 8 == at).coalesce(1)
+        path = os.path.join(folder, "parts", str(at))
+        piece.write.parquet(path)
+        name = next(n for n in os.listdir(path) if n.endswith(".parquet"))
+        os.makedirs(os.path.join(folder, "in"), exist_ok=True)
+        target = os.path.join(folder, "in", f"feed-{at}.parquet")
+        os.link(os.path.join(path, name), target)
+        age = at if order == "oldest" else 8 - at
+        os.utime(target, (1_700_000_000 + age, 1_700_000_000 + age))
+    return folder
+
+
+@pytest.mark.parametrize("order", ["oldest", "newest"])
+def test_landing_loses_no_record_however_old(spark, small, order):
+    folder = feed_pieces(spark, small, order)
+    ids = ["topic", "partition", "offset"]
+    unique = spark.read.parquet(f"{small}/quote_feed.parquet").select(ids).distinct().count()
+    out = os.path.join(folder, "out")
+    for _ in range(2):  # the second run finds nothing new
+        stream = SJ.feed_stream(spark, os.path.join(folder, "in"), max_files_per_trigger=1)
+        landed = SJ.land_stream(spark, stream, out)
+    dead = spark.read.parquet(f"{out}/quarantine")
+    assert landed.count() + dead.count() == unique
+    assert landed.select(ids).union(dead.select(ids)).distinct().count() == unique
+
+
+def test_feed_table_of_part_files(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = spark.read.parquet(f"{small}/quote_feed.parquet")
+    feed.repartition(4).write.parquet(f"{folder}/quote_feed.parquet")
+    landed = SJ.land_quote_feed(spark, folder)
+    assert landed.count() == SJ.land_quote_feed(spark, small).count() > 0
+
+
+def test_job_that_keeps_running(spark, small):
+    folder = feed_pieces(spark, small, "oldest")
+    source, out = os.path.join(folder, "live"), os.path.join(folder, "out")
+    os.makedirs(source)
+    query = SJ.land_stream(spark, SJ.feed_stream(spark, source), out, trigger={"processingTime": "0 seconds"})
+    try:
+        for at in (0, 1):
+            os.link(os.path.join(folder, "in", f"feed-{at}.parquet"), os.path.join(source, f"feed-{at}.parquet"))
+            query.processAllAvailable()
+            batches = [n for n in os.listdir(f"{out}/landed") if n.startswith("batch_id=")]
+            assert len(batches) == at + 1
+    finally:
+        query.stop()
