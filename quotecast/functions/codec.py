@@ -32,6 +32,7 @@ MESSAGE_SCHEMA = T.StructType(
 
 # The same text fields read as numbers, to tell a JSON number from a JSON string.
 _AS_NUMBERS = "struct<Symbol:double,Date:double,Vol:double>"
+_AS_TRUTHS = "struct<Symbol:boolean,Date:boolean,Vol:boolean>"
 
 # Record layout of the quote topic.
 FEED_SCHEMA = T.StructType(
@@ -56,6 +57,15 @@ def utc_text(spark: SparkSession, ts: Column, fmt: str = "yyyy-MM-dd HH:mm:ss")
     return F.date_format(shown, fmt)
 
 
+# Double quotes only, as the JSON standard has it.
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def whole_text(text: Column) -> Column:
+    """True for valid UTF-8 that ends with a closing brace; the parser itself ignores what follows an object."""
+    return F.is_valid_utf8(text) & text.rlike(r"\}\s*$")
+
+
 _WITH_CORRUPT = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
 
 
@@ -81,29 +91,31 @@ def decoded(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     d = with_once(records, {
         "_text": text,
-        "_msg": F.from_json(text, _WITH_CORRUPT, {"columnNameOfCorruptRecord": "_corrupt"}),
+        "_msg": F.from_json(text, _WITH_CORRUPT, {"columnNameOfCorruptRecord": "_corrupt", **STRICT}),
     })
     clean = F.col("_msg").isNotNull() & F.col("_msg._corrupt").isNull()
-    as_map = F.from_json(F.col("_text"), T.MapType(T.StringType(), T.StringType()))
-    is_obj = F.when(clean, F.lit(True)).when(F.col("_text").isNull(), F.lit(False)).otherwise(as_map.isNotNull())
+    as_map = F.from_json(F.col("_text"), T.MapType(T.StringType(), T.StringType()), STRICT)
+    whole = F.coalesce(whole_text(F.col("_text")), F.lit(False))
+    is_obj = F.when(~whole, F.lit(False)).when(clean, F.lit(True)).otherwise(as_map.isNotNull())
     return with_once(d, {"_is_obj": is_obj})
 
 
 def object_keys(text: Column) -> Column:
     """The keys of a JSON object text (NaN tokens accepted), null when it is not an object."""
-    return F.map_keys(F.from_json(text, T.MapType(T.StringType(), T.StringType())))
+    return F.when(whole_text(text), F.map_keys(F.from_json(text, T.MapType(T.StringType(), T.StringType()), STRICT)))
 
 
 def text_field(name: str) -> Column:
-    """A string field, null when the JSON value was a number rather than text.
+    """A string field, null when the JSON value was a number or a truth value rather than text.
 
-    Only text that looks like a number is checked, by reading the field again
-    as a number, so the extra parse runs for few records.
+    Only text that looks like one is checked, by reading the field again as
+    such, so the extra parse runs for few records.
     """
     raw = F.col(f"_msg.{name}")
     looks_numeric = raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
     as_number = F.when(looks_numeric, F.from_json(F.col("_text"), _AS_NUMBERS)[name])
-    return F.when(F.col("_is_obj") & as_number.isNull(), raw)
+    as_truth = F.when(raw.isin("true", "false"), F.from_json(F.col("_text"), _AS_TRUTHS)[name])
+    return F.when(F.col("_is_obj") & as_number.isNull() & as_truth.isNull(), raw)
 
 
 def _number_field(name: str) -> Column:

@@ -55,6 +55,10 @@ class CorruptModelError(ValueError):
     """A saved model's weights do not match its feature manifest."""
 
 
+class NotConvergedError(RuntimeError):
+    """A fit ran out of steps before its weights settled."""
+
+
 class OneClassError(ValueError):
     """Training rows hold a single class, so there is no direction to learn."""
 
@@ -259,7 +263,6 @@ def fit_logistic(
         w = np.zeros(k + 1)
         prev_w, prev_obj = w, None
         x = [F.col(f"x{j}") for j in range(k)]
-        it = 0
         for it in range(1, max_iter + 1):
             m = F.lit(float(w[k]))
             for j in range(k):
@@ -272,8 +275,8 @@ def fit_logistic(
                     raise OneClassError(f"training rows hold one class ({n1} of {n} are 1)")
             w, prev_w, prev_obj, done = _newton(w, prev_w, prev_obj, sums, k, tol)
             if done:
-                break
-        return w[:k], float(w[k]), it
+                return w[:k], float(w[k]), it
+        raise NotConvergedError(f"no minimum within {max_iter} steps")
     finally:
         data.unpersist()
 
@@ -331,6 +334,8 @@ def _local_fit(keys: list[str], k: int, max_iter: int, tol: float, schema: T.Str
             w, prev_w, prev_obj, done = _newton(w, prev_w, prev_obj, sums, k, tol)
             if done:
                 break
+        else:
+            raise NotConvergedError(f"no minimum within {max_iter} steps for {pdf[keys].iloc[0].to_dict()}")
         row = {c: pdf[c].iloc[0] for c in keys}
         row.update({"weights": [float(v) for v in w[:k]], "intercept": float(w[k])})
         return pd.DataFrame([row], columns=schema.fieldNames())
@@ -458,6 +463,8 @@ def _fit_by_key_distributed(
             held = []
         if active == 0:
             break
+    else:
+        raise NotConvergedError(f"no minimum within {max_iter} steps for {active} keys")
     return state.select(
         *keys,
         F.slice(F.col("w"), 1, k).alias("weights"),

@@ -66,10 +66,15 @@ def parse_volume_plain(spark: SparkSession, folder: str) -> DataFrame:
     return texts.unionByName(nul).distinct().select("vol_text", v.alias("volume"), ok.alias("ok"))
 
 
-def feed_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Records that cannot be landed, counted per topic, partition and reason."""
+def feed_dead_letters(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write records that cannot be landed, with raw bytes and reason, and count them per topic, partition and reason.
+
+    The table goes to ``out``, replacing an earlier one there, or to a new folder of the shared storage.
+    """
     _, dead = CD.land(raw_records(spark, folder))
-    dead = CD.unique_records(dead.select("topic", "partition", "offset", "reason"))
+    path = out or C.run_dir(spark, "dead-letters")
+    CD.unique_records(dead).write.mode("overwrite").parquet(path)
+    dead = spark.read.parquet(path)
     return dead.groupBy("topic", "partition", "reason").agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset")
     )

@@ -10,6 +10,7 @@ import re
 import pandas as pd
 import pytest
 
+from quotecast.functions import codec as CD
 from quotecast.plans import feed as FD
 
 NUMBER = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
@@ -208,3 +209,13 @@ def test_symbol_keys_and_plain_volume_texts(spark, medium, feed):
         want = plain_volume(t)
         assert got[t] == (want, want is not None), t
     assert got[None] == (0.0, True)
+
+
+def test_only_whole_json_objects_land(spark):
+    """All values are made up."""
+    day = b'"Date": "2024-01-02 10:00:00", "Price": 1}'
+    values = [b'{"Symbol": "AAAAA", ' + day, b"{" + day + b" more", b'{"Symbol": "\xff\xfe", ' + day, (b"{" + day).replace(b'"', b"'"), b'{"Symbol": true, ' + day, b"[1]"]
+    rows = [(b"KEYED", v, "quotes.live", 0, i, None, 0) for i, v in enumerate(values)]
+    good, dead = CD.land(spark.createDataFrame(rows, CD.FEED_SCHEMA))
+    assert {r.offset: r.symbol for r in good.collect()} == {0: "AAAAA", 4: "KEYED"}
+    assert {r.offset: bytes(r.value) for r in dead.collect()} == {i: values[i] for i in (1, 2, 3, 5)}

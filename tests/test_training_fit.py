@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from quotecast.operators import model as MD
 from quotecast.plans import training as TR
 
 from .test_model import FEATURES, numpy_newton_fit, objective
@@ -39,3 +40,11 @@ def test_per_symbol_fits_are_at_their_minimum(spark, medium, trained):
         best = objective(X, y, rw, rb)
         got = objective(X, y, np.array(fitted[sym]["weights"]), fitted[sym]["intercept"])
         assert abs(got - best) <= 1e-6 * abs(best), sym
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    rows = spark.range(200).selectExpr("id % 7 as a", "id % 3 as b", "cast(id % 7 > 3 as int) as Target", "id % 2 as key")
+    with pytest.raises(MD.NotConvergedError):
+        MD.fit_logistic(rows, ["a", "b"], max_iter=1)
+    with pytest.raises(Exception, match="no minimum within 1 steps"):
+        MD.fit_logistic_by_key(rows, ["key"], ["a", "b"], max_iter=1).collect()
