@@ -251,16 +251,18 @@ def fit_logistic(
     label: str = "Target",
     max_iter: int = 60,
     tol: float = 1e-13,
+    start: np.ndarray | None = None,
 ) -> tuple[np.ndarray, float, int]:
     """Fit one penalised logistic model on all rows; returns (weights, intercept, iterations).
 
+    ``start`` has the weights and intercept to begin at, such as those of an earlier fit.
     Fails with :class:`OneClassError` when the rows hold a single class.
     """
     k = len(features)
     data = df.select(*[F.col(f).cast("double").alias(f"x{j}") for j, f in enumerate(features)],
                      F.col(label).cast("double").alias("y")).persist()
     try:
-        w = np.zeros(k + 1)
+        w = np.zeros(k + 1) if start is None else np.asarray(start, dtype=float)
         prev_w, prev_obj = w, None
         x = [F.col(f"x{j}") for j in range(k)]
         for it in range(1, max_iter + 1):

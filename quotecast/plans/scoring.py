@@ -165,7 +165,8 @@ def score_live_quotes(spark: SparkSession, folder: str, model_id=None) -> DataFr
                       f"{C.run_dir(spark, 'live-scores')}/predictions", model_id)
 
 
-def _outcomes(model: dict, live: DataFrame) -> DataFrame:
+def live_outcomes(model: dict, live: DataFrame) -> DataFrame:
+    """Live scores with ``outcome``: 1 if the next quote closed higher, 0 if not, null if unknown."""
     s = live_scores(model, live, next_price=True)
     outcome = F.when(
         F.col("_next_price").isNotNull() & F.col("Price").isNotNull(),
@@ -177,7 +178,7 @@ def _outcomes(model: dict, live: DataFrame) -> DataFrame:
 def live_prediction_accuracy(spark: SparkSession, folder: str, model_id=None) -> DataFrame:
     """Per symbol: live predictions against the direction the next live quote moved."""
     model = MD.require(_models(spark, folder), model_id)
-    s = _outcomes(model, _live(spark, folder)).where(
+    s = live_outcomes(model, _live(spark, folder)).where(
         F.col("prediction").isNotNull() & F.col("outcome").isNotNull()
     )
     return s.groupBy("Symbol").agg(
@@ -189,7 +190,7 @@ def live_prediction_accuracy(spark: SparkSession, folder: str, model_id=None) ->
 def daily_direction_breadth(spark: SparkSession, folder: str, model_id=None) -> DataFrame:
     """Per live day: share of symbols predicted up, share actually up next, and the hit rate."""
     model = MD.require(_models(spark, folder), model_id)
-    s = _outcomes(model, _live(spark, folder)).where(F.col("prediction").isNotNull())
+    s = live_outcomes(model, _live(spark, folder)).where(F.col("prediction").isNotNull())
     both = F.col("outcome").isNotNull()
     return s.groupBy("Date").agg(
         F.count(F.lit(1)).alias("scored"),
