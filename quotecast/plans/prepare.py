@@ -11,13 +11,13 @@ import datetime as _dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import parsers as P
 from ..operators import cleaning as CL
-from ..operators.series import POS, latest_per_key, number_rows, time_bucket
+from ..operators.series import LEN, POS, latest_per_key, number_rows, time_bucket
 from ..sources.tables import prepared_quotes, raw_exports, table
 
 log = logging.getLogger(__name__)
@@ -149,21 +149,17 @@ def split_counts(spark: SparkSession, folder: str, cut=C.CUT_DATE) -> DataFrame:
 def sort_quotes_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """The whole history in date order (missing dates last), with gap-free positions.
 
-    Positions come from the same two-pass numbering as the series windows,
-    with one bucket per day (undated rows, which sort last, split further by
-    symbol): rows are counted per bucket, a running total over that small
-    table gives each bucket's offset, and rows are ranked within a bucket.
+    Rows are numbered within their day symbol by symbol, after the total of the days
+    before, which comes from a table of one row per day; no task holds a whole day.
     Every step is deterministic, so a recomputed task gives the same numbers.
     """
-    q = prepared_quotes(table(spark, folder, "quote_history"))
-    order = [F.col("Date").asc_nulls_last(), F.col("Symbol").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in C.DOUBLE_COLUMNS
-    ]
-    bucket = F.struct(
-        time_bucket("Date", 86400).alias("day"),
-        F.when(F.col("Date").isNull(), F.col("Symbol")).alias("symbol"),
-    )
-    numbered = number_rows(q, [], order, bucket)
+    q = prepared_quotes(table(spark, folder, "quote_history")).withColumn("_day", time_bucket("Date", 86400))
+    order = [F.col("Date").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in C.DOUBLE_COLUMNS]
+    in_day = number_rows(q, ["_day"], order, F.struct("Symbol")).drop(LEN)
+    days = q.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+    numbered = in_day.join(days.select("_day", F.coalesce(earlier, F.lit(0)).alias("_before")), "_day")
+    numbered = numbered.withColumn(POS, F.col("_before") + F.col(POS))
     return numbered.select(F.col(POS).alias("position"), "Symbol", "Date", "Price")
 
 
@@ -200,7 +196,8 @@ def write_quotes(df: DataFrame, path: str, fmt: str = "parquet", by: str | None
     column (``<path>/<by>=<value>``), each in date order.  ``fmt='csv'``
     writes a header and ISO dates (``yyyy-MM-dd`` for daily data).
     """
-    order = [by, "Date"] if by else ["Date"]
+    # with the symbol as a second key, one day can be split over several tasks
+    order = [*([by] if by else []), "Date", "Symbol"]
     out = df.orderBy(*order).write.mode("overwrite")
     if by:
         out = out.partitionBy(by)

@@ -95,9 +95,7 @@ def walk_forward(quotes: DataFrame, start: dt.date = C.CUT_DATE.date()) -> DataF
 
     rows = window_columns(FT.quote_series(quotes), ["Symbol"], columns, lookback=C.LONG_WINDOW - 1, lookahead=1).drop(POS, LEN)
     rows = rows.na.drop("any", subset=[*FT.TRAINING_COLUMNS, "_next_date"])
-    path = C.run_dir(spark, "walk-forward")
-    rows.select(*C.FEATURES, "Target", _quarter("Date").alias("quarter"), _quarter("_next_date").alias("known")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = C.written(rows.select(*C.FEATURES, "Target", _quarter("Date").alias("quarter"), _quarter("_next_date").alias("known")), "walk-forward")
     tests = rows.where(F.col("quarter") >= F.lit(start))
     quarters = [r[0] for r in tests.select("quarter").distinct().orderBy("quarter").collect()]  # four a year
     if not quarters:

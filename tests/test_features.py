@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from quotecast.operators import features as FT
 from quotecast.operators import series as S
 
-# Closes of a 22-day series of an index, with volume 0.
-CLOSES = [6242.87, 6233.42, 6236.07, 6244.17, 6269.51, 6267.82, 6285.25, 6301.70, 6318.08, 6331.61, 6346.21,
-          6336.76, 6254.31, 6276.26, 6226.65, 6156.41, 6097.23, 6150.22, 6153.34, 6213.99, 6322.60, 6346.06]
+# Made-up closes of a 22-day series, with volume 0.
+CLOSES = [100.0, 102.0, 101.0, 105.0, 104.0, 110.0, 108.0, 111.0, 111.0, 107.0, 103.0,
+          109.0, 115.0, 112.0, 118.0, 116.0, 121.0, 119.0, 117.0, 123.0, 120.0, 126.0]
 
 
 def quotes(spark, rows):
@@ -41,14 +41,14 @@ def golden(spark):
 @pytest.mark.parametrize(
     "row,sma5,sma20,p5,p20,diff,ratio,label",
     [
-        (1, None, None, 6242.87, 6242.87, None, None, 0),
-        (2, None, None, 6238.145, 6238.145, None, None, 1),
-        (5, 6245.208, None, 6245.208, 6245.208, None, None, 0),
-        (6, 6250.198, None, 6250.198, 6248.976667, 24.95, 100.399656, 1),
-        (19, 6156.77, None, 6156.77, 6248.836316, -122.92, 98.041509, 1),
-        (20, 6154.238, 6247.094, 6154.238, 6247.094, -12.66, 99.796680, 1),
-        (21, 6187.476, 6251.0805, 6187.476, 6251.0805, 166.19, 102.699463, 1),
-        (22, 6237.242, 6256.7125, 6237.242, 6256.7125, 248.83, 104.081034, 0),
+        (1, None, None, 100.0, 100.0, None, None, 1),
+        (2, None, None, 101.0, 101.0, None, None, 0),
+        (5, 102.4, None, 102.4, 102.4, None, None, 1),
+        (6, 104.4, None, 104.4, 103.666667, 10.0, 110.0, 0),
+        (19, 118.2, None, 118.2, 109.947368, 5.0, 104.464286, 1),
+        (20, 119.2, 110.6, 119.2, 110.6, 5.0, 104.237288, 0),
+        (21, 120.0, 111.6, 120.0, 111.6, 4.0, 103.448276, 1),
+        (22, 121.0, 112.8, 121.0, 112.8, 5.0, 104.132231, 0),
     ],
 )
 def test_golden_series(golden, row, sma5, sma20, p5, p20, diff, ratio, label):

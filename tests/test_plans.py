@@ -50,9 +50,12 @@ def test_holdout_ranking_reuses_the_window_partitioning(spark, small):
     from quotecast.operators import features as FT
     from quotecast.operators import holdout as HO
 
-    rows = HO.chronological(FT.training_table(PF.history(spark, small), keep_position=True))
-    lines = plan_text(rows).splitlines()
+    table = FT.training_table(PF.history(spark, small), keep_position=True)
+    lines = plan_text(HO.rank_in_chunks(table)).splitlines()
     rank = next(i for i, line in enumerate(lines) if "row_number()" in line and "_chunk" in line)
     below = next(line for line in lines[rank + 1:] if re.search(r"\b(Window|Exchange)\b", line))
     # the next operator under the ranking is the feature window itself, not a new shuffle
     assert "Window" in below and "Exchange" not in below
+    # and the features are not computed again to count them
+    marked = plan_text(HO.chronological(table))
+    assert "SMA_20" in marked and "avg(" not in marked and "lead(" not in marked
