@@ -10,7 +10,10 @@ with a trigger they return the running query.
   copies;
 * state that must outlive a batch (each symbol's last 19 records, or the
   newest row per symbol) is a small table written as version ``v=<n>`` and
-  read back by the next batch from the newest complete earlier version.
+  read back by the next batch from the newest complete earlier version;
+* a record that arrives with an earlier time than its symbol's last one changes the
+  windows of up to 19 records after it.  Their outputs are computed again from a table of
+  all records and written with the batch at hand; readers take the newest row of each record.
 
 Windows over the carried state plus the new records go through the chunked
 series operators, so a hot symbol is never one task even in a large batch.
@@ -254,6 +257,8 @@ def arrival_order():
 
 
 CARRIED = ["topic", "partition", "offset", "arrived", "symbol", "ts", "price", "volume"]
+SERIES_SCHEMA = ("topic string, partition int, offset bigint, arrived timestamp, symbol string, ts timestamp, "
+                 "price double, volume double")
 
 
 def carry_series(good: DataFrame, prev: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -285,9 +290,23 @@ def next_tail(fresh: DataFrame, prev: DataFrame | None) -> DataFrame:
 
 
 def _features(combined: DataFrame, make) -> DataFrame:
-    """Window columns over carried tail plus new records, kept for the new records only."""
-    out = window_columns(combined, ["symbol"], make, lookback=TAIL, lookahead=0)
-    return out.where(F.col("_new"))
+    """Window columns of the new records and of those whose windows hold a new one."""
+    changed = lambda w: {"_changed": F.expr(f"max(_new) OVER {w.rows(C.LONG_WINDOW)}")}
+    out = window_columns(combined, ["symbol"], lambda w: make(w) | changed(w), lookback=TAIL, lookahead=0)
+    return out.where(F.col("_changed")).drop("_changed")
+
+
+def late_symbols(good: DataFrame, prev: DataFrame) -> DataFrame:
+    """Symbols with a record in this batch that belongs before the end of their carried tail."""
+    place = F.struct("arrived", "partition", "offset")
+    last = prev.groupBy("symbol").agg(F.max(place).alias("_last"))
+    first = good.groupBy("symbol").agg(F.min(place).alias("_first"))
+    return first.join(last, "symbol").where(F.col("_first") < F.col("_last")).select("symbol")
+
+
+def newest_rows(outputs: DataFrame) -> DataFrame:
+    """One row per record: the one of the last batch that computed it."""
+    return latest_per_key(outputs, CD.RECORD_ID, ["batch_id"])
 
 
 def carried_columns(w, momentum_kind: str = "ratio"):
@@ -295,29 +314,46 @@ def carried_columns(w, momentum_kind: str = "ratio"):
     return FT.feature_columns(w, "partial", momentum_kind, price="price", volume="volume")
 
 
-def series_batch(state: Versions, emit: Callable[[DataFrame, int], None],
+def series_batch(state: Versions, series: str, emit: Callable[[DataFrame, int], None],
                  momentum_kind: str = "ratio") -> Callable[[DataFrame, int], None]:
-    """A batch handler computing carried serving features and passing them to ``emit``."""
+    """A batch handler computing carried serving features and passing them to ``emit``.
+
+    ``series`` is a table of all records, which only symbols with late records are read from.
+    """
+    cols = CARRIED + [POS, "_new"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.persist()
+        spark, recs = batch.sparkSession, batch.persist()
+        held = [recs]
         try:
             if recs.isEmpty():
                 return
-            good, _ = CD.split_landed(recs)
-            prev = state.before(batch_id)
+            good = CD.split_landed(recs)[0].select(*CARRIED)
+            _write_batch(good, series, batch_id)
+            prev, redone = state.before(batch_id), None
+            if prev is not None:
+                late = late_symbols(good, prev).persist()
+                held.append(late)
+                if not late.isEmpty():
+                    earlier = spark.read.schema(f"{SERIES_SCHEMA}, batch_id bigint").parquet(series).where(F.col("batch_id") < batch_id)
+                    whole = earlier.select(*CARRIED, F.lit(False).alias("_new")).unionByName(good.withColumn("_new", F.lit(True)))
+                    redone = number_rows(whole.join(late, "symbol", "left_semi"), ["symbol"], arrival_order(),
+                                         time_bucket("arrived", INTRADAY_BUCKET_SECONDS)).select(*cols).persist()
+                    held.append(redone)
+                    good, prev = good.join(late, "symbol", "left_anti"), prev.join(late, "symbol", "left_anti")
             fresh, old = carry_series(good, prev)
-            fresh = fresh.drop(LEN).persist()
-            combined = fresh
+            fresh = fresh.select(*cols).persist()
+            held.append(fresh)
+            combined, tail = fresh, next_tail(fresh, prev)
             if old is not None:
-                cols = CARRIED + [POS, "_new"]
-                combined = old.select(*cols).unionByName(fresh.select(*cols))
-            feats = _features(combined, lambda w: carried_columns(w, momentum_kind))
-            emit(feats, batch_id)
-            state.write(next_tail(fresh, prev), batch_id)
-            fresh.unpersist()
+                combined = combined.unionByName(old.select(*cols))
+            if redone is not None:
+                combined, tail = combined.unionByName(redone), tail.unionByName(next_tail(redone, None))
+            emit(_features(combined, lambda w: carried_columns(w, momentum_kind)), batch_id)
+            state.write(tail, batch_id)
         finally:
-            recs.unpersist()
+            for df in held:
+                df.unpersist()
 
     return handle
 
@@ -332,10 +368,10 @@ def carried_features_stream(spark: SparkSession, stream: DataFrame, out: str, **
     def emit(feats: DataFrame, batch_id: int) -> None:
         _write_batch(feats.select(*FEATURE_OUT), f"{out}/features", batch_id)
 
-    query = run_stream(stream, series_batch(state, emit, "ratio"), f"{out}/_checkpoint", **run)
+    query = run_stream(stream, series_batch(state, f"{out}/_series", emit, "ratio"), f"{out}/_checkpoint", **run)
     if query.isActive:
         return query
-    return read_output(spark, f"{out}/features", FEATURES_SCHEMA + ", batch_id int").drop("batch_id")
+    return newest_rows(read_output(spark, f"{out}/features", FEATURES_SCHEMA + ", batch_id int")).select(*FEATURE_OUT)
 
 
 def stream_features_carried(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,13 +420,13 @@ def scoring_stream(spark: SparkSession, stream: DataFrame, model: dict, out: str
         _write_batch(preds.drop("ts"), f"{out}/predictions", batch_id)
         if keep_latest:
             rows = preds.select("symbol", "ts", "partition", "offset", "Price",
-                                "prediction", "probability_0", "probability_1")
+                                "prediction", "probability_0", "probability_1", F.lit(batch_id).alias("batch_id"))
             before = latest.before(batch_id)
             pool = rows if before is None else before.unionByName(rows)
-            latest.write(latest_per_key(pool, ["symbol"], ["ts", "partition", "offset"]), batch_id)
+            latest.write(latest_per_key(pool, ["symbol"], ["ts", "partition", "offset", "batch_id"]), batch_id)
         preds.unpersist()
 
-    query = run_stream(stream, series_batch(state, emit, model["momentum_kind"]), f"{out}/_checkpoint", **run)
+    query = run_stream(stream, series_batch(state, f"{out}/_series", emit, model["momentum_kind"]), f"{out}/_checkpoint", **run)
     if query.isActive:
         return query
 
@@ -408,7 +444,7 @@ def score_quote_stream(spark: SparkSession, folder: str, model_id=None) -> DataF
     model = _model_for(spark, folder, model_id)
     out = C.run_dir(spark, "score-stream")
     scoring_stream(spark, folder_stream(spark, folder), model, out)
-    return read_output(spark, f"{out}/predictions", PREDICTIONS_SCHEMA).select(*PREDICTION_OUT)
+    return newest_rows(read_output(spark, f"{out}/predictions", PREDICTIONS_SCHEMA + ", batch_id int")).select(*PREDICTION_OUT)
 
 
 def stream_latest_prediction_per_symbol(spark: SparkSession, folder: str, model_id=None) -> DataFrame:
@@ -416,7 +452,7 @@ def stream_latest_prediction_per_symbol(spark: SparkSession, folder: str, model_
     model = _model_for(spark, folder, model_id)
     out = C.run_dir(spark, "latest-prediction")
     scoring_stream(spark, folder_stream(spark, folder), model, out, keep_latest=True)
-    return _latest_or_empty(spark, Versions(spark, f"{out}/latest"), LATEST_PREDICTION_SCHEMA)
+    return _latest_or_empty(spark, Versions(spark, f"{out}/latest"), LATEST_PREDICTION_SCHEMA).drop("batch_id")
 
 
 # ---------------------------------------------------------------- upserts of landed quotes

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import os
+import random
 import tempfile
 
 import pandas as pd
@@ -64,19 +66,24 @@ def expected(rows):
         seen.add((r[2], r[3], r[4]))
         body = json.loads(r[1])
         out.append({"symbol": body["Symbol"], "partition": r[3], "offset": r[4], "arrived": r[5],
-                    "price": body["Price"]})
+                    "price": body["Price"], "volume": body.get("Volume", 1000.0 * r[4])})
     df = pd.DataFrame(out).sort_values(["symbol", "arrived", "partition", "offset"])
     g = df.groupby("symbol")["price"]
     df["SMA_5"] = g.transform(lambda s: s.rolling(5, min_periods=1).mean())
     df["SMA_20"] = g.transform(lambda s: s.rolling(20, min_periods=1).mean())
+    df["Volume_SMA_20"] = df.groupby("symbol")["volume"].transform(lambda s: s.rolling(20, min_periods=1).mean())
     prev = g.shift(5)
     df["Momentum_5"] = (df["price"] / prev.where(prev != 0)) * 100
     return df
 
 
-@pytest.mark.parametrize("pieces", [1, 4])
-def test_carried_features_ignore_batch_boundaries(spark, pieces):
+@pytest.mark.parametrize("pieces,order", [(1, "sent"), (4, "sent"), (4, "newest first"), (3, "shuffled")])
+def test_carried_features_ignore_batch_boundaries(spark, pieces, order):
     rows = make_feed()
+    if order == "newest first":
+        rows.reverse()
+    elif order == "shuffled":
+        random.Random(5).shuffle(rows)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_files(spark, rows, os.path.join(folder, "in"), pieces)
     stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet", max_files_per_trigger=1)
@@ -84,7 +91,7 @@ def test_carried_features_ignore_batch_boundaries(spark, pieces):
     want = expected(rows)
     merged = want.merge(got, on=["partition", "offset"], suffixes=("", "_got"))
     assert len(got) == len(want) == len(merged)
-    for c in ["SMA_5", "SMA_20", "Momentum_5"]:
+    for c in ["SMA_5", "SMA_20", "Momentum_5", "Volume_SMA_20"]:
         a, b = merged[c].astype(float), merged[f"{c}_got"].astype(float)
         assert ((a - b).abs().fillna(0) < 1e-9).all() and (a.isna() == b.isna()).all(), c
 
@@ -144,6 +151,21 @@ def test_stream_scores_ignore_batch_boundaries(spark):
     assert len(a) == 120 and a["prediction"].notna().sum() > 100
 
 
+def test_scores_of_late_records_match_plain_python(spark):
+    rows = make_feed()[::-1]
+    out = score(spark, rows, 3, keep_latest=True)
+    got = SJ.newest_rows(spark.read.parquet(os.path.join(out, "predictions"))).toPandas().set_index(["partition", "offset"])
+    want = expected(rows).set_index(["partition", "offset"])
+    assert sorted(got.index) == sorted(want.index)
+    for at, row in want.iterrows():
+        values = [row.SMA_5, row.SMA_20, 100.0 if pd.isna(row.Momentum_5) else row.Momentum_5, row.Volume_SMA_20]
+        margin = MODEL["intercept"] + sum(w * v for w, v in zip(MODEL["weights"], values))
+        assert math.isclose(got.probability_1[at], 1 / (1 + math.exp(-margin)), rel_tol=1e-9)
+    latest = SJ.Versions(spark, os.path.join(out, "latest")).latest().toPandas().set_index("symbol")
+    for partition, symbol in enumerate(["AAA", "BBB"]):
+        assert math.isclose(latest.probability_1[symbol], got.probability_1[partition, 59], rel_tol=1e-12)
+
+
 def test_latest_prediction_upsert_and_restart(spark):
     rows = make_feed()
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
