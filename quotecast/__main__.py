@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import feed, features, prepare, reports, scoring, training
+from .plans import feed, features, monitoring, prepare, reports, review, scoring, training
 from .streaming import jobs as streaming
 
-MODULES = [prepare, features, training, scoring, reports, feed, streaming]
+MODULES = [prepare, features, training, scoring, reports, feed, monitoring, review, streaming]
 
 
 def jobs() -> dict:
