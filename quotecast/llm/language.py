@@ -3,12 +3,14 @@
 The model is a sparse multinomial logistic regression on TF-IDF weights of hashed
 n-grams.  Document frequencies come from all labelled rows.  The weights are fitted
 with the follow-the-regularised-leader rule, whose L1 penalty keeps most of them at
-zero, on a random sample of about ``fit_rows`` rows at most.  A temperature, fitted
+zero, on a random sample of distinct texts.  The sample has about ``fit_rows`` rows
+in the mixture of the table, and of each language ``LEAST_ROWS`` at least or all it
+has, so every labelled language is learned however rare it is.  A temperature, fitted
 on a part of the sample that the weights have not seen, makes the scores
 probabilities.
 
 Texts that are null or have no letter are ``und`` with score 0; so are all texts if
-no row is labelled.  A language that the sample lacks is never predicted.
+no row is labelled.
 """
 
 from __future__ import annotations
@@ -28,13 +30,15 @@ from quotecast.llm.words import randoms
 
 UNDETERMINED = "und"
 FIT_ROWS = 4_000
+#: Rows that each language has in the sample at least, about, if it has so many distinct texts.
+LEAST_ROWS = 100
 #: Characters in an n-gram, and the number of features they are hashed to.
 ORDERS = (1, 2, 3)
 FEATURES = 1 << 15
 EPOCHS = 3
 #: Learning rate, its smoothing, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.01
-#: One row of the sample in so many is for the temperature.
+#: One row in so many of each language's sample is for the temperature.
 CALIBRATE_EVERY = 5
 
 
@@ -129,13 +133,22 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     return frequencies
 
 
+def sample_languages(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Distinct rows of ``text`` and ``lang`` with a random ``order``, the same at every run; every language has some."""
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text", 0.01)).collect())  # one row for each language
+    share = fit_rows / max(1, sum(counts.values()))
+    # hashes are spread evenly from -2**63 to 2**63
+    last = [(lang, (2 * min(1.0, max(share, LEAST_ROWS / max(1, count))) - 1) * 2.0**63) for lang, count in counts.items()]
+    limits = labelled.sparkSession.createDataFrame(last, "lang string, last double")
+    ordered = labelled.select("text", "lang", F.xxhash64("text", "lang").alias("order"))
+    return ordered.join(F.broadcast(limits), "lang").where("order <= last").select("text", "order", "lang").distinct()
+
+
 def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
     """A model of the column ``lang`` from the column ``text``; rows where either is null are passed over."""
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     frequencies = _document_frequencies(labelled)
     idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
-    share = min(1.0, fit_rows / max(1.0, frequencies[-1]))
-    sample = labelled.withColumn("order", F.xxhash64("text", "lang")).where(F.pmod("order", F.lit(1_000_000)) < share * 1_000_000)
 
     def features(part: pa.RecordBatch) -> list[pa.Array]:
         used, counts = zip(*gram_counts(part.column(0)), strict=True)
@@ -148,7 +161,9 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
         languages = sorted({row[1] for row in rows})
         xs = [(row[2], _tf_idf(row[2], row[3], idf)) for row in rows]
         labels = np.array([languages.index(row[1]) for row in rows])
-        late = np.arange(len(rows)) % CALIBRATE_EVERY == CALIBRATE_EVERY - 1
+        late = np.zeros(len(rows), bool)
+        for i in range(len(languages)):
+            late[np.flatnonzero(labels == i)[CALIBRATE_EVERY - 1 :: CALIBRATE_EVERY]] = True
         weights = _fit_weights([x for x, l in zip(xs, late, strict=True) if not l], labels[~late], len(languages))
         logits = np.array([x @ weights[used] for (used, x), l in zip(xs, late, strict=True) if l])
         weights = weights / _temperature(logits, labels[late])
@@ -159,7 +174,7 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
         )
 
     # the sample is bounded, so one task can fit it; the driver only gets the weights
-    hashed = add_columns(sample.select("text", "order", "lang"), features, "used array<int>, counts array<int>").drop("text")
+    hashed = add_columns(sample_languages(labelled, fit_rows), features, "used array<int>, counts array<int>").drop("text")
     fitted = hashed.repartition(1).mapInArrow(train, "lang string, features array<int>, weights array<double>").collect()
     weights = np.zeros((FEATURES, len(fitted)))
     for i, row in enumerate(fitted):
