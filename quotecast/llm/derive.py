@@ -73,10 +73,13 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
 
 def serialised(records: DataFrame, date: str) -> DataFrame:
-    """``records`` with ``record``: header and block in the archive format, dated ``date`` (as 2025-01-31T00:00:00Z)."""
+    """``records`` with ``record``: header and block in the archive format, dated ``date`` (as 2025-01-31T00:00:00Z).
+
+    The format's own payload digest is that of the record itself, so the response's has a field of another name.
+    """
     named = {
         "WARC-Type": "record_type", "WARC-Record-ID": "record_id", "WARC-Refers-To": "refers_to", "WARC-Target-URI": "target_uri",
-        "WARC-Block-Digest": "block_digest", "Content-Type": "content_type",
+        "WARC-Source-Payload-Digest": "payload_digest", "WARC-Block-Digest": "block_digest", "Content-Type": "content_type",
     }
     lines = [F.concat(F.lit(f"{name}: "), F.col(c), F.lit("\r\n")) for name, c in named.items()]
     length = F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string"), F.lit("\r\n\r\n"))

@@ -23,6 +23,7 @@ def test_records_refer_to_their_response(spark):
     assert fields.block == "title: A & B\r\nlanguage: fr\r\noutlink: /a\r\nsource-header: Server: x\r\nsource-header: Age: 1\r\n"
     head, _, body = text.record.encode().partition(b"\r\n\r\n")
     assert f"Content-Length: {len(body) - 4}".encode() in head and b"WARC-Refers-To: <urn:1>" in head
+    assert all(f"\r\nWARC-Source-Payload-Digest: {r.payload_digest}\r\n" in r.record.partition("\r\n\r\n")[0] + "\r\n" for r in found.values())
     assert found["<urn:2>", "conversion"].block == ""
 
 
