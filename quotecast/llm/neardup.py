@@ -185,10 +185,12 @@ def group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates, that of the smallest ``doc_id``."""
-    first = group(docs, shingle, percent).groupBy("label").agg(F.min(F.struct("doc_id", "row")).alias("first")).select(F.col("first.row").alias("_row"))
-    kept = docs.withColumn("_row", row_key()).join(first, "_row", "left_semi").dropDuplicates(["_row"])
-    return kept.select(*[column(c) for c in docs.columns])
+    """``docs`` with one row of each group of near-duplicates, that of the smallest ``doc_id``; all rows without words stay."""
+    worded = F.coalesce(F.col("text").rlike(r"[^\t-\r ]"), F.lit(False))
+    texts = docs.where(worded)
+    first = group(texts, shingle, percent).groupBy("label").agg(F.min(F.struct("doc_id", "row")).alias("first")).select(F.col("first.row").alias("_row"))
+    kept = texts.withColumn("_row", row_key()).join(first, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.select(*[column(c) for c in docs.columns]).union(docs.where(~worded))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

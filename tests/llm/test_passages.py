@@ -86,6 +86,12 @@ def test_one_row_of_each_group_stays(docs, texts):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(expected)
 
 
+def test_rows_without_words_all_stay(spark):
+    rows = [(None, None, "a"), (None, None, "b"), (None, " \t\x0b\r\n", "c"), (None, " \t\x0b\r\n", "d"), (1, "one two", "e"), (2, "one two", "f")]
+    kept = neardup.keep_one(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert sorted(r.source for r in kept.collect()) == ["a", "b", "c", "d", "e"]
+
+
 def test_only_words_that_start_no_repeat_stay(docs, texts, monkeypatch):
     seen, expected = {}, {}
     for i, text in enumerate(texts):
