@@ -1,6 +1,6 @@
 """Scores documents for quality with learned embeddings of words and parts of words.
 
-Every word and every three-byte part of a word has a bucket, and every bucket a
+Every word and every three-character part of a word has a bucket, and every bucket a
 learned vector.  A document is the mean of its vectors; a softmax layer turns that
 into the probability of label 1.  Vectors and layer are fitted together by
 stochastic gradient descent on a random sample of about ``fit_rows`` labelled rows.
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast.llm.arrow import add_columns
+from quotecast.llm.bpe import code_points
 from quotecast.llm.tables import documents, held_out
 from quotecast.llm.words import SPACES, Words, byte_values, randoms
 
@@ -29,6 +30,7 @@ SIZE = 8
 EPOCHS = 8
 RATE = 4.0
 GOOD = 0.7
+#: Characters in a part of a word.
 PART = 3
 
 
@@ -36,16 +38,18 @@ def buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words and parts of words, by text, and how many each text has."""
     values = byte_values(SPACES)
     words = Words(texts, values)
-    data, shift = words.data, np.uint64(65 - BUCKETS.bit_length())
-    n = max(0, len(data) - PART + 1)
+    points, begin = code_points(words.data)
+    points = np.where(values[words.data[begin]] != 0, points, 0).astype(np.uint64)  # separators are alike
+    shift = np.uint64(65 - BUCKETS.bit_length())
+    n = max(0, len(points) - PART + 1)
     factors = randoms(PART + 1, seed=7)
     # a part may begin or end with a separator, which marks the word's edge
-    inner = np.flatnonzero(values[data[1 : n + 1]] != 0)
+    inner = np.flatnonzero(points[1 : n + 1])
     with np.errstate(over="ignore"):
-        parts = sum((values[data[inner + i]] + np.uint64(1)) * factors[i] for i in range(PART)) * factors[PART]
-    row_bytes = words.rows
-    rows = np.concatenate([np.repeat(np.arange(len(texts)), words.counts), np.searchsorted(row_bytes, inner, side="right") - 1])
-    crosses = np.append(np.zeros(len(words), bool), np.searchsorted(row_bytes, inner + PART - 1, side="right") - 1 != rows[len(words) :])
+        parts = sum(points[inner + i] * factors[i] for i in range(PART)) * factors[PART]
+    row_points = np.searchsorted(begin, words.rows)
+    rows = np.concatenate([np.repeat(np.arange(len(texts)), words.counts), np.searchsorted(row_points, inner, side="right") - 1])
+    crosses = np.append(np.zeros(len(words), bool), np.searchsorted(row_points, inner + PART - 1, side="right") - 1 != rows[len(words) :])
     named = words.hashes.copy()
     named[1:][words.hashes[1:] == words.hashes[:-1]] = 0
     found = np.append(named >> shift, parts >> shift).astype(np.int32)[~crosses]
