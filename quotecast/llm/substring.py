@@ -8,7 +8,8 @@ short runs in it, so equal windows have equal marks.  The steps:
   with the same mark, and equal phrases are aggregated to their first place;
 * phrases are dealt out by mark.  Each task turns those that share windows into
   Aho-Corasick automata of bounded size, whose patterns are the recurring windows
-  with their first place, and runs the phrases through them to locate every occurrence;
+  with their first place, and runs the first copy of each phrase through them; later
+  copies of a whole phrase are found by a join on its hash;
 * words covered by a window that also starts earlier are removed.
 
 Windows with a very common mark are phrases of their own, each under its own key, so
