@@ -53,8 +53,8 @@ def chunks(batch: pa.RecordBatch, text: str, limit: int = CHUNK_BYTES) -> Iterat
         begin = end
 
 
-def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], fields: str | StructType, text: str = "text", limit: int = CHUNK_BYTES) -> DataFrame:
-    """``df`` with the columns that ``compute`` makes for each slice of rows.
+def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array]], fields: str | StructType, text: str = "text", limit: int = CHUNK_BYTES, done: Callable[[], None] | None = None) -> DataFrame:
+    """``df`` with the columns that ``compute`` makes for each slice of rows; each task ends with a call of ``done``.
 
     Input columns that share a name with a new one are replaced by it.
     """
@@ -65,9 +65,13 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list[pa.Array
     names = [name.replace(".", "\N{MIDDLE DOT}") for name in schema.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, text, limit):
-                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names=names)
+        try:
+            for batch in batches:
+                for part in chunks(batch, text, limit):
+                    yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names=names)
+        finally:
+            if done:
+                done()
 
     plain = StructType([StructField(name, f.dataType) for name, f in zip(names, schema.fields, strict=True)])
     return source.toDF(*names[: len(source.columns)]).mapInArrow(run, plain).toDF(*schema.names)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from quotecast.llm.arrow import add_columns, lists, utf8
-from quotecast.llm.bpe import read_ranks, tokenise
+from quotecast.llm.bpe import SLICE, forget, read_ranks, tokenise
 from quotecast.llm.tables import documents
 
 RULES = ("first", "most")
@@ -57,7 +57,8 @@ def count_by_section(docs: DataFrame, rule: str = "most", tokenizer_dir: str | N
         sections = pa.StructArray.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["begin", "tokens", "crossing"])
         return [pa.array(counts.astype(np.int64)), lists(sections, np.bincount(row_of, minlength=len(texts)), sections.type)]
 
-    return add_columns(docs, compute, "n_tokens bigint, sections array<struct<begin: bigint, tokens: bigint, crossing: bigint>>")
+    fields = "n_tokens bigint, sections array<struct<begin: bigint, tokens: bigint, crossing: bigint>>"
+    return add_columns(docs, compute, fields, limit=SLICE, done=lambda: forget(ranks.value))
 
 
 def tokens_by_line(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ over whole arrays of characters finds the state before each of them, and with
 it where pieces begin.  Each distinct piece is merged once and then remembered.
 
 A null text encodes as an empty one, to no tokens.  Text that spells a special
-token is ordinary text.
+token is ordinary text.  Texts are encoded whole: a task needs about 60 bytes of memory for each
+byte of its longest text, and a single word of megabytes, which is one piece, about 200.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ from quotecast.llm.arrow import add_columns, lists, utf8
 from quotecast.llm.tables import documents
 
 RANKS = "byte_bpe_50k.tiktoken"
-#: Pieces that a task remembers; it starts afresh beyond that.
-CACHE = 400_000
+#: Pieces that a task remembers, about 20 MB; it starts afresh beyond that.
+CACHE = 100_000
+#: Text encoded, or tokens decoded, at a time.
+SLICE = 1 << 18
+#: Bytes of a piece from which it is merged on its own, and not remembered.
+LONG = 64
 #: What the pattern takes as white space.
 SPACE_POINTS = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -141,20 +146,79 @@ def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return points, begin
 
 
-class Pieces(dict):
-    """Token ids by piece; a piece is merged when first asked for."""
+class Vocabulary:
+    """Ranks of tokens, which are their ids, and the pieces that a task has merged lately."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
-
-    def __missing__(self, piece: bytes) -> tuple[int, ...]:
-        if len(self) >= CACHE:
-            self.clear()
-        self[piece] = ids = (self.ranks[piece],) if piece in self.ranks else self._merge(piece)
+        self.ranks, self.pieces = ranks, {}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+        self.lengths = np.array([len(t) for t in self.tokens])
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        pairs = {}  # two tokens as one number, with the rank of what they make
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                if (a := ranks.get(token[:i])) is not None and (b := ranks.get(token[i:])) is not None:
+                    pairs[a * len(self.tokens) + b] = rank
+        self.pairs = np.array(sorted(pairs) or [-1])
+        self.made = np.array([pairs.get(p, 0) for p in self.pairs.tolist()])
+
+    def encode(self, pieces: list[bytes]) -> np.ndarray:
+        """The token ids of some pieces, one after another.  Each distinct piece is merged once."""
+        new = {p for p in pieces if p not in self.pieces}
+        if len(self.pieces) + len(new) > CACHE:
+            self.pieces.clear()
+            new = set(pieces)
+        long = [p for p in new if len(p) >= LONG]
+        short = list(new.difference(long))
+        self.pieces.update(zip(short, self._merge(short), strict=True))
+        self.pieces.update((p, np.array(self._merge_long(p), np.int32).tobytes()) for p in long)
+        ids = np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32)
+        for piece in long:
+            del self.pieces[piece]
         return ids
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
-        """Joins the pair of lowest rank, the first of equals, as long as any pair has a rank."""
+    def _ranks(self, tokens: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the token at each place joined with the next one, or the number of tokens if they do not join."""
+        after = np.minimum(at + 1, len(tokens) - 1)
+        pair = tokens[at] * len(self.tokens) + tokens[after]
+        found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((self.pairs[found] == pair) & (owner[at] == owner[after]) & (after > at), self.made[found], len(self.tokens))
+
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, as bytes of 32-bit numbers.
+
+        As long as any pair of a piece has a rank, the pair of lowest rank is joined, the first
+        of equals; each step does so in all pieces side by side.
+        """
+        tokens = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
+        owner = np.repeat(np.arange(len(pieces)), np.array([len(p) for p in pieces], np.int64))
+        ranks, merged = self._ranks(tokens, owner, np.arange(len(tokens))), []
+        while len(tokens):
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+            lowest = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(tokens))))
+            going = lowest < len(self.tokens)
+            merged.append((owner[~going], tokens[~going]))
+            owner, tokens, ranks = owner[going], tokens[going], ranks[going]
+            at = np.flatnonzero(ranks == lowest[going])
+            at = at[np.append(True, owner[at[1:]] != owner[at[:-1]])[: len(at)]]
+            tokens[at] = ranks[at]
+            stays = np.ones(len(tokens), bool)
+            stays[at + 1] = False
+            owner, tokens, ranks = owner[stays], tokens[stays], ranks[stays]
+            at -= np.arange(len(at))  # each place moves up by the tokens removed before it
+            for changed in (at, at[at > 0] - 1):
+                ranks[changed] = self._ranks(tokens, owner, changed)
+        if not merged:
+            return []
+        owner, tokens = (np.concatenate(column) for column in zip(*merged, strict=True))
+        data = tokens[np.argsort(owner, kind="stable")].astype(np.int32).tobytes()
+        ends = 4 * np.cumsum(np.bincount(owner, minlength=len(pieces)))
+        return [data[a:b] for a, b in itertools.pairwise([0, *ends.tolist()])]
+
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """The same for one piece, in a time that hardly grows faster than its length."""
         ranks, n = self.ranks, len(piece)
         end, before = list(range(1, n + 1)), list(range(-1, n))  # of the part that begins at each byte
         waiting = [(rank, i, i + 1, i + 2) for i in range(n - 1) if (rank := ranks.get(piece[i : i + 2])) is not None]
@@ -174,32 +238,33 @@ class Pieces(dict):
         while i < n:
             ids.append(ranks[piece[i : end[i]]])
             i = end[i]
-        return tuple(ids)
+        return ids
 
 
 @functools.lru_cache(maxsize=2)
-def vocabulary(ranks_file: bytes) -> tuple[Pieces, list[bytes], np.ndarray]:
-    """From the content of a rank file: pieces, the bytes of each token, and their lengths."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    return Pieces(ranks), tokens, np.array([len(t) for t in tokens])
+def vocabulary(ranks_file: bytes) -> Vocabulary:
+    """The vocabulary in the content of a rank file."""
+    return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())})
+
+
+def forget(ranks_file: bytes) -> None:
+    """Frees what a task remembers, as its process may go on to other work."""
+    vocabulary(ranks_file).pieces.clear()
 
 
 def tokenise(texts: pa.Array, ranks_file: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Token ids of some texts, the byte of its text at which each begins, and the number in each text."""
-    pieces, _, lengths = vocabulary(ranks_file)
+    known = vocabulary(ranks_file)
     data, rows = utf8(texts)
     if not len(data):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
     points, begin = code_points(data)
     ends = np.searchsorted(begin, rows[1:])
     starts = piece_starts(np.insert(points, ends, 0x110000))
     cuts, whole = [*np.insert(begin, ends, rows[1:])[starts].tolist(), len(data)], data.tobytes()
-    found = map(pieces.__getitem__, [whole[a:b] for a, b in itertools.pairwise(cuts) if a < b])
-    ids = np.fromiter(itertools.chain.from_iterable(found), np.int64)
-    first = np.cumsum(lengths[ids]) - lengths[ids]  # tokens cover the texts without a gap
+    ids = known.encode([whole[a:b] for a, b in itertools.pairwise(cuts) if a < b])
+    lengths = known.lengths[ids]
+    first = np.cumsum(lengths) - lengths  # tokens cover the texts without a gap
     counts = np.diff(np.searchsorted(first, rows))
     return ids, first - np.repeat(rows[:-1], counts), counts
 
@@ -218,7 +283,7 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         ids, starts, counts = tokenise(part.column(part.schema.get_field_index("text")), ranks.value)
         return [lists(ids, counts, pa.int32()), lists(starts, counts, pa.int32())]
 
-    return add_columns(docs, compute, "token_ids array<int>, token_starts array<int>")
+    return add_columns(docs, compute, "token_ids array<int>, token_starts array<int>", limit=SLICE, done=lambda: forget(ranks.value))
 
 
 def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -226,11 +291,11 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_dir))
 
     def compute(part: pa.RecordBatch) -> list[pa.Array]:
-        _, tokens, _ = vocabulary(ranks.value)
+        tokens = vocabulary(ranks.value).tokens
         rows = part.column(part.schema.get_field_index("token_ids")).to_pylist()
         return [pa.array([b"".join(map(tokens.__getitem__, ids or ())) for ids in rows], pa.binary())]
 
-    return add_columns(encoded, compute, "decoded binary", text="token_ids")
+    return add_columns(encoded, compute, "decoded binary", text="token_ids", limit=SLICE)
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

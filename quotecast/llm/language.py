@@ -10,11 +10,12 @@ on a part of the sample that the weights have not seen, makes the scores
 probabilities.
 
 Texts that are null or have no letter are ``und`` with score 0; so are all texts if
-no row is labelled.
+no row is labelled.  Repeated rows have equal results.  Long texts are read whole, a strip at a time.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ LEAST_ROWS = 100
 #: Characters in an n-gram, and the number of features they are hashed to.
 ORDERS = (1, 2, 3)
 FEATURES = 1 << 15
+#: Text whose features are computed at a time, which takes about 60 times as much memory.
+SLICE_BYTES = 1 << 18
 EPOCHS = 3
 #: Learning rate, its smoothing, and the L1 and L2 penalties.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.01
@@ -42,13 +45,9 @@ ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.01
 CALIBRATE_EVERY = 5
 
 
-def gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's features and how often it has them; A-Z count as a-z."""
-    data, rows = utf8(texts)
-    points, begin = code_points(data)
-    splits = np.searchsorted(begin, rows)
+def _features(points: np.ndarray, row_of: np.ndarray) -> np.ndarray:
+    """The features that begin at each code point, one for each order, or ``FEATURES`` where the row ends before."""
     points = np.where((points >= ord("A")) & (points <= ord("Z")), points + 32, points).astype(np.uint64)
-    row_of = np.repeat(np.arange(len(texts)), np.diff(splits))
     features = np.full((len(points), len(ORDERS)), FEATURES, np.int32)
     factors = randoms(max(ORDERS) + 1, seed=5)
     with np.errstate(over="ignore"):
@@ -57,8 +56,33 @@ def gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             hashes = sum(points[i : i + n] * factors[i] for i in range(order)) * factors[-1]
             whole = row_of[:n] == row_of[len(points) - n :]
             features[:n, column][whole] = (hashes[whole] >> np.uint64(65 - FEATURES.bit_length())).astype(np.int32)
-    for first, last in zip(splits[:-1], splits[1:], strict=True):
-        counts = np.bincount(features[first:last].reshape(-1), minlength=FEATURES + 1)[:FEATURES]
+    return features
+
+
+def _count(features: np.ndarray) -> np.ndarray:
+    return np.bincount(features.reshape(-1), minlength=FEATURES + 1)[:FEATURES]
+
+
+def gram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's features and how often it has them; A-Z count as a-z.  A long text that comes alone is read in strips."""
+    data, rows = utf8(texts)
+    if len(texts) == 1 and len(data) > SLICE_BYTES:
+        counts, overlap = np.zeros(FEATURES, np.int64), 4 * max(ORDERS)
+        cuts = [*range(0, len(data), SLICE_BYTES), len(data)]
+        for first, last in itertools.pairwise(cuts):
+            while first and data[first] & 0xC0 == 0x80:
+                first += 1  # the strip before has the whole character
+            points, begin = code_points(data[first : last + overlap])
+            own = int(np.searchsorted(begin, last - first))
+            counts += _count(_features(points, np.zeros(len(points), np.int8))[:own])
+        used = np.flatnonzero(counts)
+        yield used, counts[used]
+        return
+    points, begin = code_points(data)
+    splits = np.searchsorted(begin, rows)
+    features = _features(points, np.repeat(np.arange(len(texts)), np.diff(splits)))
+    for first, last in itertools.pairwise(splits.tolist()):
+        counts = _count(features[first:last])
         used = np.flatnonzero(counts)
         yield used, counts[used]
 
@@ -119,7 +143,7 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
-            for part in chunks(batch, "text"):
+            for part in chunks(batch, "text", SLICE_BYTES):
                 for used, _ in gram_counts(part.column(0)):
                     total[used] += 1
                 total[-1] += part.num_rows
@@ -174,7 +198,7 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
         )
 
     # the sample is bounded, so one task can fit it; the driver only gets the weights
-    hashed = add_columns(sample_languages(labelled, fit_rows), features, "used array<int>, counts array<int>").drop("text")
+    hashed = add_columns(sample_languages(labelled, fit_rows), features, "used array<int>, counts array<int>", limit=SLICE_BYTES).drop("text")
     fitted = hashed.repartition(1).mapInArrow(train, "lang string, features array<int>, weights array<double>").collect()
     weights = np.zeros((FEATURES, len(fitted)))
     for i, row in enumerate(fitted):
@@ -194,7 +218,7 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
             scores.append(float(p.max()))
         return [pa.array(best, pa.string()), pa.array(scores, pa.float64())]
 
-    found = add_columns(docs, compute, "lang_pred string, score double")
+    found = add_columns(docs, compute, "lang_pred string, score double", limit=SLICE_BYTES)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return found.withColumns({
         "lang_pred": F.when(lettered, F.col("lang_pred")).otherwise(UNDETERMINED),
