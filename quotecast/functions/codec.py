@@ -30,9 +30,8 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-# The same text fields read as numbers, to tell a JSON number from a JSON string.
-_AS_NUMBERS = "struct<Symbol:double,Date:double,Vol:double>"
-_AS_TRUTHS = "struct<Symbol:boolean,Date:boolean,Vol:boolean>"
+# What a JSON value other than text looks like once it has been read as text.
+_NOT_TEXT = r"(?s)^([\[{].*|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|\"?[+-]?(NaN|INF|Infinity)\"?)$"
 
 # Record layout of the quote topic.
 FEED_SCHEMA = T.StructType(
@@ -62,8 +61,16 @@ STRICT = {"allowSingleQuotes": "false"}
 
 
 def whole_text(text: Column) -> Column:
-    """True for valid UTF-8 that ends with a closing brace; the parser itself ignores what follows an object."""
-    return F.is_valid_utf8(text) & text.rlike(r"\}\s*$")
+    """True for valid UTF-8 that ends with a closing brace and has nothing behind its first JSON value.
+
+    The parser ignores what follows an object.  Where anything follows a closing brace, the text
+    is read again inside brackets and inside braces: both work only if it is a single value.
+    """
+    maps = "map<string,string>"
+    in_list = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{maps}>", STRICT))
+    in_object = F.size(F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), maps, STRICT))
+    alone = F.coalesce((in_list == 1) & (in_object == 1), F.lit(False))
+    return F.is_valid_utf8(text) & text.rlike(r"\}\s*$") & (~text.rlike(r"\}\s*\S") | alone)
 
 
 _WITH_CORRUPT = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
@@ -106,16 +113,15 @@ def object_keys(text: Column) -> Column:
 
 
 def text_field(name: str) -> Column:
-    """A string field, null when the JSON value was a number or a truth value rather than text.
+    """A string field, null when the JSON value was anything but text.
 
-    Only text that looks like one is checked, by reading the field again as
-    such, so the extra parse runs for few records.
+    Only values that look like something else are checked, by reading the
+    field again with its own type, so the extra parse runs for few records.
     """
     raw = F.col(f"_msg.{name}")
-    looks_numeric = raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
-    as_number = F.when(looks_numeric, F.from_json(F.col("_text"), _AS_NUMBERS)[name])
-    as_truth = F.when(raw.isin("true", "false"), F.from_json(F.col("_text"), _AS_TRUTHS)[name])
-    return F.when(F.col("_is_obj") & as_number.isNull() & as_truth.isNull(), raw)
+    kind = F.schema_of_variant(F.from_json(F.col("_text"), f"{name} variant", STRICT)[name])
+    is_text = F.when(raw.rlike(_NOT_TEXT), kind == "STRING").otherwise(F.lit(True))
+    return F.when(F.col("_is_obj") & is_text, raw)
 
 
 def _number_field(name: str) -> Column:
@@ -225,8 +231,8 @@ def unique_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-def encode_quotes(spark: SparkSession, quotes: DataFrame) -> DataFrame:
-    """Prepared quotes as keyed JSON messages (``key``, ``value`` bytes, plus ``Symbol``, ``Date``).
+def encode_quotes(spark: SparkSession, quotes: DataFrame, *keep: str) -> DataFrame:
+    """Prepared quotes as keyed JSON messages (``key``, ``value`` bytes, plus ``Symbol``, ``Date`` and the columns ``keep``).
 
     Every column is written, nulls as JSON null; dates as ``yyyy-MM-dd``.
     """
@@ -238,6 +244,7 @@ def encode_quotes(spark: SparkSession, quotes: DataFrame) -> DataFrame:
     return quotes.select(
         "Symbol",
         "Date",
+        *keep,
         F.encode(F.col("Symbol"), "UTF-8").alias("key"),
         F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
     )

@@ -48,6 +48,11 @@ def day_to_timestamp(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
 
 
+def utc_day(ts) -> Column:
+    """The UTC date of a timestamp, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
 def parse_mdy_date(text) -> tuple[Column, Column]:
     """Vendor ``month/day/year`` text (padding optional) to a UTC-midnight timestamp."""
     t = _col(text)

@@ -18,7 +18,7 @@ from .. import config as C
 from ..functions import parsers as P
 from ..operators import cleaning as CL
 from ..operators.series import LEN, POS, latest_per_key, number_rows, time_bucket
-from ..sources.tables import prepared_quotes, raw_exports, table
+from ..sources.tables import prepared_quotes, raw_exports, table, vendor_exports
 
 log = logging.getLogger(__name__)
 
@@ -99,6 +99,11 @@ def clean_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return CL.clean(_raw(spark, folder))
 
 
+def import_exports(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Vendor files as downloaded, one for each instrument, as typed quotes; see :func:`vendor_exports` for ``options``."""
+    return CL.clean(vendor_exports(spark, path, **options))
+
+
 def quarantine_raw_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines that fail to parse, with the first failing column."""
     return CL.quarantine(_raw(spark, folder))
@@ -146,21 +151,25 @@ def split_counts(spark: SparkSession, folder: str, cut=C.CUT_DATE) -> DataFrame:
 
 # ---------------------------------------------------------------- ordering
 
-def sort_quotes_by_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole history in date order (missing dates last), with gap-free positions.
+def sort_by_time(quotes: DataFrame) -> DataFrame:
+    """``quotes`` with ``position``, their gap-free place in date order; missing dates come last, ties go by symbol and values.
 
-    Rows are numbered within their day symbol by symbol, after the total of the days
-    before, which comes from a table of one row per day; no task holds a whole day.
-    Every step is deterministic, so a recomputed task gives the same numbers.
+    Rows are numbered within their hour, time by time and symbol by symbol, after the
+    total of the hours before, which comes from a table of one row per hour; no task holds
+    a whole hour.  Every step is deterministic, so a recomputed task gives the same numbers.
     """
-    q = prepared_quotes(table(spark, folder, "quote_history")).withColumn("_day", time_bucket("Date", 86400))
-    order = [F.col("Date").asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in C.DOUBLE_COLUMNS]
-    in_day = number_rows(q, ["_day"], order, F.struct("Symbol")).drop(LEN)
-    days = q.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = F.sum("_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
-    numbered = in_day.join(days.select("_day", F.coalesce(earlier, F.lit(0)).alias("_before")), "_day")
-    numbered = numbered.withColumn(POS, F.col("_before") + F.col(POS))
-    return numbered.select(F.col(POS).alias("position"), "Symbol", "Date", "Price")
+    q = quotes.withColumn("_hour", time_bucket("Date", 3600))
+    order = [F.col(c).asc_nulls_first() for c in C.DOUBLE_COLUMNS]
+    in_hour = number_rows(q, ["_hour"], order, F.struct("Date", "Symbol")).drop(LEN)
+    hours = q.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
+    numbered = in_hour.join(hours.select("_hour", F.coalesce(earlier, F.lit(0)).alias("_before")), "_hour")
+    return numbered.withColumn("position", F.col("_before") + F.col(POS)).drop("_hour", "_before", POS)
+
+
+def sort_quotes_by_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole history in date order (missing dates last), with gap-free positions."""
+    return sort_by_time(prepared_quotes(table(spark, folder, "quote_history"))).select("position", "Symbol", "Date", "Price")
 
 
 def latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:

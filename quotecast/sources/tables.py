@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import re
+import urllib.parse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +61,49 @@ def read_raw_exports(spark: SparkSession, path: str, fmt: str = "csv") -> DataFr
     return raw_exports(reader.format(fmt).load(path))
 
 
+#: The vendor's own names for the columns of an export.
+VENDOR_HEADERS = {"Date": "Date", "Price": "Price", "Open": "Open", "High": "High", "Low": "Low", "Vol": "Vol.", "Change": "Change %"}
+
+
+def _file_headers(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Each file below ``path`` with its first line; only that leaves the task that reads it."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"),
+    )
+    first = lines.where(F.trim("value") != "").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [tuple(row) for row in first.orderBy("file").collect()]
+
+
+def vendor_exports(spark: SparkSession, path: str, headers: dict[str, str] | None = None, symbol: str | None = None,
+                   symbol_pattern: str = r"([^/]+?)(?:\.csv)?(?:\.gz)?$") -> DataFrame:
+    """Vendor CSV exports as downloaded, every value as written: one file for each instrument, without a symbol column.
+
+    ``path`` is a file, or a folder with files at any depth.  Each file's own header says where its
+    columns are; ``headers`` maps our column names to the vendor's.  The symbol is ``symbol``, or what
+    the first group of ``symbol_pattern`` finds in the file's path.  A file that lacks a required
+    header fails the read.  Files without any line are passed over.
+    """
+    headers = headers or VENDOR_HEADERS
+    layouts: dict[tuple[str, ...], list[str]] = {}  # files with equal headers are read together
+    for file, line in _file_headers(spark, path):
+        names = tuple(name.strip() for name in next(csv.reader([line.lstrip("\ufeff")])))
+        missing = [name for name in headers.values() if name not in names]
+        if missing:
+            raise MissingColumnsError(f"{file} lacks required column(s): {', '.join(missing)}")
+        # the path comes URL-encoded, and a reader would take some characters for wildcards
+        layouts.setdefault(names, []).append(re.sub(r"([\[\]{}*?\\])", r"\\\1", urllib.parse.unquote(file)))
+    found = F.regexp_extract(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), symbol_pattern, 1)
+    name = F.lit(symbol) if symbol is not None else found
+    out = spark.createDataFrame([], ", ".join(f"{c} string" for c in ["Symbol", *C.RAW_REQUIRED]))
+    for names, files in layouts.items():
+        schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        reader = spark.read.schema(schema).options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        columns = [F.col(f"_{names.index(headers[c])}").alias(c) for c in C.RAW_REQUIRED]
+        out = out.union(reader.csv(files).select(name.alias("Symbol"), *columns))
+    return out
+
+
 def prepared_quotes(df: DataFrame) -> DataFrame:
     """Prepared quotes checked against the declared schema, NaN turned into null.
 

@@ -13,7 +13,8 @@ with a trigger they return the running query.
   read back by the next batch from the newest complete earlier version;
 * a record that arrives with an earlier time than its symbol's last one changes the
   windows of up to 19 records after it.  Their outputs are computed again from a table of
-  all records and written with the batch at hand; readers take the newest row of each record.
+  records by day, of which only the days since shortly before the late record are read, and
+  written with the batch at hand; readers take the newest row of each record.
 
 Windows over the carried state plus the new records go through the chunked
 series operators, so a hot symbol is never one task even in a large batch.
@@ -21,6 +22,7 @@ series operators, so a hot symbol is never one task even in a large batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +30,15 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import codec as CD
+from ..functions.parsers import utc_day
 from ..operators import features as FT
 from ..operators import model as MD
 from ..operators.series import INTRADAY_BUCKET_SECONDS, POS, LEN, latest_per_key, number_rows, time_bucket, window_columns
 from ..sources.tables import prepared_quotes, table
 
 TAIL = C.LONG_WINDOW - 1
+# Days before a late record that are searched for the rows its windows need, before all are read.
+MAX_DAYS_BACK = 64
 
 
 # ---------------------------------------------------------------- sources and sinks
@@ -79,28 +84,30 @@ def folder_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # Offsets of one topic partition that share a folder of the table of known records.
 OFFSET_RANGE = 1_000_000
-KNOWN_SCHEMA = "topic string, offset bigint, batch_id bigint, partition int, range bigint"
 
 
 def new_records(batch: DataFrame, batch_id: int, known: str) -> DataFrame:
     """The records of a micro-batch that no other one has handled, each once.
 
-    ``known`` is a table of the handled records' ids.  Only the offset ranges that
-    this batch touches are read.  A batch that runs again replaces its own ids and
-    is not compared with them, so a restart neither loses nor repeats a record.
+    ``known`` is a table of the handled records' ids, in folders by topic partition and offset
+    range.  Only the folders that this batch touches are listed and read.  A batch that runs
+    again replaces its own ids and is not compared with them, so a restart neither loses nor repeats a record.
     """
     spark = batch.sparkSession
     unique = CD.unique_records(batch).withColumn("range", F.floor(F.col("offset") / OFFSET_RANGE))
-    touched = unique.groupBy("partition").agg(F.min("range").alias("low"), F.max("range").alias("high")).collect()
-    if touched and _exists(spark, known):  # one row for each topic partition
-        near = F.lit(False)
-        for row in touched:
-            near |= (F.col("partition") == row["partition"]) & F.col("range").between(row["low"], row["high"])
-        others = spark.read.schema(KNOWN_SCHEMA).parquet(known).where((F.col("batch_id") != batch_id) & near)
-        unique = unique.join(others.select(*CD.RECORD_ID), CD.RECORD_ID, "left_anti")
+    touched = unique.select("partition", "range").distinct().collect()  # a row for each topic partition, or a few
+    paths = [p for row in touched if _exists(spark, p := f"{known}/partition={row['partition']}/range={row['range']}")]
+    if paths:
+        others = spark.read.schema("topic string, offset bigint, batch_id bigint, partition int").option("basePath", known).parquet(*paths)
+        unique = unique.join(others.where(F.col("batch_id") != batch_id).select(*CD.RECORD_ID), CD.RECORD_ID, "left_anti")
     return unique
 
 
+def _write_parts(df: DataFrame, path: str, *by: str) -> None:
+    """Write ``df`` into folders by ``by``, the last of which is the batch; folders of other batches stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                trigger: dict | None = None, copies: bool = True):
     """Start ``handler`` on every micro-batch of decoded, unique records.
@@ -118,8 +125,8 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         fresh = new_records(batch, batch_id, known).persist()
         try:
             handler(fresh.drop("range"), batch_id)
-            ids = fresh.select("topic", "offset", "partition", "range")
-            ids.write.mode("overwrite").partitionBy("partition", "range").parquet(f"{known}/batch_id={batch_id}")
+            ids = fresh.select("topic", "offset", "partition", "range", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            _write_parts(ids, known, "partition", "range", "batch_id")
         finally:
             fresh.unpersist()
 
@@ -258,7 +265,36 @@ def arrival_order():
 
 CARRIED = ["topic", "partition", "offset", "arrived", "symbol", "ts", "price", "volume"]
 SERIES_SCHEMA = ("topic string, partition int, offset bigint, arrived timestamp, symbol string, ts timestamp, "
-                 "price double, volume double")
+                 "price double, volume double, day date, batch_id bigint")
+
+
+def series_days(spark: SparkSession, series: str, batch_id: int, first: dt.date | None = None) -> DataFrame:
+    """Records that earlier batches have put into the table ``series``, from the day ``first`` on."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(series)
+    folders = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    days = sorted(name for f in folders if (name := f.getPath().getName()).startswith("day="))
+    paths = [f"{series}/{name}" for name in days if first is None or name >= f"day={first}"]
+    if not paths:
+        return spark.createDataFrame([], SERIES_SCHEMA)
+    return spark.read.schema(SERIES_SCHEMA).option("basePath", series).parquet(*paths).where(F.col("batch_id") < batch_id)
+
+
+def since_late_records(series: Callable[[dt.date | None], DataFrame], late: DataFrame) -> DataFrame:
+    """The records of symbols with late ones (``symbol``, ``_first``) that new windows can need.
+
+    Windows after a late record reach back over the carried rows before it.  These are looked for
+    in the day before, then in two, four and more days, as far back as the sparsest symbol asks for.
+    """
+    oldest = late.agg(utc_day(F.min("_first.arrived"))).first()[0]
+    reach = 1
+    while reach <= MAX_DAYS_BACK:
+        found = series(oldest - dt.timedelta(days=reach)).join(late, "symbol")
+        before = F.count_if(F.struct("arrived", "partition", "offset") < F.col("_first"))
+        enough = late.select("symbol").join(found.groupBy("symbol").agg(before.alias("n")), "symbol", "left")
+        if enough.where(F.coalesce("n", F.lit(0)) < TAIL).isEmpty():
+            return found.drop("_first")
+        reach *= 2
+    return series(None).join(late, "symbol").drop("_first")
 
 
 def carry_series(good: DataFrame, prev: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -301,7 +337,7 @@ def late_symbols(good: DataFrame, prev: DataFrame) -> DataFrame:
     place = F.struct("arrived", "partition", "offset")
     last = prev.groupBy("symbol").agg(F.max(place).alias("_last"))
     first = good.groupBy("symbol").agg(F.min(place).alias("_first"))
-    return first.join(last, "symbol").where(F.col("_first") < F.col("_last")).select("symbol")
+    return first.join(last, "symbol").where(F.col("_first") < F.col("_last")).select("symbol", "_first")
 
 
 def newest_rows(outputs: DataFrame) -> DataFrame:
@@ -318,7 +354,7 @@ def series_batch(state: Versions, series: str, emit: Callable[[DataFrame, int],
                  momentum_kind: str = "ratio") -> Callable[[DataFrame, int], None]:
     """A batch handler computing carried serving features and passing them to ``emit``.
 
-    ``series`` is a table of all records, which only symbols with late records are read from.
+    ``series`` is a table of all records by day of arrival, from which symbols with late records are read.
     """
     cols = CARRIED + [POS, "_new"]
 
@@ -329,13 +365,14 @@ def series_batch(state: Versions, series: str, emit: Callable[[DataFrame, int],
             if recs.isEmpty():
                 return
             good = CD.split_landed(recs)[0].select(*CARRIED)
-            _write_batch(good, series, batch_id)
+            parts = good.withColumns({"day": utc_day("arrived"), "batch_id": F.lit(batch_id).cast("bigint")})
+            _write_parts(parts.hint("rebalance", "day").sortWithinPartitions("day", "symbol"), series, "day", "batch_id")
             prev, redone = state.before(batch_id), None
             if prev is not None:
                 late = late_symbols(good, prev).persist()
                 held.append(late)
                 if not late.isEmpty():
-                    earlier = spark.read.schema(f"{SERIES_SCHEMA}, batch_id bigint").parquet(series).where(F.col("batch_id") < batch_id)
+                    earlier = since_late_records(lambda day: series_days(spark, series, batch_id, day), late)
                     whole = earlier.select(*CARRIED, F.lit(False).alias("_new")).unionByName(good.withColumn("_new", F.lit(True)))
                     redone = number_rows(whole.join(late, "symbol", "left_semi"), ["symbol"], arrival_order(),
                                          time_bucket("arrived", INTRADAY_BUCKET_SECONDS)).select(*cols).persist()

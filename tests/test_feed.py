@@ -219,3 +219,21 @@ def test_only_whole_json_objects_land(spark):
     good, dead = CD.land(spark.createDataFrame(rows, CD.FEED_SCHEMA))
     assert {r.offset: r.symbol for r in good.collect()} == {0: "AAAAA", 4: "KEYED"}
     assert {r.offset: bytes(r.value) for r in dead.collect()} == {i: values[i] for i in (1, 2, 3, 5)}
+
+
+def test_text_behind_an_object_and_fields_of_another_kind(spark):
+    """All values are made up."""
+    day = b'"Date": "2024-01-02", "Price": 1'
+    whole = {
+        0: (b'{"Symbol": {"a": 1}, ' + day + b"}", "KEYED"), 1: (b'{"Symbol": ["x"], ' + day + b"}", "KEYED"), 2: (b'{"Symbol": NaN, ' + day + b"}", "KEYED"),
+        3: (b'{"Symbol": "[x]", ' + day + b', "Note": "a } b {"} ', "[x]"), 4: (b'{"Symbol": "NaN", "More": {"a": {}}, ' + day + b"}\n", "NaN"),
+    }
+    broken = [b"{%s}{%s}", b"{%s} junk }", b'{%s},{"x":1}', b"{%s}] [{%s}", b'{%s}} {"x":{}', b'{%s},"value":{}', b'{%s}}']
+    rows = [v for v, _ in whole.values()] + [b.replace(b"%s", day) for b in broken]
+    records = spark.createDataFrame([(b"KEYED", v, "quotes.live", 0, i, None, 0) for i, v in enumerate(rows)], CD.FEED_SCHEMA)
+    good, dead = CD.land(records)
+    assert {r.offset: r.symbol for r in good.collect()} == {i: s for i, (_, s) in whole.items()}
+    assert {r.reason for r in dead.collect()} == {"not_json"} and dead.count() == len(broken)
+    volumes = [b'{"Vol": ["1K"]}', b'{"Vol": {"a": 1}}', b'{"Vol": NaN}', b'{"Vol": "1K"}']
+    decoded = CD.decoded(spark.createDataFrame([(None, v, "quotes.live", 0, i, None, 0) for i, v in enumerate(volumes)], CD.FEED_SCHEMA))
+    assert {r.offset: r.v for r in decoded.select("offset", CD.text_field("Vol").alias("v")).collect()} == {0: None, 1: None, 2: None, 3: "1K"}

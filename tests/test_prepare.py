@@ -100,3 +100,35 @@ def test_split_counts_fail_on_empty_side(spark):
     only_live = [line for line in LINES if line[1] and line[1].endswith("2024")]
     counts = PP.split_counts_of(raw(spark, only_live)).collect()
     assert sum(r["history_rows"] for r in counts) == 0
+
+
+def test_vendor_exports_by_their_own_headers(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    made_up = {
+        "AAPL.csv": '\ufeff"Date","Price","Open","High","Low","Vol.","Change %"\r\n"1/2/2024","1,000.5","1","2","1","10.5M","-0.15%"\r\n\r\n"oops",,,,,,\r\n',
+        "^a+b [1]%41.csv": "Change %,Vol.,Low,High,Open,Note,Price,Date\n1%,2K,1,2,1,\"x, \"\"y\"\"\",7,12/31/2023\n",
+        "sub/x#y.csv": "Date,Price,Open,High,Low,Vol.,Change %\n",
+        "empty.csv": "",
+    }
+    os.mkdir(os.path.join(folder, "sub"))
+    for name, text in made_up.items():
+        with open(os.path.join(folder, name), "w", newline="") as file:
+            file.write(text)
+    rows = {(r.Symbol, str(r.Date)[:10]): (r.Price, r.Volume, r.Change_Pct) for r in PP.import_exports(spark, folder).collect()}
+    assert rows == {("AAPL", "2024-01-02"): (1000.5, 10.5e6, -0.15), ("AAPL", "None"): (None, 0.0, None), ("^a+b [1]%41", "2023-12-31"): (7.0, 2000.0, 1.0)}
+    one = PP.import_exports(spark, os.path.join(folder, "AAPL.csv"), symbol="^GSPC").collect()
+    assert [r.Symbol for r in one] == ["^GSPC"] * 2
+    with open(os.path.join(folder, "sub", "short.csv"), "w") as file:
+        file.write("Date,Price,Open,High,Low,Vol.\n1/2/2024,1,1,1,1,1M\n")
+    with pytest.raises(TB.MissingColumnsError, match="short.csv.*Change %"):
+        PP.import_exports(spark, folder)
+
+
+def test_time_order_within_a_day(spark):
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour)
+    rows = [("A", at(2, 8)), ("B", at(2, 9)), ("A", at(2, 15)), ("C", at(2, 8)), ("B", at(1, 23)), ("A", None), ("A", at(2, 8))]
+    quotes = spark.createDataFrame([(*r, float(i), *[None] * 5) for i, r in enumerate(rows)],
+                                   "Symbol string, Date timestamp, Price double, Open double, High double, Low double, Volume double, Change_Pct double")
+    found = PP.sort_by_time(quotes).orderBy("position").collect()
+    assert [r.position for r in found] == list(range(1, 8))
+    assert [int(r.Price) for r in found] == [4, 0, 6, 3, 1, 2, 5]
