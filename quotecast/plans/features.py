@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as FT
+from ..operators.strength import relative_strength
 from ..sources.tables import prepared_quotes, table
 
 
@@ -83,6 +84,11 @@ def volume_sma_partial(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("Symbol", "Date", "Price", "Volume", "Volume_SMA_20")
 
 
+def relative_strength_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The 14-row relative strength index over each symbol's history and live quotes."""
+    return relative_strength(history(spark, folder).unionByName(live(spark, folder)))
+
+
 def assemble_feature_vectors(spark: SparkSession, folder: str, manifest=None) -> DataFrame:
     """Training rows as feature arrays in manifest order, with the label."""
     from .. import config as C

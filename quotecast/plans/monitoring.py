@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
+from ..config import written
 from ..functions.codec import RECORD_ID
+from ..functions.parsers import utc_day
 from ..operators.series import latest_per_key
 from ..sources.tables import prepared_quotes, table
 from .feed import daily_bars, landed
@@ -59,8 +61,27 @@ def unscored_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return unscored_ranges(landed(spark, folder), table(spark, folder, "scoring_log"))
 
 
-def _utc_day(ts: str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+def outages(records: DataFrame) -> DataFrame:
+    """Per symbol, the longest runs of market days without a record, after its first one.
+
+    A market day is one on which any symbol has a record.  Days are numbered, so a run shows as
+    a jump between the numbers of a symbol's days; what is sorted is one row for each symbol and day.
+    """
+    active = records.select("symbol", utc_day("ts").alias("day")).distinct()
+    days = written(active.select("day").distinct().withColumn("number", F.row_number().over(Window.orderBy("day"))), "market-days")
+    last = days.agg(F.max("number")).first()[0] or 0
+    numbered = active.join(days, "day")
+    after = F.lead("number").over(Window.partitionBy("symbol").orderBy("number"))
+    runs = numbered.select("symbol", (F.col("number") + 1).alias("first"), (F.coalesce(after, F.lit(last + 1)) - 1).alias("last")).where("first <= last")
+    named = lambda side: days.select(F.col("number").alias(side), F.col("day").alias(f"{side}_day"))
+    return runs.join(named("first"), "first").join(named("last"), "last").select(
+        "symbol", "first_day", "last_day", (F.col("last") - F.col("first") + 1).cast("bigint").alias("market_days"), (F.col("last") == last).alias("ongoing"),
+    )
+
+
+def feed_outages_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """When the feed went silent for a symbol while the market traded."""
+    return outages(landed(spark, folder))
 
 
 def without_replays(records: DataFrame) -> DataFrame:
@@ -73,10 +94,10 @@ def without_replays(records: DataFrame) -> DataFrame:
 def compare_daily(records: DataFrame, live: DataFrame) -> DataFrame:
     """Daily bars of the feed's ``records`` beside the ``live`` daily quotes, with the days that only one of them has."""
     bars = daily_bars(without_replays(records)).select(
-        "symbol", _utc_day("day").alias("day"), F.lit(True).alias("_feed"),
+        "symbol", utc_day("day").alias("day"), F.lit(True).alias("_feed"),
         *[F.col(c).alias(f"feed_{c}") for c in ("open", "high", "low", "close", "volume")],
     )
-    daily = live.where("Date is not null").withColumn("day", _utc_day("Date"))
+    daily = live.where("Date is not null").withColumn("day", utc_day("Date"))
     # of a day's revisions the last in series order holds
     daily = latest_per_key(daily, ["Symbol", "day"], ["Date", *C.DOUBLE_COLUMNS]).select(
         F.col("Symbol").alias("symbol"), "day", F.lit(True).alias("_live"), F.col("Open").alias("live_open"), F.col("High").alias("live_high"),

@@ -6,11 +6,12 @@ expression; every job then scores in a single pass over its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.codec import utc_text
+from ..functions.parsers import utc_day
 from ..operators import features as FT
 from ..operators import holdout as HO
 from ..operators import metrics as ME
@@ -165,6 +166,55 @@ def score_live_quotes(spark: SparkSession, folder: str, model_id=None) -> DataFr
                       f"{C.run_dir(spark, 'live-scores')}/predictions", model_id)
 
 
+def models_in_force(models: DataFrame) -> DataFrame:
+    """Each sound model (a struct) with the time ``since`` which it is the newest, and ``until`` when; null for the last one.
+
+    Of models saved at the same time the greatest id counts.  The registry is small by design.
+    """
+    sound = models.join(MD.validate(models).where("status != 'corrupt'").select("model_id"), "model_id")
+    newest = sound.groupBy("trained_at").agg(F.max_by(F.struct("model_id", "momentum_kind", "features", "weights", "intercept"), "model_id").alias("model"))
+    return newest.select("model", F.col("trained_at").alias("since"), F.lead("trained_at").over(Window.orderBy("trained_at")).alias("until"))
+
+
+def _with_model(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``rows`` with the ``model`` in force at their ``Date``, null if there is none.
+
+    Models are listed under each day on which they are in force, so rows meet those of their day only.
+    """
+    span = rows.agg(F.min(utc_day("Date")), F.max(utc_day("Date"))).first()
+    first, last = (F.lit(day).cast("date") for day in span)
+    begin, end = F.greatest(utc_day("since"), first), F.least(F.coalesce(utc_day("until"), last), last)
+    days = models_in_force(models).where(begin <= end).select("*", F.explode(F.sequence(begin, end)).alias("_day"))
+    valid = (F.col("Date") >= F.col("since")) & (F.col("until").isNull() | (F.col("Date") < F.col("until")))
+    dated = rows.withColumn("_on", utc_day("Date"))
+    return dated.join(days, (F.col("_on") == F.col("_day")) & valid, "left").drop("_on", "_day", "since", "until")
+
+
+def in_force_scores(models: DataFrame, live: DataFrame) -> DataFrame:
+    """Every live quote scored with the newest model saved by its date; features rest on the whole live series."""
+    feats = FT.with_features(FT.quote_series(live), ["Symbol"], "partial", list(C.MOMENTUM_KINDS))
+    rows = _with_model(feats, models)
+    momentum = F.when(F.col("model.momentum_kind") == "ratio", F.coalesce("Momentum_5_ratio", F.lit(100.0))).otherwise(F.coalesce("Momentum_5_difference", F.lit(0.0)))
+    rows = FT.serving_fill(rows.withColumn("Momentum_5", momentum))
+    value = lambda name: F.coalesce(*[F.when(name == known, F.col(known)) for known in MD.KNOWN_FEATURES], F.lit(0.0))
+    terms = F.zip_with("model.features", "model.weights", lambda name, weight: weight * value(name))
+    margin = F.when(F.col("Price").isNotNull(), F.aggregate(terms, F.col("model.intercept"), lambda total, term: total + term))
+    return rows.withColumn("margin", margin).withColumns(MD.score_columns(F.col("margin")))
+
+
+def score_with_model_in_force(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """What a run without hindsight would have predicted: each live quote scored with the model that was newest then.
+
+    The predictions table goes to ``out_path``, replacing an earlier one there, or to a new folder of the shared storage.
+    """
+    scored = in_force_scores(_models(spark, folder), _live(spark, folder)).select(
+        "Symbol", utc_text(spark, F.col("Date")).alias("Date"), "Price", "model.model_id", "prediction", "probability_0", "probability_1",
+    )
+    path = out_path or f"{C.run_dir(spark, 'scores-in-force')}/predictions"
+    scored.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def live_outcomes(model: dict, live: DataFrame) -> DataFrame:
     """Live scores with ``outcome``: 1 if the next quote closed higher, 0 if not, null if unknown."""
     s = live_scores(model, live, next_price=True)
