@@ -29,6 +29,16 @@ def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*[column(c) for c in df.columns if c.lower() not in gone])
 
 
+def boxed(df: DataFrame, *columns) -> DataFrame:
+    """Each row of ``df`` as one column ``row``, beside some columns to work on: new ones cannot clash with its own."""
+    return df.select(F.struct("*").alias("row"), *columns)
+
+
+def unboxed(df: DataFrame, like: DataFrame, **replaced) -> DataFrame:
+    """The columns of ``like`` from ``row``, but for those with a new value in ``replaced``."""
+    return df.select(*[replaced.get(c, F.col("row")[c]).alias(c) for c in like.columns])
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and where each row begins and ends in them; null reads as empty."""
     if texts.null_count:

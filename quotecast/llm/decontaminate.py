@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm.arrow import add_columns, column
+from quotecast.llm.arrow import add_columns, boxed, column, unboxed, without
 from quotecast.llm.tables import documents, written
 from quotecast.llm.words import Words, byte_values
 
@@ -96,9 +96,9 @@ def _scan(part: pa.RecordBatch, windows: Windows, table: np.ndarray) -> list[pa.
     return [pa.array(spans, kind), items, pa.array(words.counts, pa.int64())]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, item: str = "item_id", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with ``n_words``, ``spans`` (word and byte ranges that occur in the benchmark) and ``items`` (ids, sorted as strings)."""
-    table, out = byte_values(SEPARATORS, fold_case=True), docs
+def _find(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, item: str = "item_id", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``row``, ``text``, ``n_words``, ``spans`` and ``items`` of each document."""
+    table, out = byte_values(SEPARATORS, fold_case=True), boxed(docs, "text")
     for number, block in enumerate(_blocks(benchmark, item, "text", block_bytes)):
         windows = docs.sparkSession.sparkContext.broadcast(Windows(block, window))
         if number:
@@ -108,6 +108,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, i
     return out
 
 
+def find_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """``docs`` with ``n_words``, ``spans`` (word and byte ranges that occur in the benchmark) and ``items`` (ids, sorted as strings).
+
+    Input columns that share a name with a new one are replaced by it.
+    """
+    return _find(without(docs, ["spans", "items", "n_words"]), benchmark, **options).select("row.*", "spans", "items", "n_words")
+
+
 def _cut(part: pa.RecordBatch) -> list[pa.Array]:
     texts, spans = (part.column(part.schema.get_field_index(name)).to_pylist() for name in ("text", "spans"))
     kept = []
@@ -124,10 +132,8 @@ def _cut(part: pa.RecordBatch) -> list[pa.Array]:
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.5, **options) -> DataFrame:
     """``docs`` without the benchmark's passages, and without documents of which they are more than ``max_share`` of the words."""
-    found = find_passages(docs, benchmark, **options)
-    kept = found.where(_n_hit() <= F.col("n_words") * max_share)
-    cut = add_columns(kept, _cut, "kept_text string").withColumn("text", F.col("kept_text"))
-    return cut.select(*[column(c) for c in docs.columns])
+    kept = _find(docs, benchmark, **options).where(_n_hit() <= F.col("n_words") * max_share)
+    return unboxed(add_columns(kept, _cut, "kept_text string"), docs, text=F.col("kept_text"))
 
 
 def _n_hit():

@@ -7,7 +7,8 @@ from a text back to the capture it came from.
 
 Ids are made from what a record holds: a repeated response gives equal records, and
 a repeated run gives the same ids.  A null payload counts as an empty one and gives
-records with an empty text; null headers are left out.
+records with an empty text; null headers are left out.  Pages are read in a time
+that grows with their length, unclosed tags included.
 """
 
 from __future__ import annotations
@@ -21,26 +22,60 @@ from pyspark.sql import functions as F
 
 from quotecast.llm.arrow import add_columns, column, without
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>", re.S | re.I)
+HIDDEN = re.compile(r"<!--|<(script|style|template|noscript|head)\b", re.I)
+SCRIPTS = re.compile(r"<!--|<(script|style)\b", re.I)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre|title|body)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+FIELD_TAG = re.compile(r"<(/?)(title|html|a)\b([^>]*)>", re.I)
+LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+LINK = re.compile(r"\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+
+
+def _without(page: str, opening: re.Pattern) -> str:
+    """``page`` less comments and elements that ``opening`` begins.  One that is never closed stays, and its end is looked for once."""
+    kept, at, unclosed = [], 0, set()
+    for found in opening.finditer(page):
+        name = (found[1] or "").lower()
+        if found.start() < at or name in unclosed:
+            continue
+        end = re.compile(rf"</{name}\s*>" if name else "-->", re.I).search(page, found.end())
+        if end:
+            kept.append(page[at : found.start()])
+            at = end.end()
+        else:
+            unclosed.add(name)
+    return "".join([*kept, page[at:]])
+
+
+def _replaced(tags: re.Pattern, by: str, page: str) -> str:
+    """``page`` with ``tags`` replaced; none can begin behind the last bracket, so none is looked for there."""
+    end = page.rfind(">") + 1
+    return tags.sub(by, page[:end]) + page[end:]
 
 
 def page_text(page: str) -> str:
     """The visible text of an HTML page, one line for each block."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub("", page))))
+    text = html.unescape(_replaced(TAG, "", _replaced(BREAK, "\n", _without(page, HIDDEN))))
     return "\n".join(line for part in text.split("\n") if (line := " ".join(part.split())))
 
 
 def page_fields(page: str) -> str:
     """Title, language and links of an HTML page, as ``name: value`` lines."""
-    bare = re.sub(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>", "", page, flags=re.S | re.I)
-    fields = [("title", m[1]) for m in [TITLE.search(bare)] if m] + [("language", m[1]) for m in [LANGUAGE.search(bare)] if m]
-    fields += [("outlink", a or b or c) for a, b, c in dict.fromkeys(LINK.findall(bare))]
-    return "".join(f"{name}: {' '.join(html.unescape(value).split())}\r\n" for name, value in fields)
+    bare = _without(page, SCRIPTS)
+    title, language, begin, links = None, None, None, {}
+    for tag in FIELD_TAG.finditer(bare, 0, bare.rfind(">") + 1):
+        closing, name = tag[1], tag[2].lower()
+        if name == "title" and title is None:
+            if closing and begin is not None:
+                title = bare[begin : tag.start()]
+            elif not closing and begin is None:
+                begin = tag.end()
+        elif name == "html" and not closing and language is None and (found := LANGUAGE.search(tag[3])):
+            language = found[1]
+        elif name == "a" and not closing and (found := LINK.search(tag[3])):
+            links[found[1] or found[2] or found[3] or ""] = None
+    fields = [("title", title), ("language", language), *(("outlink", link) for link in links)]
+    return "".join(f"{name}: {' '.join(html.unescape(value).split())}\r\n" for name, value in fields if value is not None)
 
 
 def record_id(*parts: Column) -> Column:

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm.arrow import add_columns, column
+from quotecast.llm.arrow import add_columns, boxed
 from quotecast.llm.graph import components
 from quotecast.llm.tables import documents, row_key, written
 from quotecast.llm.words import SPACES, Words, byte_values, mix, randoms
@@ -188,9 +188,9 @@ def keep_one(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that of the smallest ``doc_id``; all rows without words stay."""
     worded = F.coalesce(F.col("text").rlike(r"[^\t-\r ]"), F.lit(False))
     texts = docs.where(worded)
-    first = group(texts, shingle, percent).groupBy("label").agg(F.min(F.struct("doc_id", "row")).alias("first")).select(F.col("first.row").alias("_row"))
-    kept = texts.withColumn("_row", row_key()).join(first, "_row", "left_semi").dropDuplicates(["_row"])
-    return kept.select(*[column(c) for c in docs.columns]).union(docs.where(~worded))
+    first = group(texts, shingle, percent).groupBy("label").agg(F.min(F.struct("doc_id", "row")).alias("first")).select(F.col("first.row").alias("key"))
+    kept = boxed(texts, row_key().alias("key")).join(first, "key", "left_semi").dropDuplicates(["key"])
+    return kept.select("row.*").union(docs.where(~worded))
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

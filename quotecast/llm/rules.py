@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotecast.llm.arrow import boxed, without
 from quotecast.llm.tables import documents
 
 MIN_WORDS = 50
@@ -33,6 +34,10 @@ BOILERPLATE = (
 )
 
 
+#: Columns that cleaning adds, in place of any of the same name.
+REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "cleaned", "lost", "base_failed", "kept"]
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once a row."""
     return F.transform(F.array(value), use)[0]
@@ -87,7 +92,7 @@ def line_fails(line: Column) -> Column:
 def clean_lines(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
     """``docs`` with the counts behind the base rules, ``base_failed``, ``cleaned`` text, ``lost`` characters and ``kept``."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.withColumns({"_words": _words(text), "_lines": F.split(text, "\n")})
+    found = boxed(without(docs, REPORTED), "text", _words(text).alias("_words"), F.split(text, "\n").alias("_lines"))
     worded = F.filter("_lines", lambda line: F.btrim(line, F.lit(SPACES)) != "")
     found = found.withColumns({
         "n_words": F.size("_words").cast("bigint"),
@@ -101,7 +106,7 @@ def clean_lines(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
         "lost": F.length(text) - F.length("cleaned"),
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")),
     })
-    return found.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= max_lost * F.length(text))).drop("_words", "_lines")
+    return found.withColumn("kept", ~F.col("base_failed") & (F.col("lost") <= max_lost * F.length(text))).select("row.*", *REPORTED)
 
 
 def line_rule_report(spark: SparkSession, folder: str) -> DataFrame:

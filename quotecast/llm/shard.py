@@ -10,7 +10,7 @@ within a range after the total of the ranges before it.
 
 Shard sizes differ by one row at most.  Rows without a source form a source of
 their own, null texts count as empty, and whole copies of a row are
-interchangeable.  An empty table gives an empty result.
+interchangeable.  Texts of any length only count as rows.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotecast.llm.arrow import column, without
+from quotecast.llm.arrow import boxed, column, without
 from quotecast.llm.tables import documents
 
 #: Rows that one ranking step sorts at a time, about.
@@ -55,7 +55,7 @@ def stratified_shards(df: DataFrame, n_shards: int, source: str = "source", seed
     n_rows = df.count()
     n_ranges = max(1, math.ceil(n_rows / range_rows))
     hashed = [column(f.name) for f in df.schema if "map<" not in f.dataType.simpleString() and "variant" not in f.dataType.simpleString()]
-    shuffled = df.select("*", column(source).alias("_source"), F.xxhash64(F.lit(seed), *hashed).alias("_tie"))
+    shuffled = boxed(df, column(source).alias("_source"), F.xxhash64(F.lit(seed), *hashed).alias("_tie"))
     in_source = _ranked(shuffled.withColumn("_place", _fraction(F.lit(seed), F.col("_tie"))), ["_source"], n_ranges)
     # each source starts at a random phase, else all would begin with a row of every source
     phase = _fraction(F.lit(seed), F.col("_source"))
@@ -63,7 +63,7 @@ def stratified_shards(df: DataFrame, n_shards: int, source: str = "source", seed
     cut = _ranked(placed, [], n_ranges)
     cut = cut.withColumn("shard", F.expr(f"cast(_rank * {n_shards} div _total as int)"))
     cut = cut.withColumn("slot", F.expr(f"_rank - (shard * _total + {n_shards - 1}) div {n_shards}"))
-    return cut.select(*[column(c) for c in df.columns], "shard", "slot")
+    return cut.select("row.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, folder: str, n_shards: int = 16) -> DataFrame:

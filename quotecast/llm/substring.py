@@ -16,7 +16,8 @@ Windows with a very common mark are phrases of their own, each under its own key
 what a passage shared by many documents sends to one task is a few aggregated rows.
 
 Null and empty texts have no words.  Whole copies of a row with the same ``doc_id`` are
-the same document and leave each other alone; rows without ``doc_id`` come first.
+the same document and leave each other alone; rows without ``doc_id`` come first, and ids
+that are text go in code-point order.  Long texts are handled whole, one at a time.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotecast.llm.arrow import add_columns, chunks, lists
+from quotecast.llm.arrow import add_columns, chunks, column, without
 from quotecast.llm.tables import documents, row_key, written
 from quotecast.llm.words import SPACES, Words, byte_values, run_hashes
 
@@ -176,7 +177,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.collect_set("mark").alias("recurring"), F.collect_set(F.when(F.col("n") > COMMON, F.col("mark"))).alias("common"),
     )
     cut = pack(docs).join(found, "row").select("packed", "row", "place", "recurring", "common")
-    phrases = written(cut.mapInArrow(_phrases, "row bigint, place bigint, start bigint, windows bigint, mark bigint, phrase binary"), "phrases")
+    phrases = written(cut.mapInArrow(_phrases, f"row bigint, place {docs.schema['place'].dataType.simpleString()}, start bigint, windows bigint, mark bigint, phrase binary"), "phrases")
     phrases = phrases.withColumn("hash", F.xxhash64("phrase"))
     by_text = phrases.groupBy("mark", "hash")
     firsts = by_text.agg(F.min(F.struct("place", "start")).alias("first"))
@@ -217,13 +218,17 @@ def _remove(part: pa.RecordBatch, single_spaces: bool) -> list[pa.Array]:
 
 
 def remove_repeats(docs: DataFrame, single_spaces: bool = False) -> DataFrame:
-    """``docs`` with ``kept_text`` for ``text``, ``n_words`` and ``n_removed``; ``single_spaces`` puts one blank between kept words."""
-    keyed = docs.withColumn("_row", row_key())
-    place = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
-    spans = repeated_spans(keyed.select("text", F.col("_row").alias("row"), place.alias("place"))).toDF("_row", "_spans")
-    marked = pack(keyed).join(spans, "_row", "left")
+    """``docs`` with ``kept_text`` for ``text``, ``n_words`` and ``n_removed``; ``single_spaces`` puts one blank between kept words.
+
+    Input columns that share a name with a new one are replaced by it.
+    """
+    kind, least = ("string", "") if docs.schema["doc_id"].dataType.simpleString() == "string" else ("bigint", -(2**63))
+    place = F.coalesce(F.col("doc_id").cast(kind), F.lit(least))
+    spans = repeated_spans(docs.select("text", row_key().alias("row"), place.alias("place"))).toDF("key", "_spans")
+    others = [column(c) for c in without(docs, ["text", "kept_text", "n_words", "n_removed"]).columns]
+    marked = pack(docs.select(F.struct(*others).alias("row"), "text", row_key().alias("key"))).join(spans, "key", "left")
     found = add_columns(marked, lambda part: _remove(part, single_spaces), "kept_text string, n_words bigint, n_removed bigint", "packed", PACKED_BYTES)
-    return found.drop("_row", "_spans", "packed")
+    return found.select("row.*", "kept_text", "n_words", "n_removed")
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:

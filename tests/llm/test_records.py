@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,7 +62,32 @@ def operators(benchmark, folder):
 def test_empty_tables_and_clashing_columns(name, docs, no_docs, benchmark_items, tokenizer_dir):
     apply = operators(benchmark_items, tokenizer_dir)[name]
     assert apply(no_docs).count() == 0
-    clashing = docs.withColumns({c: F.lit("x") for c in ("N_words", "row", "spans", "items", "token_ids", "shard", "node", "a.b", "kept", "cleaned", "_rank")})
+    # columns with names that the operators use or report, whatever their case; all but the reported ones keep their values
+    names = ["N_words", "row", "_row", "spans", "_spans", "_source", "_tie", "_place", "_words", "_lines", "key", "items", "token_ids", "shard", "node", "a.b", "kept", "cleaned", "_rank", "score"]
+    clashing = docs.withColumns({c: F.concat(F.lit(c), F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))) for c in names})
     plain, found = apply(docs), apply(clashing)
     assert found.count() == plain.count()
-    assert "a.b" in found.columns
+    added = {c.lower() for c in plain.columns} - {c.lower() for c in docs.columns}
+    rest = [c for c in names if c.lower() not in added]
+    assert name != "near" or rest == names
+    for row in found.select("doc_id", *[F.col(f"`{c}`") for c in rest]).collect():
+        assert row[1:] == tuple(f"{c}{'none' if row.doc_id is None else row.doc_id}" for c in rest)
+
+
+def test_cleaned_tables_keep_their_columns(docs, benchmark_items):
+    own = docs.withColumns({c: F.concat(F.lit(c), F.col("source")) for c in ("spans", "n_words", "kept_text", "items", "_spans")})
+    for row in decontaminate.remove_passages(own, benchmark_items).collect():
+        assert all(row[c] == (row.source and c + row.source) for c in ("spans", "n_words", "kept_text", "items", "_spans"))
+
+
+def test_broken_pages_take_no_longer_than_others():
+    for piece in ("<!--", "<script>", "<title>", "<title ", "<p ", "<a href=", "<a href='", "</head ", "<html lang"):
+        page, began = piece * (1_000_000 // len(piece)), time.process_time()
+        derive.page_text(page), derive.page_fields(page)
+        assert time.process_time() - began < 5, piece
+
+
+def test_ids_may_be_text(docs):
+    named = docs.withColumn("doc_id", F.concat(F.lit("d"), F.col("doc_id") + 100))
+    found, plain = (substring.remove_repeats(d).agg(F.sum("n_removed")).first()[0] for d in (named, docs))
+    assert found == plain > 0
