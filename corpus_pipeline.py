@@ -10,24 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotecast.llm import bpe, decontaminate, language, neardup, substring
-from quotecast.llm.arrow import column
+from quotecast.llm.arrow import boxed, column, unboxed, without
 from quotecast.llm.tables import documents, held_out, written
 
 #: Short texts are often unsure of their language; only nearly even guesses are rejected.
 MIN_SCORE = 0.3
 
 
-def _with_text(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """``docs`` in the columns of ``like``, its character count renewed."""
-    counted = docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in like.columns else docs
-    return counted.select(*[column(c) for c in like.columns])
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with their character count renewed, if they have one."""
+    return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without a recognisable language; fills in ``lang`` where it is missing."""
-    found = language.predict(docs, language.fit(docs.where(~held_out())))
+    found = language.predict(boxed(docs, "text"), language.fit(docs.where(~held_out())))
     kept = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_SCORE))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*[column(c) for c in docs.columns])
+    return unboxed(kept, docs, lang=F.coalesce(F.col("row")["lang"], F.col("lang_pred")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +36,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has; drops documents of which nothing is left."""
-    found = substring.remove_repeats(docs).where("n_removed < n_words")
-    return _with_text(found.withColumnRenamed("kept_text", "text"), docs)
+    others = [column(c) for c in without(docs, ["text"]).columns]
+    found = substring.remove_repeats(docs.select(F.struct(*others).alias("row"), "doc_id", "text")).where("n_removed < n_words")
+    return _counted(unboxed(found, docs, text=F.col("kept_text")))
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts benchmark passages; drops documents that consist mostly of them."""
-    return _with_text(decontaminate.remove_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), docs)
+    return _counted(decontaminate.remove_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
