@@ -14,7 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotecast.functions import codec as CD
+from quotecast.functions.parsers import utc_day
+from quotecast.plans.scoring import live_scores
 from quotecast.streaming import jobs as SJ
+from quotecast.streaming import replay as RE
 
 
 def record(sym, i, price, partition, offset, arrived, style="producer"):
@@ -280,3 +283,55 @@ def test_job_that_keeps_running(spark, small):
             assert len(batches) == at + 1
     finally:
         query.stop()
+
+
+def test_late_records_read_their_days_only(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("t", 0, i, start + dt.timedelta(hours=3 * i), s, None, 1.0, 1.0) for i in range(400) for s in ("often", "other")]
+    rows += [("t", 1, i, start + dt.timedelta(days=5 * i), "seldom", None, 1.0, 1.0) for i in range(10)]
+    stored = spark.createDataFrame(rows, SJ.SERIES_SCHEMA.removesuffix(", day date, batch_id bigint")).withColumns({"day": utc_day("arrived"), "batch_id": F.lit(1).cast("bigint")})
+    SJ._write_parts(stored, f"{folder}/series", "day", "batch_id")
+
+    def read(symbol):
+        late = spark.createDataFrame([(symbol, (start + dt.timedelta(days=45), 0, 0))], "symbol string, _first struct<arrived: timestamp, partition: int, offset: bigint>")
+        return SJ.since_late_records(lambda day: SJ.series_days(spark, f"{folder}/series", 2, day), late)
+
+    often = read("often")
+    days = sorted({name.split("day=")[1][:10] for name in often.inputFiles()})
+    assert days[0] == "2024-02-11" and days[-1] == "2024-02-19"  # four days before, as two hold too few rows
+    assert often.where(F.col("arrived") < F.lit(start + dt.timedelta(days=45))).count() >= SJ.TAIL
+    assert read("seldom").count() == 10  # all it has
+    assert SJ.series_days(spark, f"{folder}/series", 1).count() == 0  # a batch that runs again does not see its own rows
+
+
+def test_known_records_are_read_by_range(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ids = spark.createDataFrame([("t", o, p, o // SJ.OFFSET_RANGE, 1) for p in (0, 1) for o in (5, 2_000_005)], "topic string, offset bigint, partition int, range bigint, batch_id bigint")
+    SJ._write_parts(ids, f"{folder}/known", "partition", "range", "batch_id")
+    batch = spark.createDataFrame([("t", 0, 2_000_005), ("t", 0, 2_000_006), ("t", 0, 2_000_006)], "topic string, partition int, offset bigint")
+    fresh = SJ.new_records(batch, 2, f"{folder}/known")
+    assert [r.offset for r in fresh.collect()] == [2_000_006]
+    assert all("partition=0/range=2/" in name for name in fresh.inputFiles()) and fresh.inputFiles()
+    assert SJ.new_records(batch, 1, f"{folder}/known").count() == 2
+
+
+def test_replay_goes_on_after_a_stop(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = dt.datetime(2024, 1, 1)
+    # made-up daily quotes, one of them repeated
+    quotes = [(s, day + dt.timedelta(days=i), 100.0 + (i * k) % 7, *[1.0] * 4, 0.1) for k, s in ((3, "AAA"), (5, "BBB")) for i in range(12)]
+    live = spark.createDataFrame([*quotes, quotes[3]], "Symbol string, Date timestamp, Price double, Open double, High double, Low double, Volume double, Change_Pct double")
+    records, topic = RE.messages(live), f"{out}/topic"
+    RE.open_topic(spark, topic)
+    for first, last in ((0, 6), (6, 99)):  # the second query finds the first one's checkpoint
+        query = RE.start_scoring(spark, topic, MODEL, out)
+        try:
+            RE.send(records.where(F.col("offset").between(first, last - 1)), topic)
+        finally:
+            RE.stop_scoring(query)
+    found = RE.predictions(spark, out).toPandas()
+    whole = live_scores(MODEL, live).select("Symbol", F.date_format("Date", "yyyy-MM-dd HH:mm:ss").alias("Date"), "probability_1").toPandas()
+    key = ["Symbol", "Date", "probability_1"]
+    assert len(found) == 25
+    pd.testing.assert_frame_equal(found[key].sort_values(key).reset_index(drop=True), whole.sort_values(key).reset_index(drop=True), rtol=1e-12)
