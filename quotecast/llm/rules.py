@@ -1,13 +1,16 @@
 """Cleans documents line by line, then rejects those that lose too much text.
 
 A line fails if it is mostly symbols or shouted (punctuation), mostly separators
-as in menus and tables (navigation), or a notice that sites repeat (boilerplate).
+or one of several menu entries in a row (navigation), or a notice that sites repeat
+(boilerplate, in four languages).  Marks of lists and headings do not count, and a few
+symbols in a short line say nothing.
 What remains is the cleaned text.  A document is kept if its words pass the base
 rules (enough words, few repeated phrases) and failed lines hold at most
 ``max_lost`` of its characters.
 
 Everything is a column expression on one row, so nothing is shuffled.  A null text
-has no words and no lines, and fails the base rules as an empty one does.
+has no words and no lines, and fails the base rules as an empty one does.  Repeated
+rows have equal results, and long texts and lines are judged whole.
 """
 
 from __future__ import annotations
@@ -26,12 +29,31 @@ MAX_LOST = 0.3
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|»·•"
-#: What notices say, in lower case, and how long a line of theirs is at most.
-NOTICE_CHARS = 300
-BOILERPLATE = (
-    r"\b(all rights reserved|terms of (use|service)|privacy policy|cookie|enable javascript|"
-    r"subscribe to our|sign in|log in|licensed under|general public license|copyright)\b"
+#: Symbols and separators that a line needs before their share says anything, and its length from which exclamation marks count.
+MIN_SYMBOLS, MIN_SEPARATORS, LONG_LINE = 3, 2, 40
+#: What list items and headings begin with.
+LEADING_MARK = r"^\s*([•·*-]|#{1,6}|[0-9]{1,3}[.)])\s+"
+#: Lines of a menu: a few words without a mark before or punctuation behind them, so many in a row.
+MENU_ENTRY = r"^\s*[^\s•·*#-]\S*( \S+){0,2}(?<![.!?:;,…\"”»)])\s*$"
+MENU_LINES = 5
+#: Phrases of notices that sites repeat, in lower case; a line is a notice if it has one for each ``NOTICE_CHARS`` characters.
+NOTICE_CHARS = 200
+NOTICES = (
+    # English
+    "all rights reserved", "terms of (use|service)", "privacy policy", "(this site|we) uses? cookies", "accept (all )?cookies", "enable javascript",
+    "subscribe to our newsletter", "copyright (©|\\(c\\)|[12][0-9]{3})",
+    # French
+    "tous droits réservés", "conditions (générales )?d['’]utilisation", "politique de confidentialité", "utilise des cookies", "abonnez-vous à notre",
+    # German
+    "alle rechte vorbehalten", "nutzungsbedingungen", "datenschutzerklärung", "verwende[nt] cookies", "abonnieren sie unseren",
+    # Spanish
+    "todos los derechos reservados", "términos (y condiciones )?de uso", "política de privacidad", "utiliza(mos)? cookies", "suscríbete a nuestr",
+    # licences
+    "licensed under", "general public license", "permission is hereby granted", "redistribution and use in source", "in compliance with the license",
+    "without warrant(y|ies)", "limitations under the license",
 )
+#: Other notices: a sign with a year, and links that stand alone.
+SIGNS = r"© ?[12][0-9]{3}|^\s*(sign in|log in|legal notice|se connecter|mentions légales|anmelden|impressum|iniciar sesión|aviso legal)\s*$"
 
 
 #: Columns that cleaning adds, in place of any of the same name.
@@ -80,15 +102,25 @@ def _count(text: Column, characters: str) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line breaks the punctuation, navigation or boilerplate rule."""
+    """Whether a line breaks the punctuation, navigation or boilerplate rule on its own."""
     length = F.length(line)
+    body = F.regexp_replace(line, LEADING_MARK, "")
+    symbols, separators = _count(body, SYMBOLS), _count(body, SEPARATORS)
     return (
-        (_count(line, SYMBOLS + "!") * 12 > length)
-        | (_count(line, SEPARATORS) * 18 > length)
-        | ((length <= NOTICE_CHARS) & F.lower(line).rlike(BOILERPLATE))
+        ((symbols >= MIN_SYMBOLS) & (symbols * 12 > length))
+        | ((length >= LONG_LINE) & ((symbols + _count(body, "!")) * 12 > length))
+        | ((separators >= MIN_SEPARATORS) & (separators * 18 > length))
+        | (F.regexp_count(F.lower(line), F.lit(rf"\b(?:{'|'.join(NOTICES)})|{SIGNS}")) * NOTICE_CHARS > length)
     )
 
 
+def menu_lines(lines: Column) -> Column:
+    """For each line, ``x`` if it is one of several menu entries in a row."""
+    entries = F.array_join(F.transform(lines, lambda line: F.when(line.rlike(MENU_ENTRY), "1").otherwise("0")), "")
+    inside = "|".join(f"(?<=1{{{before}}})1(?=1{{{MENU_LINES - 1 - before}}})" for before in range(MENU_LINES))
+    return F.split(F.regexp_replace(entries, inside, "x"), "")
+
+
 def clean_lines(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
     """``docs`` with the counts behind the base rules, ``base_failed``, ``cleaned`` text, ``lost`` characters and ``kept``."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -100,7 +132,8 @@ def clean_lines(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
         "n_symbols": _count(text, SYMBOLS).cast("bigint"),
         "n_dup_lines": _let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint"),
         "n_repeat_words": repeated_words(F.col("_words")).cast("bigint"),
-        "cleaned": F.array_join(F.filter("_lines", lambda line: ~line_fails(line)), "\n"),
+        "cleaned": _let(menu_lines(F.col("_lines")), lambda menu: F.array_join(
+            F.filter("_lines", lambda line, i: (F.get(menu, i) != "x") & ~line_fails(line)), "\n")),
     })
     found = found.withColumns({
         "lost": F.length(text) - F.length("cleaned"),

@@ -121,3 +121,17 @@ def test_line_rules(docs, texts, spark):
     kept = {r.doc_id: r for r in rules.clean_lines(spark.createDataFrame(made_up, "doc_id bigint, text string")).collect()}
     assert [kept[i].kept for i in range(1, 6)] == [True, True, False, True, False]
     assert kept[2].cleaned == plain and kept[4].cleaned == texts[0] + "."
+
+
+def test_good_lines_stay_and_notices_go(spark):
+    """All lines are made up."""
+    good = ["Thank you!", "• Fresh eggs", "# Title", "### A title", "A $5 fee", "R&D spend", "He could not sign in time.", "News | Today", "1. First", "",
+            "Bake the cookie cake for an hour, and mind the copyright of the recipe.", "Yes.", "No.", "Why?", "Because.", "- eggs", "- milk", "- rice", "- salt", "- oil",
+            "A long line may mention its terms of use once. " + "It says a lot of other things before and after that. " * 5]
+    bad = ["© 2020 Example", "Tous droits réservés.", "Diese Seite verwendet Cookies", "Política de privacidad", "Mentions légales", "Home | News | Shop | Help",
+           "BUY NOW!!! BUY NOW!!! BUY NOW!!! BUY NOW!!!", "th### on$$$ to%%%", "Home", "News", "Our shop", "Help", "About us", "Contact",
+           "Licensed under the Apache License. You may use this file in compliance with the License. It is distributed without warranties of any kind; see the License "
+           "for permissions and limitations under the License. " + "Permission is hereby granted to any person to deal with it free of charge. " * 3]
+    rows = spark.createDataFrame([(1, "\n".join(good)), (2, "\n".join(bad)), (3, "\n".join(bad[8:12]))], "doc_id bigint, text string")
+    found = {r.doc_id: r.cleaned for r in rules.clean_lines(rows).collect()}
+    assert found == {1: "\n".join(good), 2: "", 3: "\n".join(bad[8:12])}
