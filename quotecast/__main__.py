@@ -15,10 +15,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import feed, features, monitoring, prepare, reports, review, scoring, training
+from .plans import drift, feed, features, monitoring, prepare, recalibration, reports, review, scoring, training
 from .streaming import jobs as streaming
+from .streaming import replay
 
-MODULES = [prepare, features, training, scoring, reports, feed, monitoring, review, streaming]
+MODULES = [prepare, features, training, scoring, reports, feed, monitoring, review, drift, recalibration, streaming, replay]
 
 
 def jobs() -> dict:
