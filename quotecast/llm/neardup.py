@@ -2,7 +2,7 @@
 
 A document is the set of its shingles (runs of ``shingle`` words).  Two collections
 of ``TUPLES`` short MinHash tuples each are made; a table key joins one tuple of the
-first with one of the second, so 2 x 14 tuples serve 196 tables.  Texts that
+first with one of the second, so 2 x 19 tuples serve 361 tables.  Texts that
 share a key are candidates; whether they are linked is decided on their full sets.
 
 Steps after hashing, each over what the step before it left:
@@ -10,12 +10,15 @@ Steps after hashing, each over what the step before it left:
 * equal sets become one class;
 * a tuple that no other class has cannot be part of a shared key, so only classes
   with shared tuples on both sides make table keys;
-* classes that share keys, directly or through others, form a cluster, and only
+* classes that share a key are compared by their sketches, a byte of each MinHash, so that
+  pages which only have a template in common part here;
+* classes of similar sketches, directly or through others, form a cluster, and only
   clusters' texts are read again.  A cluster of many words is cut into blocks, and each
   pair of blocks is compared on its own, so its size bounds no task;
 * links within a pair of blocks come out as a spanning forest, never as all pairs.
 
-Two sets of similarity 0.8 share no key with a probability of 9 in 100,000.
+Two sets of similarity 0.8 share no key, or have sketches that differ too much, with a
+probability of about 1 in 10,000.
 
 Null and empty texts have no shingles and are linked with nothing; a text of fewer
 words than a shingle is one shingle.  Rows may repeat.
@@ -36,8 +39,10 @@ from quotecast.llm.graph import components
 from quotecast.llm.tables import documents, row_key, written
 from quotecast.llm.words import SPACES, Words, byte_values, mix, randoms
 
-TUPLES = 14
-ROWS = 3
+TUPLES = 19
+ROWS = 4
+#: Classes under one tuple or key that a task compares at a time.
+HELD = 20_000
 #: Shingles in one block of a cluster, about.
 BLOCK = 500_000
 #: A word is a run of anything but ASCII white space; A-Z count as a-z.
@@ -58,13 +63,28 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def tuples(shingles: np.ndarray) -> np.ndarray:
-    """``2 * TUPLES`` hashes, each of the least of ``ROWS`` random orders of the set; the first half is one collection."""
+def signature(shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """``2 * TUPLES`` hashes, each of the least of ``ROWS`` random orders of the set, and a sketch: a byte of each least one.
+
+    The first half of the tuples is one collection, the rest the other.
+    """
     factors, least = randoms(2 * TUPLES * ROWS, seed=13), np.full(2 * TUPLES * ROWS, 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), 4096):
         least = np.minimum(least, (factors[:, None] * shingles[None, at : at + 4096]).min(axis=1))
     rows = least.reshape(2 * TUPLES, ROWS) * randoms(ROWS, seed=17)
-    return mix(rows.sum(axis=1, dtype=np.uint64) + np.arange(2 * TUPLES, dtype=np.uint64))
+    return mix(rows.sum(axis=1, dtype=np.uint64) + np.arange(2 * TUPLES, dtype=np.uint64)), mix(least).astype(np.uint8).tobytes()
+
+
+def similar(sizes: np.ndarray, sketches: np.ndarray, x: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Which of ``others`` can be linked with ``x``, by the sizes of their sets and by their sketches.
+
+    The equal bytes of two sketches may fall four standard deviations short of what ``percent`` leads to expect.
+    """
+    share, n = percent / 100, sketches.shape[1]
+    least = n * share - 4 * (n * share * (1 - share)) ** 0.5
+    fits = 100 * np.minimum(sizes[others], sizes[x]) >= percent * np.maximum(sizes[others], sizes[x])
+    fits[fits] = np.count_nonzero(sketches[others[fits]] == sketches[x], axis=1) >= least
+    return fits
 
 
 def _signed(values: np.ndarray | list[np.ndarray]) -> pa.Array:
@@ -72,33 +92,90 @@ def _signed(values: np.ndarray | list[np.ndarray]) -> pa.Array:
 
 
 def sign(docs: DataFrame, shingle: int) -> DataFrame:
-    """``docs`` with the size of each text's set (``n_shingles``), its hash (``node``, null if empty) and its ``tuples``."""
+    """``docs`` with the size of each text's set (``n_shingles``), its hash (``node``, null if empty), its ``tuples`` and ``sketch``."""
 
     def compute(part: pa.RecordBatch) -> list[pa.Array]:
         sets = list(shingle_sets(part.column(part.schema.get_field_index("text")), shingle))
         nodes = _signed([mix(s * np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets])
-        signed = pa.array([tuples(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64()))
-        return [pa.array([len(s) for s in sets], pa.int64()), nodes, signed]
+        tuples, sketches = zip(*(signature(s) if len(s) else (None, None) for s in sets), strict=True)
+        tuples = pa.array([t if t is None else t.view(np.int64) for t in tuples], pa.list_(pa.int64()))
+        return [pa.array([len(s) for s in sets], pa.int64()), nodes, tuples, pa.array(sketches, pa.binary())]
 
-    signed = add_columns(docs, compute, "n_shingles bigint, node bigint, tuples array<bigint>")
+    signed = add_columns(docs, compute, "n_shingles bigint, node bigint, tuples array<bigint>, sketch binary")
     return signed.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Edges ``a``, ``b`` that connect all classes (``node``, ``tuples``) which share a table key."""
+def units(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[tuple[bool, list[tuple]]]:
+    """The rows of each unit, whose number is their first column and which come one after another.
+
+    A unit of over ``most`` rows comes in parts; the flag tells whether a part goes on with the unit before it.
+    """
+    unit, held, goes_on = None, [], False
+    for batch in batches:
+        for of, *row in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns), strict=True):
+            if held and (of != unit or len(held) == most):
+                yield goes_on, held
+                held, goes_on = [], of == unit
+            elif of != unit:
+                goes_on = False
+            unit = of
+            held.append(tuple(row))
+    if held:
+        yield goes_on, held
+
+
+def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found, strict=True) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def alike(nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, seconds: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Edges that connect all texts of one first tuple which share a second one too and have similar sketches."""
+    at, names = np.repeat(np.arange(len(nodes)), [len(s) for s in seconds]), np.concatenate(seconds)
+    order, root = np.argsort(names, kind="stable"), np.arange(len(nodes))
+    for left in np.split(at[order], np.flatnonzero(np.diff(names[order])) + 1):
+        while len(left) > 1:
+            x, left = left[0], left[1:]
+            others = left[root[left] != root[x]]
+            if not len(others):
+                break  # all that are left are connected with x
+            near = others[similar(sizes, sketches, x, others, percent)]
+            roots, first = np.unique(root[near], return_index=True)
+            root[np.isin(root, roots)] = root[x]
+            for y in near[first].tolist():
+                yield int(nodes[x]), int(nodes[y])
+
+
+def candidates(classes: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a``, ``b`` that connect all classes (``node``, ``n_shingles``, ``tuples``, ``sketch``) which share a table key and can be linked."""
     each = classes.select("node", F.posexplode("tuples").alias("i", "hash"))
-    shared = each.groupBy("hash").count().where("count > 1").select("hash")
+    shared = each.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     left = each.join(shared, "hash").groupBy("node").agg(
-        F.collect_list(F.when(F.col("i") < TUPLES, F.col("hash"))).alias("first"),
+        F.collect_list(F.when(F.col("i") < TUPLES, F.struct("hash", "n"))).alias("first"),
         F.collect_list(F.when(F.col("i") >= TUPLES, F.col("hash"))).alias("second"),
     )
-    keys = left.select("node", F.explode("first").alias("one"), "second").select("node", "one", F.explode("second").alias("two"))
-    keys = keys.select("node", F.xxhash64("one", "two").alias("key"))
-    first = keys.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return keys.join(first, "key").select(F.col("node").alias("a"), "b").distinct()
-
-
-def forest(nodes: np.ndarray, signed: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    keyed = classes.select("node", "n_shingles", "sketch").join(left.where("size(second) > 0"), "node")
+    keyed = keyed.select("node", "n_shingles", "sketch", F.explode("first").alias("one"), "second")
+    # texts come together by one tuple, or by whole keys where very many have it
+    crowded = F.col("one.n") > HELD
+    keyed = keyed.withColumn("second", F.explode(F.when(crowded, F.transform("second", lambda two: F.array(two))).otherwise(F.array("second"))))
+    keyed = keyed.select(F.xxhash64("one.hash", F.when(crowded, F.col("second")[0])).alias("unit"), "node", "n_shingles", "sketch", "second")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = None
+        for goes_on, rows in units(batches, HELD):
+            nodes, sizes, sketches, seconds = zip(*rows, strict=True)
+            if goes_on or len(rows) == HELD:  # too many texts of one key to compare: they are one cluster
+                first = first if goes_on else nodes[0]
+                yield _edges([(int(first), int(node)) for node in nodes])
+            elif len(rows) > 1:
+                sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(rows), -1)
+                yield _edges(list(alike(np.array(nodes), np.array(sizes), sketches, list(seconds), percent)))
+
+    return keyed.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def forest(nodes: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """A spanning forest of the links among some texts: each is compared with those not reached yet."""
     sizes = np.array([len(s) for s in sets])
     names, numbers = np.unique(np.concatenate(sets), return_inverse=True)
@@ -108,9 +185,7 @@ def forest(nodes: np.ndarray, signed: np.ndarray, sets: list[np.ndarray], percen
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             x = reached.pop()
-            same = signed[left] == signed[x]
-            near = same[:, :TUPLES].any(axis=1) & same[:, TUPLES:].any(axis=1)
-            near &= 100 * np.minimum(sizes[left], sizes[x]) >= percent * np.maximum(sizes[left], sizes[x])
+            near = similar(sizes, sketches, x, left, percent)
             marked[sets[x]] = True
             for i in np.flatnonzero(near).tolist():
                 y = left[i]
@@ -126,23 +201,11 @@ def forest(nodes: np.ndarray, signed: np.ndarray, sets: list[np.ndarray], percen
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links of each unit, whose rows come one after another."""
-    unit, held = None, []
-
-    def linked() -> pa.RecordBatch:
-        nodes, signed, sets = zip(*held, strict=True)
-        a, b = zip(*found, strict=True) if (found := list(forest(np.array(nodes), np.array(signed), list(sets), percent))) else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    for batch in batches:
-        rows = zip(*(batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)), strict=True)
-        for of, node, signed, shingles in rows:
-            if of != unit and len(held) > 1:
-                yield linked()
-            if of != unit:
-                unit, held = of, []
-            held.append((node, signed, np.frombuffer(shingles, np.uint64)))
-    if len(held) > 1:
-        yield linked()
+    for _, rows in units(batches):
+        if len(rows) > 1:
+            nodes, sketches, sets = zip(*rows, strict=True)
+            sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(rows), -1)
+            yield _edges(list(forest(np.array(nodes), sketches, [np.frombuffer(s, np.uint64) for s in sets], percent)))
 
 
 def links(docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -150,22 +213,21 @@ def links(docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> Da
 
     ``docs`` has the texts by ``row``, ``classes`` one such row for each ``node``.
     """
-    clusters = components(candidates(classes))
-    members = classes.select("node", "row", "n_shingles").join(clusters, "node")
+    clusters = components(candidates(classes, percent))
+    members = classes.select("node", "row", "n_shingles", "sketch").join(clusters, "node")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("n_blocks"))
     members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
 
     def compute(part: pa.RecordBatch) -> list[pa.Array]:
-        sets = list(shingle_sets(part.column(part.schema.get_field_index("text")), shingle))
-        return [pa.array([tuples(s).view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())]
+        return [pa.array([s.tobytes() for s in shingle_sets(part.column(part.schema.get_field_index("text")), shingle)], pa.binary())]
 
     read = docs.select("row", "text").join(members, "row").dropDuplicates(["node"])
-    sets = add_columns(read, compute, "tuples array<bigint>, shingles binary").drop("text")
+    sets = add_columns(read, compute, "shingles binary").drop("text")
     # a cluster of one block is one unit; else there is a unit for every two blocks
     others = F.filter(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda b: (b != F.col("block")) | (F.col("n_blocks") == 1))
-    units = sets.withColumn("other", F.explode(others))
-    units = units.withColumn("unit", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")))
-    dealt = units.select("unit", "node", "tuples", "shingles").repartition("unit").sortWithinPartitions("unit")
+    pairs = sets.withColumn("other", F.explode(others))
+    pairs = pairs.withColumn("unit", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")))
+    dealt = pairs.select("unit", "node", "sketch", "shingles").repartition("unit").sortWithinPartitions("unit")
     return dealt.mapInArrow(lambda batches: _compare(batches, percent), "a bigint, b bigint")
 
 
@@ -177,7 +239,7 @@ def group(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     docs = docs.select("doc_id", "text", row_key().alias("row"))
     signed = written(sign(docs, shingle).drop("text"), "signatures")
     classes = signed.where("node is not null").groupBy("node").agg(
-        F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("tuples").alias("tuples"),
+        F.min("row").alias("row"), *[F.first(c).alias(c) for c in ("n_shingles", "tuples", "sketch")],
     )
     linked = written(links(docs, written(classes, "classes"), shingle, percent), "links")
     found = signed.join(components(linked), "node", "left")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from quotecast.llm import decontaminate, neardup, rules, substring
+from quotecast.llm.graph import components
 
 SPACE_WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -135,3 +137,26 @@ def test_good_lines_stay_and_notices_go(spark):
     rows = spark.createDataFrame([(1, "\n".join(good)), (2, "\n".join(bad)), (3, "\n".join(bad[8:12]))], "doc_id bigint, text string")
     found = {r.doc_id: r.cleaned for r in rules.clean_lines(rows).collect()}
     assert found == {1: "\n".join(good), 2: "", 3: "\n".join(bad[8:12])}
+
+
+def test_pages_of_one_template_do_not_cluster(spark):
+    """3,000 made-up pages with 64 of 136 shingles in common, a similarity of 0.31, and a near copy of every tenth."""
+    template, rng = [f"t{i}" for i in range(68)], random.Random(5)
+    pages = [(i, template + [f"w{rng.getrandbits(40)}" for _ in range(68)]) for i in range(3000)]
+    pages += [(3000 + i, [*page[:-6], *(f"n{rng.getrandbits(40)}" for _ in range(6))]) for i, page in pages[::10]]
+    docs = spark.createDataFrame([(i, " ".join(page)) for i, page in pages], "doc_id bigint, text string")
+    signed = neardup.sign(docs, 5).withColumnRenamed("doc_id", "row").cache()
+    clusters = components(neardup.candidates(signed, 80)).groupBy("root").count()
+    assert clusters.agg(F.max("count")).first()[0] <= 4
+    found = {}
+    for row in neardup.group(docs).collect():
+        found.setdefault(row.label, []).append(row.doc_id)
+    pairs = sorted(sorted(ids) for ids in found.values() if len(ids) > 1)
+    assert pairs == [[i, 3000 + i] for i in range(0, 3000, 10)]
+
+
+def test_crowded_keys(docs, texts, monkeypatch):
+    expected = expected_groups(texts, 4)
+    for held in (1, 2):  # all of a key in one cluster; texts by whole keys
+        monkeypatch.setattr(neardup, "HELD", held)
+        assert grouped(docs, shingle=4) == expected
