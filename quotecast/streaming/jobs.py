@@ -258,9 +258,12 @@ def land_quote_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- carried series
 
+ARRIVAL = ("arrived", "partition", "offset")
+
+
 def arrival_order():
     """Each symbol's series order on the topic: arrival time, then partition, then offset."""
-    return [F.col("arrived").asc(), F.col("partition").asc(), F.col("offset").asc()]
+    return [F.col(c).asc() for c in ARRIVAL]
 
 
 CARRIED = ["topic", "partition", "offset", "arrived", "symbol", "ts", "price", "volume"]
@@ -279,19 +282,20 @@ def series_days(spark: SparkSession, series: str, batch_id: int, first: dt.date
     return spark.read.schema(SERIES_SCHEMA).option("basePath", series).parquet(*paths).where(F.col("batch_id") < batch_id)
 
 
-def since_late_records(series: Callable[[dt.date | None], DataFrame], late: DataFrame) -> DataFrame:
+def since_late_records(series: Callable[[dt.date | None], DataFrame], late: DataFrame,
+                       place: tuple[str, ...] = ARRIVAL, rows: int = TAIL) -> DataFrame:
     """The records of symbols with late ones (``symbol``, ``_first``) that new windows can need.
 
-    Windows after a late record reach back over the carried rows before it.  These are looked for
+    Windows after a late record reach back over the ``rows`` before it, in the order of ``place``.  These are looked for
     in the day before, then in two, four and more days, as far back as the sparsest symbol asks for.
     """
-    oldest = late.agg(utc_day(F.min("_first.arrived"))).first()[0]
+    oldest = late.agg(utc_day(F.min(f"_first.{place[0]}"))).first()[0]
     reach = 1
     while reach <= MAX_DAYS_BACK:
         found = series(oldest - dt.timedelta(days=reach)).join(late, "symbol")
-        before = F.count_if(F.struct("arrived", "partition", "offset") < F.col("_first"))
+        before = F.count_if(F.struct(*place) < F.col("_first"))
         enough = late.select("symbol").join(found.groupBy("symbol").agg(before.alias("n")), "symbol", "left")
-        if enough.where(F.coalesce("n", F.lit(0)) < TAIL).isEmpty():
+        if enough.where(F.coalesce("n", F.lit(0)) < rows).isEmpty():
             return found.drop("_first")
         reach *= 2
     return series(None).join(late, "symbol").drop("_first")
@@ -332,12 +336,12 @@ def _features(combined: DataFrame, make) -> DataFrame:
     return out.where(F.col("_changed")).drop("_changed")
 
 
-def late_symbols(good: DataFrame, prev: DataFrame) -> DataFrame:
-    """Symbols with a record in this batch that belongs before the end of their carried tail."""
-    place = F.struct("arrived", "partition", "offset")
+def late_symbols(good: DataFrame, prev: DataFrame, order: tuple[str, ...] = ARRIVAL) -> DataFrame:
+    """Symbols with a record in this batch that belongs before, or beside, the last one of ``prev``."""
+    place = F.struct(*order)
     last = prev.groupBy("symbol").agg(F.max(place).alias("_last"))
     first = good.groupBy("symbol").agg(F.min(place).alias("_first"))
-    return first.join(last, "symbol").where(F.col("_first") < F.col("_last")).select("symbol", "_first")
+    return first.join(last, "symbol").where(F.col("_first") <= F.col("_last")).select("symbol", "_first")
 
 
 def newest_rows(outputs: DataFrame) -> DataFrame:
@@ -442,11 +446,10 @@ def scored(spark: SparkSession, feats: DataFrame, model: dict) -> DataFrame:
     )
 
 
-def scoring_stream(spark: SparkSession, stream: DataFrame, model: dict, out: str,
-                   keep_latest: bool = False, **run):
-    """Score every landed record with ``model`` (resolved once, before the stream starts).
+def scoring_batch(spark: SparkSession, model: dict, out: str, keep_latest: bool = False) -> Callable[[DataFrame, int], None]:
+    """A batch handler that scores every landed record with ``model``.
 
-    With ``keep_latest`` the job also upserts, per symbol, the prediction of
+    With ``keep_latest`` it also upserts, per symbol, the prediction of
     its newest record by event time.
     """
     state = Versions(spark, f"{out}/_tail")
@@ -463,7 +466,13 @@ def scoring_stream(spark: SparkSession, stream: DataFrame, model: dict, out: str
             latest.write(latest_per_key(pool, ["symbol"], ["ts", "partition", "offset", "batch_id"]), batch_id)
         preds.unpersist()
 
-    query = run_stream(stream, series_batch(state, f"{out}/_series", emit, model["momentum_kind"]), f"{out}/_checkpoint", **run)
+    return series_batch(state, f"{out}/_series", emit, model["momentum_kind"])
+
+
+def scoring_stream(spark: SparkSession, stream: DataFrame, model: dict, out: str,
+                   keep_latest: bool = False, **run):
+    """Score every landed record with ``model`` (resolved once, before the stream starts)."""
+    query = run_stream(stream, scoring_batch(spark, model, out, keep_latest), f"{out}/_checkpoint", **run)
     if query.isActive:
         return query
 
