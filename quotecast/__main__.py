@@ -17,9 +17,9 @@ from pyspark.sql import SparkSession
 
 from .plans import drift, feed, features, monitoring, prepare, recalibration, reports, review, scoring, training
 from .streaming import jobs as streaming
-from .streaming import replay
+from .streaming import backfill, outcomes, replay
 
-MODULES = [prepare, features, training, scoring, reports, feed, monitoring, review, drift, recalibration, streaming, replay]
+MODULES = [prepare, features, training, scoring, reports, feed, monitoring, review, drift, recalibration, streaming, replay, outcomes, backfill]
 
 
 def jobs() -> dict:
