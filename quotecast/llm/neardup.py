@@ -213,7 +213,7 @@ def links(docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> Da
 
     ``docs`` has the texts by ``row``, ``classes`` one such row for each ``node``.
     """
-    clusters = components(candidates(classes, percent))
+    clusters = components(written(candidates(classes, percent), "candidates"))
     members = classes.select("node", "row", "n_shingles", "sketch").join(clusters, "node")
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("n_blocks"))
     members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
