@@ -16,8 +16,8 @@ with a trigger they return the running query.
   records by day, of which only the days since shortly before the late record are read, and
   written with the batch at hand; readers take the newest row of each record.
 
-Windows over the carried state plus the new records go through the chunked
-series operators, so a hot symbol is never one task even in a large batch.
+Windows over the carried state plus the new records go through the series
+operators, so a hot symbol is never one task even in a large batch.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -33,7 +33,7 @@ from ..functions import codec as CD
 from ..functions.parsers import utc_day
 from ..operators import features as FT
 from ..operators import model as MD
-from ..operators.series import INTRADAY_BUCKET_SECONDS, POS, LEN, latest_per_key, number_rows, time_bucket, window_columns
+from ..operators.series import INTRADAY_BUCKET_SECONDS, latest_per_key, series_columns
 from ..sources.tables import prepared_quotes, table
 
 TAIL = C.LONG_WINDOW - 1
@@ -86,17 +86,19 @@ def folder_stream(spark: SparkSession, folder: str) -> DataFrame:
 OFFSET_RANGE = 1_000_000
 
 
-def new_records(batch: DataFrame, batch_id: int, known: str) -> DataFrame:
+def new_records(batch: DataFrame, batch_id: int, known: str, ids: DataFrame | None = None) -> DataFrame:
     """The records of a micro-batch that no other one has handled, each once.
 
     ``known`` is a table of the handled records' ids, in folders by topic partition and offset
     range.  Only the folders that this batch touches are listed and read.  A batch that runs
     again replaces its own ids and is not compared with them, so a restart neither loses nor repeats a record.
+    ``ids`` may name the same records as ``batch`` where that takes costly steps to compute.
     """
     spark = batch.sparkSession
-    unique = CD.unique_records(batch).withColumn("range", F.floor(F.col("offset") / OFFSET_RANGE))
-    touched = unique.select("partition", "range").distinct().collect()  # a row for each topic partition, or a few
+    part = F.floor(F.col("offset") / OFFSET_RANGE).alias("range")
+    touched = (batch if ids is None else ids).select("partition", part).distinct().collect()  # a row for each topic partition, or a few
     paths = [p for row in touched if _exists(spark, p := f"{known}/partition={row['partition']}/range={row['range']}")]
+    unique = CD.unique_records(batch)
     if paths:
         others = spark.read.schema("topic string, offset bigint, batch_id bigint, partition int").option("basePath", known).parquet(*paths)
         unique = unique.join(others.where(F.col("batch_id") != batch_id).select(*CD.RECORD_ID), CD.RECORD_ID, "left_anti")
@@ -110,7 +112,7 @@ def _write_parts(df: DataFrame, path: str, *by: str) -> None:
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                trigger: dict | None = None, copies: bool = True):
-    """Start ``handler`` on every micro-batch of decoded, unique records.
+    """Start ``handler`` on every micro-batch of decoded, unique records, which are cached while it runs.
 
     With the default trigger the query runs until the input is drained.  With
     another, such as ``{"processingTime": "1 minute"}``, it is returned running.
@@ -120,17 +122,19 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     known = f"{checkpoint}-records"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not copies:
-            return handler(batch, batch_id)
-        fresh = new_records(batch, batch_id, known).persist()
+        decoded = CD.decode_all(batch)
+        fresh = (new_records(decoded, batch_id, known, ids=batch) if copies else decoded).persist()
         try:
-            handler(fresh.drop("range"), batch_id)
-            ids = fresh.select("topic", "offset", "partition", "range", F.lit(batch_id).cast("bigint").alias("batch_id"))
-            _write_parts(ids, known, "partition", "range", "batch_id")
+            handler(fresh, batch_id)
+            if copies:
+                part = F.floor(F.col("offset") / OFFSET_RANGE).alias("range")
+                ids = fresh.select("topic", "offset", "partition", part, F.lit(batch_id).cast("bigint").alias("batch_id"))
+                # without this, each task would write a file into every folder
+                _write_parts(ids.hint("rebalance", "partition", "range"), known, "partition", "range", "batch_id")
         finally:
             fresh.unpersist()
 
-    writer = CD.decode_all(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
     if trigger is None:
         query.awaitTermination()
@@ -192,6 +196,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _folders(spark: SparkSession, path: str, start: str) -> list[str]:
+    """Names in the folder ``path`` that begin with ``start``, in order; none when there is no such folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(n for f in fs.listStatus(p) if (n := f.getPath().getName()).startswith(start)) if fs.exists(p) else []
+
+
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A job's output folder as a table, or an empty table of ``schema`` when no batch wrote one."""
     return spark.read.parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
@@ -230,15 +241,11 @@ def land_batch(out: str) -> Callable[[DataFrame, int], None]:
     """Land one micro-batch: unique records decoded into quotes, the rest into the quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.persist()
-        try:
-            if recs.isEmpty():
-                return
-            good, dead = CD.split_landed(recs)
-            _write_batch(good, f"{out}/landed", batch_id)
-            _write_batch(dead, f"{out}/quarantine", batch_id)
-        finally:
-            recs.unpersist()
+        if batch.isEmpty():
+            return
+        good, dead = CD.split_landed(batch)
+        _write_batch(good, f"{out}/landed", batch_id)
+        _write_batch(dead, f"{out}/quarantine", batch_id)
 
     return handle
 
@@ -258,6 +265,7 @@ def land_quote_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- carried series
 
+# Each symbol's series order on the topic.
 ARRIVAL = ("arrived", "partition", "offset")
 
 
@@ -273,10 +281,7 @@ SERIES_SCHEMA = ("topic string, partition int, offset bigint, arrived timestamp,
 
 def series_days(spark: SparkSession, series: str, batch_id: int, first: dt.date | None = None) -> DataFrame:
     """Records that earlier batches have put into the table ``series``, from the day ``first`` on."""
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(series)
-    folders = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
-    days = sorted(name for f in folders if (name := f.getPath().getName()).startswith("day="))
-    paths = [f"{series}/{name}" for name in days if first is None or name >= f"day={first}"]
+    paths = [f"{series}/{name}" for name in _folders(spark, series, "day=") if first is None or name >= f"day={first}"]
     if not paths:
         return spark.createDataFrame([], SERIES_SCHEMA)
     return spark.read.schema(SERIES_SCHEMA).option("basePath", series).parquet(*paths).where(F.col("batch_id") < batch_id)
@@ -301,38 +306,16 @@ def since_late_records(series: Callable[[dt.date | None], DataFrame], late: Data
     return series(None).join(late, "symbol").drop("_first")
 
 
-def carry_series(good: DataFrame, prev: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Number a batch's landed records after each symbol's carried tail.
-
-    Returns (numbered new records with ``_new`` true, carried tail with ``_new``
-    false), both with ``_pos`` continuing each symbol's series.
-    """
-    fresh = number_rows(good.select(*CARRIED), ["symbol"], arrival_order(),
-                        time_bucket("arrived", INTRADAY_BUCKET_SECONDS))
-    if prev is None:
-        return fresh.withColumn("_new", F.lit(True)), None
-    last = prev.groupBy("symbol").agg(F.max(POS).alias("_last"))
-    fresh = fresh.join(last, "symbol", "left").withColumn(POS, F.col(POS) + F.coalesce(F.col("_last"), F.lit(0)))
-    return fresh.drop("_last").withColumn("_new", F.lit(True)), prev.withColumn("_new", F.lit(False))
-
-
-def next_tail(fresh: DataFrame, prev: DataFrame | None) -> DataFrame:
-    """Each symbol's last 19 records after this batch: the carried tail topped up by the new records."""
-    tops = fresh.groupBy("symbol").agg(F.max(POS).alias("_top"))
-    new_tail = fresh.join(tops, "symbol").where(F.col(POS) > F.col("_top") - F.lit(TAIL))
-    keep = new_tail.select(*CARRIED, POS)
-    if prev is None:
-        return keep
-    old = prev.join(tops, "symbol", "left").where(
-        F.col("_top").isNull() | (F.col(POS) > F.col("_top") - F.lit(TAIL))
-    )
-    return old.select(*CARRIED, POS).unionByName(keep)
+def last_records(records: DataFrame) -> DataFrame:
+    """Each symbol's last 19 records in arrival order, which the windows of its next ones need."""
+    newest_first = Window.partitionBy("symbol").orderBy(F.col("arrived").desc_nulls_first(), F.col("partition").desc(), F.col("offset").desc())
+    return records.select(*CARRIED, F.row_number().over(newest_first).alias("_back")).where(F.col("_back") <= TAIL).drop("_back")
 
 
-def _features(combined: DataFrame, make) -> DataFrame:
+def _features(records: DataFrame, make) -> DataFrame:
     """Window columns of the new records and of those whose windows hold a new one."""
     changed = lambda w: {"_changed": F.expr(f"max(_new) OVER {w.rows(C.LONG_WINDOW)}")}
-    out = window_columns(combined, ["symbol"], lambda w: make(w) | changed(w), lookback=TAIL, lookahead=0)
+    out = series_columns(records, ["symbol"], ARRIVAL, INTRADAY_BUCKET_SECONDS, lambda w: make(w) | changed(w), lookback=TAIL)
     return out.where(F.col("_changed")).drop("_changed")
 
 
@@ -349,6 +332,12 @@ def newest_rows(outputs: DataFrame) -> DataFrame:
     return latest_per_key(outputs, CD.RECORD_ID, ["batch_id"])
 
 
+def read_newest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """:func:`newest_rows` of a job's output folder.  A single batch computes each record once, so its rows are taken as they are."""
+    rows = read_output(spark, path, schema + ", batch_id int")
+    return rows if len(_folders(spark, path, "batch_id=")) <= 1 else newest_rows(rows)
+
+
 def carried_columns(w, momentum_kind: str = "ratio"):
     """Partial means and momentum over a symbol's records (no fills)."""
     return FT.feature_columns(w, "partial", momentum_kind, price="price", volume="volume")
@@ -360,38 +349,26 @@ def series_batch(state: Versions, series: str, emit: Callable[[DataFrame, int],
 
     ``series`` is a table of all records by day of arrival, from which symbols with late records are read.
     """
-    cols = CARRIED + [POS, "_new"]
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark, recs = batch.sparkSession, batch.persist()
-        held = [recs]
+        spark, held = batch.sparkSession, []
+        if batch.isEmpty():
+            return
         try:
-            if recs.isEmpty():
-                return
-            good = CD.split_landed(recs)[0].select(*CARRIED)
+            good = CD.split_landed(batch)[0].select(*CARRIED)
             parts = good.withColumns({"day": utc_day("arrived"), "batch_id": F.lit(batch_id).cast("bigint")})
             _write_parts(parts.hint("rebalance", "day").sortWithinPartitions("day", "symbol"), series, "day", "batch_id")
-            prev, redone = state.before(batch_id), None
+            records, prev = good.withColumn("_new", F.lit(True)), state.before(batch_id)
             if prev is not None:
+                prev = prev.select(*CARRIED)
                 late = late_symbols(good, prev).persist()
                 held.append(late)
                 if not late.isEmpty():
-                    earlier = since_late_records(lambda day: series_days(spark, series, batch_id, day), late)
-                    whole = earlier.select(*CARRIED, F.lit(False).alias("_new")).unionByName(good.withColumn("_new", F.lit(True)))
-                    redone = number_rows(whole.join(late, "symbol", "left_semi"), ["symbol"], arrival_order(),
-                                         time_bucket("arrived", INTRADAY_BUCKET_SECONDS)).select(*cols).persist()
-                    held.append(redone)
-                    good, prev = good.join(late, "symbol", "left_anti"), prev.join(late, "symbol", "left_anti")
-            fresh, old = carry_series(good, prev)
-            fresh = fresh.select(*cols).persist()
-            held.append(fresh)
-            combined, tail = fresh, next_tail(fresh, prev)
-            if old is not None:
-                combined = combined.unionByName(old.select(*cols))
-            if redone is not None:
-                combined, tail = combined.unionByName(redone), tail.unionByName(next_tail(redone, None))
-            emit(_features(combined, lambda w: carried_columns(w, momentum_kind)), batch_id)
-            state.write(tail, batch_id)
+                    earlier = since_late_records(lambda day: series_days(spark, series, batch_id, day), late).select(*CARRIED).persist()
+                    held.append(earlier)
+                    prev = prev.join(late, "symbol", "left_anti").unionByName(earlier)
+                records = records.unionByName(prev.withColumn("_new", F.lit(False)))
+            emit(_features(records, lambda w: carried_columns(w, momentum_kind)), batch_id)
+            state.write(last_records(records), batch_id)
         finally:
             for df in held:
                 df.unpersist()
@@ -412,7 +389,7 @@ def carried_features_stream(spark: SparkSession, stream: DataFrame, out: str, **
     query = run_stream(stream, series_batch(state, f"{out}/_series", emit, "ratio"), f"{out}/_checkpoint", **run)
     if query.isActive:
         return query
-    return newest_rows(read_output(spark, f"{out}/features", FEATURES_SCHEMA + ", batch_id int")).select(*FEATURE_OUT)
+    return read_newest(spark, f"{out}/features", FEATURES_SCHEMA).select(*FEATURE_OUT)
 
 
 def stream_features_carried(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,7 +433,9 @@ def scoring_batch(spark: SparkSession, model: dict, out: str, keep_latest: bool
     latest = Versions(spark, f"{out}/latest")
 
     def emit(feats: DataFrame, batch_id: int) -> None:
-        preds = scored(spark, feats, model).persist()
+        preds = scored(spark, feats, model)
+        if keep_latest:
+            preds.persist()
         _write_batch(preds.drop("ts"), f"{out}/predictions", batch_id)
         if keep_latest:
             rows = preds.select("symbol", "ts", "partition", "offset", "Price",
@@ -464,7 +443,7 @@ def scoring_batch(spark: SparkSession, model: dict, out: str, keep_latest: bool
             before = latest.before(batch_id)
             pool = rows if before is None else before.unionByName(rows)
             latest.write(latest_per_key(pool, ["symbol"], ["ts", "partition", "offset", "batch_id"]), batch_id)
-        preds.unpersist()
+            preds.unpersist()
 
     return series_batch(state, f"{out}/_series", emit, model["momentum_kind"])
 
@@ -490,7 +469,7 @@ def score_quote_stream(spark: SparkSession, folder: str, model_id=None) -> DataF
     model = _model_for(spark, folder, model_id)
     out = C.run_dir(spark, "score-stream")
     scoring_stream(spark, folder_stream(spark, folder), model, out)
-    return newest_rows(read_output(spark, f"{out}/predictions", PREDICTIONS_SCHEMA + ", batch_id int")).select(*PREDICTION_OUT)
+    return read_newest(spark, f"{out}/predictions", PREDICTIONS_SCHEMA).select(*PREDICTION_OUT)
 
 
 def stream_latest_prediction_per_symbol(spark: SparkSession, folder: str, model_id=None) -> DataFrame:
@@ -511,17 +490,13 @@ def latest_quote_stream(spark: SparkSession, stream: DataFrame, out: str, **run)
     latest = Versions(spark, f"{out}/latest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.persist()
-        try:
-            if recs.isEmpty():
-                return
-            good, _ = CD.split_landed(recs)
-            rows = good.select(*LATEST_OUT)
-            before = latest.before(batch_id)
-            pool = rows if before is None else before.unionByName(rows)
-            latest.write(latest_per_key(pool, ["symbol"], ["ts", "partition", "offset"]), batch_id)
-        finally:
-            recs.unpersist()
+        if batch.isEmpty():
+            return
+        good, _ = CD.split_landed(batch)
+        rows = good.select(*LATEST_OUT)
+        before = latest.before(batch_id)
+        pool = rows if before is None else before.unionByName(rows)
+        latest.write(latest_per_key(pool, ["symbol"], ["ts", "partition", "offset"]), batch_id)
 
     query = run_stream(stream, handle, f"{out}/_checkpoint", **run)
     if query.isActive:
@@ -539,9 +514,9 @@ def feed_latest_quote_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_window_features(good: DataFrame, batch_id: int) -> DataFrame:
     """Serving features computed inside one micro-batch only (windows restart every batch)."""
-    numbered = number_rows(good, ["symbol"], [F.col("ts").asc(), F.col("partition").asc(), F.col("offset").asc()],
-                           time_bucket("ts", INTRADAY_BUCKET_SECONDS))
-    feats = window_columns(numbered, ["symbol"], lambda w: carried_columns(w, "ratio"), lookback=TAIL, lookahead=0)
+    rows = good.select("topic", "partition", "offset", "symbol", "ts", "price", "volume")
+    feats = series_columns(rows, ["symbol"], ["ts", "partition", "offset"], INTRADAY_BUCKET_SECONDS,
+                           lambda w: carried_columns(w, "ratio"), lookback=TAIL)
     return feats.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
@@ -568,17 +543,13 @@ def batch_latest_stream(spark: SparkSession, stream: DataFrame, model: dict, out
     """Per micro-batch: features within the batch only, then each symbol's newest row scored."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.persist()
-        try:
-            if recs.isEmpty():
-                return
-            good, _ = CD.split_landed(recs)
-            feats = batch_window_features(good, batch_id)
-            preds = scored(spark, feats, model)
-            newest = latest_per_key(preds, ["symbol"], ["ts", "partition", "offset"])
-            _write_batch(newest, f"{out}/predictions", batch_id)
-        finally:
-            recs.unpersist()
+        if batch.isEmpty():
+            return
+        good, _ = CD.split_landed(batch)
+        feats = batch_window_features(good, batch_id)
+        preds = scored(spark, feats, model)
+        newest = latest_per_key(preds, ["symbol"], ["ts", "partition", "offset"])
+        _write_batch(newest, f"{out}/predictions", batch_id)
 
     query = run_stream(stream, handle, f"{out}/_checkpoint", **run)
     if query.isActive:

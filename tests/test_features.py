@@ -147,3 +147,22 @@ def test_presets_build_the_three_tables(spark, medium):
     for got, want in pairs:
         assert got.columns == want.columns
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_short_and_long_series_have_the_same_windows(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(s, start + dt.timedelta(minutes=40 * (i // 2)), i, float(i * i % 17)) for s, n in (("long", 90), ("short", 25)) for i in range(n)]
+    rows.append(("short", None, 0, 5.0))  # a missing time comes last
+    frame = spark.createDataFrame(rows, "symbol string, ts timestamp, offset int, price double")
+
+    def means(chunk_rows):
+        make = lambda w: {"mean": FT.partial_mean("price", w, 20), "back": F.expr(f"lag(price, 5) OVER {w.ordered()}")}
+        return S.series_columns(frame, ["symbol"], ["ts", "offset"], 3600, make, 19, chunk_rows)
+
+    def text(df):
+        return df._jdf.queryExecution().toString()
+
+    whole, pieces = means(1000), means(30)
+    key = lambda r: (r.symbol, str(r.ts), r.offset)
+    assert sorted(whole.collect(), key=key) == sorted(pieces.select(*whole.columns).collect(), key=key)
+    assert text(whole.select("*")).count("Exchange hashpartitioning") < text(pieces.select("*")).count("Exchange hashpartitioning")

@@ -335,3 +335,31 @@ def test_replay_goes_on_after_a_stop(spark):
     key = ["Symbol", "Date", "probability_1"]
     assert len(found) == 25
     pd.testing.assert_frame_equal(found[key].sort_values(key).reset_index(drop=True), whole.sort_values(key).reset_index(drop=True), rtol=1e-12)
+
+
+def test_each_record_is_decoded_once(spark, monkeypatch):
+    decoded, plain = spark.sparkContext.accumulator(0), CD.decode_all
+
+    def count(price):
+        decoded.add(1)
+        return price
+
+    counted = F.udf(count, "double").asNondeterministic()
+    monkeypatch.setattr(CD, "decode_all", lambda records: plain(records).withColumn("price", counted("price")))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_files(spark, make_feed(), os.path.join(folder, "in"), 1)
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    assert SJ.batch_features_stream(spark, stream, os.path.join(folder, "out")).count() == 120
+    assert decoded.value == len(make_feed())
+    known = os.path.join(folder, "out", "_checkpoint-records")
+    files = [path for path, _, names in os.walk(known) for n in names if n.endswith(".parquet")]
+    assert len(files) == len(set(files)) == 2  # one for each topic partition, not one for each task
+
+
+def test_output_of_one_batch_is_read_as_it_is(spark):
+    out = score(spark, make_feed(), 1)
+    one = SJ.read_newest(spark, f"{out}/predictions", SJ.PREDICTIONS_SCHEMA)
+    assert one.count() == 120 and "Exchange" not in one._jdf.queryExecution().toString()
+    out = score(spark, make_feed()[::-1], 3)  # later batches compute earlier records again
+    assert spark.read.parquet(f"{out}/predictions").count() > 120
+    assert SJ.read_newest(spark, f"{out}/predictions", SJ.PREDICTIONS_SCHEMA).count() == 120
