@@ -56,6 +56,18 @@ def test_outcomes_follow_the_next_quote_in_any_order(spark, order):
     assert len(found) == len(expected) > 100
 
 
+def test_next_quotes_are_the_same_in_one_pass_and_in_pieces(spark):
+    # made-up quotes, up to three of the same time, which arrive in another order than they are numbered
+    rows = [("t", 0, i, -i * 7 % 40, s, i // 3 * 1900, float(i * i % 13), 1.0) for s, n in (("long", 40), ("short", 7)) for i in range(n)]
+    quotes = spark.createDataFrame(rows, "topic string, partition int, offset bigint, arrived int, symbol string, ts int, price double, volume double")
+    quotes = quotes.withColumns({c: F.timestamp_seconds(c) for c in ("arrived", "ts")})
+    once, pieces = OC.next_quotes(quotes), OC.next_quotes(quotes, longest=10)
+    found = {tuple(r) for r in once.select(*OC.SETTLED).collect()}
+    assert found == {tuple(r) for r in pieces.select(*OC.SETTLED).collect()} and len(found) == 39 + 6
+    plan = lambda df: df._jdf.queryExecution().toString().count("Exchange hashpartitioning")
+    assert plan(once) == 1 < plan(pieces)
+
+
 def test_backfilled_predictions_equal_those_of_a_whole_stream(spark, small):
     whole = SJ.score_quote_stream(spark, small)
     log, records, model = table(spark, small, "scoring_log"), landed(spark, small), SJ._model_for(spark, small)
