@@ -85,3 +85,8 @@ def test_feed_times(spark):
     assert rows["2024-01-02"].replace(tzinfo=None) == dt.datetime(2024, 1, 2)
     assert rows["2024-01-02 10:11:12.5"].replace(tzinfo=None) == dt.datetime(2024, 1, 2, 10, 11, 12, 500000)
     assert rows["02/01/2024"] is None and rows["2024-1-2"] is None and rows[None] is None
+
+
+def test_feed_time_with_a_line_end_is_not_a_time(spark):
+    texts = spark.createDataFrame([("2024-03-10 02:30:00.5",), ("2024-03-10 02:30:00\n",), ("2024-02-30 10:00:00",)], "t string")
+    assert [r[0] for r in texts.select(P.parse_feed_time("t").isNotNull()).collect()] == [True, False, False]
