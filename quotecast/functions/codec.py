@@ -8,7 +8,7 @@ non-null exactly when the value is a JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,8 +227,13 @@ def land(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def unique_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); exact copies of a record collapse."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per (topic, partition, offset); exact copies of a record collapse.
+
+    A record goes if its own id comes right before it.  Rows are put in order once, after they
+    are brought together; an aggregate would do so before as well, though copies are rare.
+    """
+    same = Window.partitionBy(*RECORD_ID).orderBy("offset")
+    return records.withColumn("_copy", F.lag(F.lit(True)).over(same)).where("_copy is null").drop("_copy")
 
 
 def encode_quotes(spark: SparkSession, quotes: DataFrame, *keep: str) -> DataFrame:

@@ -363,3 +363,11 @@ def test_output_of_one_batch_is_read_as_it_is(spark):
     out = score(spark, make_feed()[::-1], 3)  # later batches compute earlier records again
     assert spark.read.parquet(f"{out}/predictions").count() > 120
     assert SJ.read_newest(spark, f"{out}/predictions", SJ.PREDICTIONS_SCHEMA).count() == 120
+
+
+def test_copies_of_records_are_found_by_one_sort(spark):
+    rows = [("quotes", p, o, f"text {p} {o}") for p in range(3) for o in range(40)]
+    records = spark.createDataFrame(rows + rows[:50], "topic string, partition int, offset bigint, value string").repartition(5)
+    found = CD.unique_records(records)
+    assert sorted(tuple(r) for r in found.collect()) == rows
+    assert "Aggregate" not in found._jdf.queryExecution().sparkPlan().toString()  # it would sort the rows of each task before they are brought together
