@@ -312,9 +312,9 @@ def last_records(records: DataFrame) -> DataFrame:
     return records.select(*CARRIED, F.row_number().over(newest_first).alias("_back")).where(F.col("_back") <= TAIL).drop("_back")
 
 
-def _features(records: DataFrame, make) -> DataFrame:
-    """Window columns of the new records and of those whose windows hold a new one."""
-    changed = lambda w: {"_changed": F.expr(f"max(_new) OVER {w.rows(C.LONG_WINDOW)}")}
+def _features(records: DataFrame, make, late: bool) -> DataFrame:
+    """Window columns of the new records and, if some are ``late``, of those whose windows hold a new one."""
+    changed = lambda w: {"_changed": F.expr(f"max(_new) OVER {w.rows(C.LONG_WINDOW)}") if late else F.col("_new")}
     out = series_columns(records, ["symbol"], ARRIVAL, INTRADAY_BUCKET_SECONDS, lambda w: make(w) | changed(w), lookback=TAIL)
     return out.where(F.col("_changed")).drop("_changed")
 
@@ -357,17 +357,18 @@ def series_batch(state: Versions, series: str, emit: Callable[[DataFrame, int],
             good = CD.split_landed(batch)[0].select(*CARRIED)
             parts = good.withColumns({"day": utc_day("arrived"), "batch_id": F.lit(batch_id).cast("bigint")})
             _write_parts(parts.hint("rebalance", "day").sortWithinPartitions("day", "symbol"), series, "day", "batch_id")
-            records, prev = good.withColumn("_new", F.lit(True)), state.before(batch_id)
+            records, prev, any_late = good.withColumn("_new", F.lit(True)), state.before(batch_id), False
             if prev is not None:
                 prev = prev.select(*CARRIED)
                 late = late_symbols(good, prev).persist()
                 held.append(late)
-                if not late.isEmpty():
+                any_late = not late.isEmpty()
+                if any_late:
                     earlier = since_late_records(lambda day: series_days(spark, series, batch_id, day), late).select(*CARRIED).persist()
                     held.append(earlier)
                     prev = prev.join(late, "symbol", "left_anti").unionByName(earlier)
                 records = records.unionByName(prev.withColumn("_new", F.lit(False)))
-            emit(_features(records, lambda w: carried_columns(w, momentum_kind)), batch_id)
+            emit(_features(records, lambda w: carried_columns(w, momentum_kind), any_late), batch_id)
             state.write(last_records(records), batch_id)
         finally:
             for df in held:

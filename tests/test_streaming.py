@@ -371,3 +371,12 @@ def test_copies_of_records_are_found_by_one_sort(spark):
     found = CD.unique_records(records)
     assert sorted(tuple(r) for r in found.collect()) == rows
     assert "Aggregate" not in found._jdf.queryExecution().sparkPlan().toString()  # it would sort the rows of each task before they are brought together
+
+
+def test_only_late_records_change_earlier_windows(spark):
+    good = spark.createDataFrame([("q", 0, i, dt.datetime(2024, 1, 1, 10, i), "A", None, float(i), 1.0, i > 5) for i in range(9)],
+                                 "topic string, partition int, offset bigint, arrived timestamp, symbol string, ts timestamp, "
+                                 "price double, volume double, _new boolean")
+    in_order, late = (SJ._features(good, SJ.carried_columns, late) for late in (False, True))
+    assert "max(_new" not in in_order._jdf.queryExecution().toString()
+    assert sorted(in_order.collect()) == sorted(late.collect()) and in_order.count() == 3
