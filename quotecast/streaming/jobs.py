@@ -547,10 +547,9 @@ def batch_latest_stream(spark: SparkSession, stream: DataFrame, model: dict, out
         if batch.isEmpty():
             return
         good, _ = CD.split_landed(batch)
-        feats = batch_window_features(good, batch_id)
-        preds = scored(spark, feats, model)
-        newest = latest_per_key(preds, ["symbol"], ["ts", "partition", "offset"])
-        _write_batch(newest, f"{out}/predictions", batch_id)
+        feats = batch_window_features(good, batch_id).drop("batch_id")
+        newest = latest_per_key(feats, ["symbol"], ["ts", "partition", "offset"])
+        _write_batch(scored(spark, newest, model), f"{out}/predictions", batch_id)
 
     query = run_stream(stream, handle, f"{out}/_checkpoint", **run)
     if query.isActive:

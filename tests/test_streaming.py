@@ -380,3 +380,18 @@ def test_only_late_records_change_earlier_windows(spark):
     in_order, late = (SJ._features(good, SJ.carried_columns, late) for late in (False, True))
     assert "max(_new" not in in_order._jdf.queryExecution().toString()
     assert sorted(in_order.collect()) == sorted(late.collect()) and in_order.count() == 3
+
+
+def test_batch_latest_scores_no_older_record(spark, monkeypatch):
+    given, plain = [], SJ.scored
+
+    def count(session, feats, model):
+        given.append((feats.count(), feats.select("symbol").distinct().count()))
+        return plain(session, feats, model)
+
+    monkeypatch.setattr(SJ, "scored", count)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_files(spark, make_feed(), os.path.join(folder, "in"), 1)
+    stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
+    got = SJ.batch_latest_stream(spark, stream, MODEL, os.path.join(folder, "out"))
+    assert given == [(got.count(), got.count())]
