@@ -65,12 +65,14 @@ def whole_text(text: Column) -> Column:
 
     The parser ignores what follows an object.  Where anything follows a closing brace, the text
     is read again inside brackets and inside braces: both work only if it is a single value.
+    Most messages have their only closing brace at the end, which is told without a pattern.
     """
     maps = "map<string,string>"
     in_list = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{maps}>", STRICT))
     in_object = F.size(F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), maps, STRICT))
     alone = F.coalesce((in_list == 1) & (in_object == 1), F.lit(False))
-    return F.is_valid_utf8(text) & text.rlike(r"\}\s*$") & (~text.rlike(r"\}\s*\S") | alone)
+    only_brace = text.endswith("}") & (F.locate("}", text) == F.length(text))
+    return F.is_valid_utf8(text) & (only_brace | (text.rlike(r"\}\s*$") & (~text.rlike(r"\}\s*\S") | alone)))
 
 
 _WITH_CORRUPT = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])

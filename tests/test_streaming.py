@@ -395,3 +395,13 @@ def test_batch_latest_scores_no_older_record(spark, monkeypatch):
     stream = SJ.feed_stream(spark, os.path.join(folder, "in"), file_glob="feed-*.parquet")
     got = SJ.batch_latest_stream(spark, stream, MODEL, os.path.join(folder, "out"))
     assert given == [(got.count(), got.count())]
+
+
+def test_whole_messages_are_told_by_their_only_brace(spark):
+    # texts made up for the test
+    texts = {'{"a": 1}': True, '{"a": 1} \n': True, '{"a": {"b": 1}}': True, '{"a": "}"}': True, '{"a": "é"}': True,
+             '{"a": 1}{"b": 2}': False, '{"a": 1} x}': False, '{"a": 1': False, "": False}
+    df = spark.createDataFrame(list(texts.items()), "text string, whole boolean")
+    checked = df.select("text", "whole", CD.whole_text(F.col("text")).alias("found"))
+    assert [r for r in checked.collect() if r["whole"] != r["found"]] == []
+    assert "EndsWith(text" in checked._jdf.queryExecution().toString()
