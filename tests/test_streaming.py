@@ -405,3 +405,15 @@ def test_whole_messages_are_told_by_their_only_brace(spark):
     checked = df.select("text", "whole", CD.whole_text(F.col("text")).alias("found"))
     assert [r for r in checked.collect() if r["whole"] != r["found"]] == []
     assert "EndsWith(text" in checked._jdf.queryExecution().toString()
+
+
+def test_stream_decoding_parses_once_in_plain_projections(spark):
+    # messages made up for the test
+    values = ['{"Symbol": "A", "Date": "2024-01-02 10:00:00", "Price": 1.5, "Vol": "2K"}', '{"Symbol": "A", "Date": "2024-01-02"}',
+              '{"Symbol": "A", "Date": "2024-01-02 10:00"}', '{"Symbol": 5, "Date": "2024-01-02", "Price": "x"}', '{"a": 1} x}', "no", None]
+    records = spark.createDataFrame([(b"K", v and v.encode(), "quotes", 0, i, dt.datetime(2024, 1, 2), 0) for i, v in enumerate(values)], CD.FEED_SCHEMA)
+    plain, filtered = CD.decode_all(records), CD.decode_all(records, filtered=True)
+    assert sorted(plain.collect(), key=lambda r: r["offset"]) == sorted(filtered.collect(), key=lambda r: r["offset"])
+    assert [r["reason"] for r in plain.orderBy("offset").collect()] == [None, None, "no_time", None, "not_json", "not_json", "null_value"]
+    plan = plain._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and plan.count("from_json(StructField(Symbol,StringType") == 1
