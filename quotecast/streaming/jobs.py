@@ -428,23 +428,22 @@ def scoring_batch(spark: SparkSession, model: dict, out: str, keep_latest: bool
     """A batch handler that scores every landed record with ``model``.
 
     With ``keep_latest`` it also upserts, per symbol, the prediction of
-    its newest record by event time.
+    its newest record by event time.  That is read from the predictions just written,
+    which then have their ``ts``, so that a large batch is neither scored twice nor kept in memory.
     """
     state = Versions(spark, f"{out}/_tail")
     latest = Versions(spark, f"{out}/latest")
 
     def emit(feats: DataFrame, batch_id: int) -> None:
         preds = scored(spark, feats, model)
+        _write_batch(preds if keep_latest else preds.drop("ts"), f"{out}/predictions", batch_id)
         if keep_latest:
-            preds.persist()
-        _write_batch(preds.drop("ts"), f"{out}/predictions", batch_id)
-        if keep_latest:
-            rows = preds.select("symbol", "ts", "partition", "offset", "Price",
-                                "prediction", "probability_0", "probability_1", F.lit(batch_id).alias("batch_id"))
+            done = spark.read.schema(preds.schema).parquet(f"{out}/predictions/batch_id={batch_id}")
+            rows = done.select("symbol", "ts", "partition", "offset", "Price",
+                               "prediction", "probability_0", "probability_1", F.lit(batch_id).alias("batch_id"))
             before = latest.before(batch_id)
             pool = rows if before is None else before.unionByName(rows)
             latest.write(latest_per_key(pool, ["symbol"], ["ts", "partition", "offset", "batch_id"]), batch_id)
-            preds.unpersist()
 
     return series_batch(state, f"{out}/_series", emit, model["momentum_kind"])
 

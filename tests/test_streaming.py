@@ -417,3 +417,11 @@ def test_stream_decoding_parses_once_in_plain_projections(spark):
     assert [r["reason"] for r in plain.orderBy("offset").collect()] == [None, None, "no_time", None, "not_json", "not_json", "null_value"]
     plan = plain._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and plan.count("from_json(StructField(Symbol,StringType") == 1
+
+
+def test_latest_predictions_come_from_those_written(spark):
+    out = score(spark, make_feed(), 2, keep_latest=True)
+    written = spark.read.parquet(f"{out}/predictions")
+    newest = SJ.latest_per_key(written, ["symbol"], ["ts", "partition", "offset", "batch_id"])
+    latest = SJ.Versions(spark, f"{out}/latest").latest()
+    assert sorted(newest.select(latest.columns).collect()) == sorted(latest.collect()) and latest.count() > 1
